@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
+from finledger.operators import questions as Q
+from finledger.plans import answers
 from finledger.plans import cash as cashp
 from finledger.plans import kpi as kpip
 from finledger.plans import pnl
@@ -264,3 +266,38 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row KPI table, published for the dashboard."""
     return publish(kpip.kpi_snapshot(_ledger(spark, data_dir)), "kpi_snapshot")
 
+
+
+# ---- questions --------------------------------------------------------------------------------
+
+
+def _questions(spark: SparkSession, data_dir: str):
+    return _ledger(spark, data_dir).table("questions")
+
+
+def label_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.label_intents(_questions(spark, data_dir))
+
+
+def extract_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.extract_months(_questions(spark, data_dir), match="word")
+
+
+def extract_months_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.extract_months(_questions(spark, data_dir), match="substring")
+
+
+def extract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.extract_periods(_questions(spark, data_dir))
+
+
+def resolve_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    latest = pnl.latest_month(ledger).scalar()
+    resolved = answers.resolve_questions(ledger.table("questions"), latest)
+    return resolved.select(*answers.RESOLVED_COLUMNS)
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers for the whole question log, published as a table."""
+    return publish(answers.answer_questions(_ledger(spark, data_dir)), "answer_questions")
