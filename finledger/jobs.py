@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
+from finledger.operators import quality, sketches
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
 from finledger.plans import kpi as kpip
 from finledger.plans import pnl
 from finledger.schema import RAW, clean_schema
+from finledger.sources.jsonl import read_json_records, write_json_records
 from finledger.sources.tables import write_table
 from finledger.workspace import new_run_dir
 
@@ -301,3 +303,35 @@ def resolve_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers for the whole question log, published as a table."""
     return publish(answers.answer_questions(_ledger(spark, data_dir)), "answer_questions")
+
+
+# ---- quality, sketches, exports ---------------------------------------------------------------
+
+
+def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ledger = _ledger(spark, data_dir)
+    return quality.quality_report(ledger.raw, ledger.fx_side())
+
+
+def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_entries(_ledger(spark, data_dir).table("actuals"))
+
+
+def approx_entities_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_entities_per_month(_ledger(spark, data_dir).clean("actuals"))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(_ledger(spark, data_dir).usd("actuals"))
+
+
+def formatted_budget_report(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    return pnl.formatted_budget_report(_ledger(spark, data_dir), start, end)
+
+
+def report_json_roundtrip(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Revenue against budget exported as JSON Lines and read back with its declared schema."""
+    report = pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end)
+    path = f"{new_run_dir(spark, 'report_json')}/revenue_vs_budget"
+    write_json_records(report, path)
+    return read_json_records(spark, path, report.schema)

@@ -428,3 +428,52 @@ FROM h, f WHERE f.n >= 2"""
 APPROX_ENTITIES_PER_MONTH_EXACT_SQL = _q(
     "z AS (SELECT 1) SELECT month, CAST(COUNT(DISTINCT entity) AS DOUBLE) AS entities_estimate FROM ca GROUP BY month"
 )
+
+
+def _status(table: str) -> str:
+    return f"""CASE WHEN {table}.month IS NULL OR {table}.month = '' THEN 'blank'
+      WHEN ({month_rule(table + '.month')}) IS NULL THEN 'invalid' ELSE 'ok' END"""
+
+
+def _quality_part(table: str, value: str, cols: str, fx_cte: str | None) -> str:
+    fx_part = (
+        f"\n  UNION ALL SELECT '{table}', 'fx_missing', COUNT(*) FROM {fx_cte} WHERE fx_missing"
+        if fx_cte
+        else ""
+    )
+    return f"""
+  SELECT '{table}' AS table_name, 'blank_month' AS reason, COUNT(*) AS row_count FROM {table} WHERE {_status(table)} = 'blank'
+  UNION ALL SELECT '{table}', 'invalid_month', COUNT(*) FROM {table} WHERE {_status(table)} = 'invalid'
+  UNION ALL SELECT '{table}', 'null_value', COUNT(*) FROM {table} WHERE {_status(table)} = 'ok' AND {value} IS NULL
+  UNION ALL SELECT '{table}', 'repeated_row', COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM {table} GROUP BY {cols}){fx_part}"""
+
+
+LEDGER_QUALITY_REPORT_SQL = _q(
+    "qr AS ("
+    + _quality_part("actuals", "amount", "entry_id, month, entity, account_category, amount, currency, posted_at", "ua")
+    + "\n  UNION ALL"
+    + _quality_part("budget", "amount", "budget_line_id, month, entity, account_category, amount, currency", "ub")
+    + "\n  UNION ALL"
+    + _quality_part("fx", "rate_to_usd", "rate_id, month, currency, rate_to_usd, loaded_at", None)
+    + "\n  UNION ALL"
+    + _quality_part("cash", "cash_usd", "snapshot_id, month, entity, cash_usd", None)
+    + ")\nSELECT table_name, reason, CAST(row_count AS BIGINT) AS row_count FROM qr WHERE row_count > 0"
+)
+
+DUPLICATE_ENTRIES_SQL = """
+SELECT entry_id, COUNT(*) AS copies, COUNT(DISTINCT posted_at) AS versions, COUNT(DISTINCT amount) AS amounts
+FROM actuals GROUP BY entry_id HAVING COUNT(*) > 1"""
+
+FORMATTED_BUDGET_REPORT_SQL = _q(
+    _rvb("", "2024-07", "2025-12")
+    + """,
+v AS (SELECT month, actual_usd, budget_usd,
+   CASE WHEN budget_usd = 0 THEN 0 ELSE (actual_usd - budget_usd) / budget_usd * 100 END AS variance_pct FROM j)
+SELECT month, strftime(month, '%B %Y') AS month_label, actual_usd, budget_usd, variance_pct,
+  '$' || printf('%.1f', actual_usd / 1e6) || 'M' AS actual_text,
+  '$' || printf('%.1f', budget_usd / 1e6) || 'M' AS budget_text,
+  CASE WHEN variance_pct >= 0 THEN '+' ELSE '' END || printf('%.1f', variance_pct) || '%' AS variance_text
+FROM v"""
+)
+
+REPORT_JSON_ROUNDTRIP_SQL = REVENUE_VS_BUDGET_SQL

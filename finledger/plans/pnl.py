@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from finledger.functions import accounts as A
 from finledger.functions.measures import money_sum, pct_if_positive, pct_or_null, pct_or_zero
-from finledger.functions.labels import budget_rating
-from finledger.functions.months import to_month
+from finledger.functions.labels import budget_rating, dollars_millions, signed_percent
+from finledger.functions.months import month_label, to_month
 from finledger.ledger import Ledger
 from finledger.operators.fx import EXACT_USD
 from finledger.operators.rollups import (
@@ -287,3 +287,18 @@ def revenue_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
         month.alias("month"),
         (F.col("a") + F.col("b") * F.months_between(month, t0).cast("double")).alias("forecast_usd"),
     )
+
+
+def formatted_budget_report(ledger: Ledger, start, end) -> DataFrame:
+    """Revenue against budget with display labels: 'June 2025', '$1.0M', '+4.9%'."""
+    rvb = revenue_vs_budget(ledger, start, end)
+    return rvb.select(
+        "month",
+        month_label("month", "long").alias("month_label"),
+        "actual_usd",
+        "budget_usd",
+        "variance_pct",
+        dollars_millions("actual_usd").alias("actual_text"),
+        dollars_millions("budget_usd").alias("budget_text"),
+        signed_percent("variance_pct").alias("variance_text"),
+    )

@@ -66,3 +66,22 @@ def test_report_matches_reference_sql(spark, request, which, name):
     assert df.columns == cols, f"columns {df.columns} vs {cols}"
     problems = diff_rows([tuple(r) for r in df.collect()], ref)
     assert not problems, "\n".join(problems)
+
+
+MORE = {
+    "ledger_quality_report": ledger_sql.LEDGER_QUALITY_REPORT_SQL,
+    "duplicate_entries": ledger_sql.DUPLICATE_ENTRIES_SQL,
+    "formatted_budget_report": ledger_sql.FORMATTED_BUDGET_REPORT_SQL,
+    "report_json_roundtrip": ledger_sql.REPORT_JSON_ROUNDTRIP_SQL,
+}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_quality_and_exports_match_reference_sql(spark, request, which, name):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, data_dir)
+    cols, ref = duckdb_rows(data_dir, MORE[name])
+    assert df.columns == cols, f"columns {df.columns} vs {cols}"
+    problems = diff_rows([tuple(r) for r in df.collect()], ref)
+    assert not problems, "\n".join(problems)
