@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
-from finledger.operators import quality, sketches
+from finledger.operators import merge, quality, sketches
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
 from finledger.plans import kpi as kpip
 from finledger.plans import pnl
 from finledger.schema import RAW, clean_schema
+from finledger.sources.csv_export import read_ledger_exports
 from finledger.sources.jsonl import read_json_records, write_json_records
 from finledger.sources.tables import write_table
 from finledger.workspace import new_run_dir
@@ -335,3 +336,37 @@ def report_json_roundtrip(spark: SparkSession, data_dir: str, start=REPORT_START
     path = f"{new_run_dir(spark, 'report_json')}/revenue_vs_budget"
     write_json_records(report, path)
     return read_json_records(spark, path, report.schema)
+
+
+# ---- CSV exports ------------------------------------------------------------------------------
+
+
+def ingest_ledger_exports(spark: SparkSession, paths: dict) -> DataFrame:
+    """Read the four CSV exports, clean them and publish the cleaned tables.
+
+    ``paths`` maps actuals, budget, fx and cash to their CSV file or folder.  Actuals, budget and
+    cash are published under the month rule (invalid-month rows written aside); fx is published as
+    read, since its cleaning happens when the rate lookup is built.  Returns the cleaned actuals.
+    """
+    raw = read_ledger_exports(spark, paths)
+    ledger = Ledger(**raw)
+    run = new_run_dir(spark, "ingest_ledger_csv")
+    for name in ("actuals", "budget", "cash"):
+        write_table(ledger.clean(name), f"{run}/{name}")
+        write_table(ledger.quarantine(name), f"{run}/{name}_quarantine")
+    write_table(raw["fx"], f"{run}/fx")
+    return spark.read.schema(clean_schema(RAW["actuals"])).parquet(f"{run}/actuals")
+
+
+# ---- keyed merges -----------------------------------------------------------------------------
+
+
+def upsert_actuals_latest(spark: SparkSession, deliveries_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge actuals deliveries (folders ``delivery=<name>``) in name order, keyed on entry_id.
+
+    ``table_dir`` holds the merged table and its commit log; rerunning with the same folder resumes
+    after the last applied delivery.  A fresh folder under the workspace is used when it is None.
+    """
+    if table_dir is None:
+        table_dir = new_run_dir(spark, "actuals_latest")
+    return merge.merge_deliveries(spark, deliveries_dir, table_dir, RAW["actuals"])
