@@ -53,10 +53,13 @@ def latest_cash_snapshot(ledger: Ledger) -> DataFrame:
     return c.where(F.col("month") == newest)
 
 
-def _burn(ledger: Ledger, by: Sequence[str], k: int) -> DataFrame:
-    """Per group: ``cash_usd`` (newest balance), ``avg_burn_usd`` over the k newest balances and the
-    number of balances used.  The mean of the k-1 changes telescopes to (newest - oldest) / (n - 1)."""
-    recent = newest_n(monthly_balances(ledger, by), k, by)
+def burn_from_balances(balances: DataFrame, by: Sequence[str] = (), k: int = BURN_MONTHS) -> DataFrame:
+    """Per group of a ``by..., month, balance`` series: ``cash_usd`` (newest balance),
+    ``avg_burn_usd`` over the k newest balances and ``months_used``.
+
+    The mean of the k-1 changes telescopes to (newest - oldest) / (n - 1); gaps count as one step.
+    """
+    recent = newest_n(balances, k, by)
     e = series_endpoints(recent, "balance", by)
     burn = F.when(
         F.col("n") >= 2,
@@ -70,6 +73,23 @@ def _burn(ledger: Ledger, by: Sequence[str], k: int) -> DataFrame:
     )
 
 
+def runway_from_balances(balances: DataFrame, by: Sequence[str] = (), k: int = BURN_MONTHS) -> DataFrame:
+    """Cash, burn (with its sign), runway and rating from a monthly balance series."""
+    b = burn_from_balances(balances, by, k)
+    runway = _runway(F.col("cash_usd"), F.col("avg_burn_usd"))
+    return b.select(
+        *by,
+        "cash_usd",
+        "avg_burn_usd",
+        runway.alias("runway_months"),
+        runway_rating(runway).alias("status"),
+    )
+
+
+def _burn(ledger: Ledger, by: Sequence[str], k: int) -> DataFrame:
+    return burn_from_balances(monthly_balances(ledger, by), by, k)
+
+
 def _runway(cash, burn):
     return F.when((cash != 0) & (burn < 0), cash / F.abs(burn))
 
@@ -84,15 +104,7 @@ def burn_rate_by_entity(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
 
 def runway_status(ledger: Ledger, by: Sequence[str] = (), k: int = BURN_MONTHS) -> DataFrame:
     """Cash, burn (with its sign), runway and rating; no runway unless cash is non-zero and falling."""
-    b = _burn(ledger, by, k)
-    runway = _runway(F.col("cash_usd"), F.col("avg_burn_usd"))
-    return b.select(
-        *by,
-        "cash_usd",
-        "avg_burn_usd",
-        runway.alias("runway_months"),
-        runway_rating(runway).alias("status"),
-    )
+    return runway_from_balances(monthly_balances(ledger, by), by, k)
 
 
 def cash_runway(ledger: Ledger) -> DataFrame:

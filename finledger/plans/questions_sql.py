@@ -176,3 +176,7 @@ FROM res
 LEFT JOIN (SELECT DISTINCT question_id, intent, month, category, metric, value, k FROM per_q) d
   ON d.question_id = res.question_id AND d.intent = res.intent"""
 )
+
+STREAM_LABEL_INTENTS_SQL = (
+    "WITH " + LABEL_CTES + "\nSELECT question_id, asked_at, intent, period, specific_month FROM labs"
+)
