@@ -31,9 +31,10 @@ def _col(c: str | Column) -> Column:
 def month_start(text: str | Column) -> Column:
     """First day of the month named by ``text``, or null when the text is blank or invalid."""
     t = _col(text)
+    # Once the pattern has matched, the year is the first four characters and the month the rest.
     year_month = F.make_date(
-        F.regexp_extract(t, YEAR_MONTH_PATTERN, 1).cast("int"),
-        F.regexp_extract(t, YEAR_MONTH_PATTERN, 2).cast("int"),
+        F.substring(t, 1, 4).cast("int"),
+        F.substring(t, 6, 2).cast("int"),
         F.lit(1),
     )
     full_date = F.trunc(F.try_to_date(t, "yyyy-MM-dd"), "month")

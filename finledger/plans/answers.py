@@ -16,15 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finledger.functions import accounts as A
-from finledger.functions.measures import count_where, money_sum, pct_if_positive, pct_or_null, pct_or_zero
+from finledger.functions.measures import money_sum, pct_if_positive, pct_or_null, pct_or_zero
 from finledger.ledger import Ledger
 from finledger.operators import questions as Q
 from finledger.operators.fx import EXACT_USD, checked_broadcast
-from finledger.plans.cash import runway_status
-from finledger.plans.pnl import latest_month
-from finledger.workspace import cut_lineage
+from finledger.plans.cash import runway_from_balances
+from finledger.workspace import materialize
 
 KEY = ("intent", "start_month", "end_month")
 FIGURE_COLUMNS = (*KEY, "month", "category", "metric", "value")
@@ -32,6 +32,46 @@ ANSWER_COLUMNS = ("question_id", "intent", "month", "category", "metric", "value
 RESOLVED_COLUMNS = ("question_id", "intent", "specific_month", "period", "start_month", "end_month")
 
 
+SOURCE_ACTUALS = "actuals"
+SOURCE_BUDGET = "budget"
+SOURCE_CASH = "cash"
+FACT_AMOUNT = T.DecimalType(38, 10)
+
+
+def monthly_facts(ledger: Ledger) -> DataFrame:
+    """The ledger reduced to one small table: ``source, month, account_category, amount, rows``.
+
+    Actuals are summed per month and account (exact USD), budget revenue per month (exact USD) and
+    cash per month.  One job scans each fact table once; everything the answers need derives from
+    this table, whose size is months times accounts.
+    """
+    exact = F.sum(EXACT_USD).cast(FACT_AMOUNT)
+    rows = F.count(F.lit(1)).cast("bigint")
+    actuals = (
+        ledger.usd("actuals")
+        .groupBy("month", "account_category")
+        .agg(exact.alias("amount"), rows.alias("rows"))
+        .select(F.lit(SOURCE_ACTUALS).alias("source"), "month", "account_category", "amount", "rows")
+    )
+    budget = (
+        ledger.usd("budget", accounts=[A.REVENUE])
+        .groupBy("month")
+        .agg(exact.alias("amount"), rows.alias("rows"))
+        .select(F.lit(SOURCE_BUDGET).alias("source"), "month", F.lit(A.REVENUE_ACCOUNT).alias("account_category"), "amount", "rows")
+    )
+    cash = (
+        ledger.clean("cash")
+        .groupBy("month")
+        .agg(F.sum("cash_usd").cast(FACT_AMOUNT).alias("amount"), rows.alias("rows"))
+        .select(F.lit(SOURCE_CASH).alias("source"), "month", F.lit(None).cast("string").alias("account_category"), "amount", "rows")
+    )
+    return actuals.unionByName(budget).unionByName(cash)
+
+
+def _usd(amount: str = "amount", where=None):
+    return money_sum(amount, where)
+
+
 @dataclass
 class MonthlyTables:
     """The ledger reduced to monthly series; every answer is computed from these."""
@@ -44,34 +84,35 @@ class MonthlyTables:
     latest: DataFrame  # one row: month
 
     @classmethod
-    def build(cls, ledger: Ledger, materialize: bool = True) -> "MonthlyTables":
-        usd = ledger.usd("actuals")
+    def build(cls, ledger: Ledger, materialize_facts: bool = True) -> "MonthlyTables":
+        facts = monthly_facts(ledger)
+        if materialize_facts:
+            facts = materialize(facts, "monthly_facts")
+        src = F.col("source")
+        act = facts.where(src == SOURCE_ACTUALS)
         cls_col = A.account_class("account_category")
-        pnl = usd.groupBy("month").agg(
-            money_sum(EXACT_USD, cls_col == A.REVENUE).alias("revenue_usd"),
-            money_sum(EXACT_USD, cls_col == A.COGS).alias("cogs_usd"),
-            money_sum(EXACT_USD, cls_col == A.OPEX).alias("opex_usd"),
-            count_where(cls_col == A.REVENUE).alias("revenue_rows"),
-            count_where(cls_col == A.COGS).alias("cogs_rows"),
+        pnl = act.groupBy("month").agg(
+            _usd(where=cls_col == A.REVENUE).alias("revenue_usd"),
+            _usd(where=cls_col == A.COGS).alias("cogs_usd"),
+            _usd(where=cls_col == A.OPEX).alias("opex_usd"),
+            F.coalesce(F.sum(F.when(cls_col == A.REVENUE, F.col("rows"))), F.lit(0)).alias("revenue_rows"),
+            F.coalesce(F.sum(F.when(cls_col == A.COGS, F.col("rows"))), F.lit(0)).alias("cogs_rows"),
         )
         opex = (
-            ledger.usd("actuals", accounts=[A.OPEX])
+            act.where(A.is_opex("account_category"))
             .withColumn("category", A.opex_category("account_category"))
             .groupBy("month", "category")
-            .agg(money_sum(EXACT_USD).alias("amount_usd"))
+            .agg(_usd().alias("amount_usd"))
         )
-        budget = (
-            ledger.usd("budget", accounts=[A.REVENUE])
-            .groupBy("month")
-            .agg(money_sum(EXACT_USD).alias("budget_usd"))
-        )
-        cash = ledger.clean("cash").groupBy("month").agg(money_sum("cash_usd").alias("balance"))
-        runway = runway_status(ledger)
-        latest = latest_month(ledger)
-        tables = cls(pnl, opex, budget, cash, runway, latest)
-        if materialize:
-            tables = cls(*(cut_lineage(t) for t in (pnl, opex, budget, cash, runway, latest)))
-        return tables
+        budget = facts.where(src == SOURCE_BUDGET).select("month", _usd_value().alias("budget_usd"))
+        cash = facts.where(src == SOURCE_CASH).select("month", _usd_value().alias("balance"))
+        runway = runway_from_balances(cash)
+        latest = act.agg(F.max("month").alias("month"))
+        return cls(pnl, opex, budget, cash, runway, latest)
+
+
+def _usd_value():
+    return F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
 
 
 def resolve_questions(questions: DataFrame, latest: Column, match: str = "word") -> DataFrame:
@@ -109,7 +150,7 @@ def report_figures(keys: DataFrame, t: MonthlyTables) -> DataFrame:
     The distinct keys are materialised once, so the question log is read once for them however
     many report branches use them.
     """
-    keys = cut_lineage(keys.select(*KEY).distinct())
+    keys = materialize(keys.select(*KEY).distinct(), "report_keys")
 
     def of(name: str) -> DataFrame:
         return keys.where(F.col("intent") == F.lit(name))
@@ -226,10 +267,10 @@ def attach_figures(resolved: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
-def answer_questions(ledger: Ledger, match: str = "word", materialize: bool = True) -> DataFrame:
-    tables = MonthlyTables.build(ledger, materialize=materialize)
+def answer_questions(ledger: Ledger, match: str = "word") -> DataFrame:
+    tables = MonthlyTables.build(ledger)
     latest = tables.latest.select("month").scalar()
     resolved = resolve_questions(ledger.table("questions"), latest, match)
-    figures = report_figures(resolved, tables)
+    figures = materialize(report_figures(resolved, tables), "report_figures")
     return attach_figures(resolved, figures)
 

@@ -42,7 +42,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/finledger/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so a lost executor recomputes nothing."""
-    workspace_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new workspace folder and return the written table.
+
+    This cuts the lineage in one job (an eager ``checkpoint`` would compute ``df`` twice) and the
+    result lives in the shared folder, so a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ def test_entities_estimate_within_five_percent(spark, request, which):
 
 
 EXACT_CLASS_VALUES = ledger_sql._q(
-    """v AS (SELECT cls, CAST(amount * rate_to_usd AS DOUBLE) AS v FROM uax WHERE amount IS NOT NULL)
+    """v AS (SELECT cls, CAST(amount * rate_to_usd AS DOUBLE) AS v FROM uax WHERE amount * rate_to_usd IS NOT NULL)
 SELECT cls, v FROM v"""
 )
 
