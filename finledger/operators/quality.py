@@ -1,7 +1,7 @@
 """Data-quality counts for the raw ledger: what the reports leave out and why.
 
-Each table is read once for its per-row reasons (blank or invalid month, null value, missing rate)
-and once more for repeated rows, which needs a grouping on every column.  That grouping
+Each table is read once: a grouping on every column finds repeated rows, and the per-row reasons
+(blank or invalid month, null value, missing rate) are counted over those groups.  The grouping
 pre-aggregates on each partition, so a group of copies collapses to one partial count before the
 shuffle however large it is.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions import months as M
-from finledger.functions.measures import count_where
 
 BLANK_MONTH = "blank_month"
 INVALID_MONTH = "invalid_month"
@@ -24,58 +23,53 @@ FX_MISSING = "fx_missing"
 VALUE_COLUMN = {"actuals": "amount", "budget": "amount", "fx": "rate_to_usd", "cash": "cash_usd"}
 
 
-def repeated_rows(raw: DataFrame) -> DataFrame:
-    """One row: the number of rows beyond the first in each group of identical whole rows."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("row_count"))
-
-
-def row_reasons(raw: DataFrame, table: str, lookup: DataFrame | None = None) -> DataFrame:
-    """``table_name, reason, row_count`` for the per-row reasons of one raw table.
+def table_reasons(raw: DataFrame, table: str, lookup: DataFrame | None = None) -> DataFrame:
+    """``table_name, reason, row_count`` for one raw table, in one grouped pass.
 
-    With ``lookup`` (the FX lookup, already size-checked), clean rows without a rate key are counted
-    as ``fx_missing``; the join uses the parsed month and exact currency, as the conversion does.
+    Rows are first grouped on every column (identical rows collapse to one group with a count,
+    partially on each partition); the reasons are then counted over the groups, weighted by their
+    counts.  With ``lookup`` (the FX lookup, already size-checked), clean rows without a rate key
+    count as ``fx_missing``, matched on the parsed month and exact currency as in the conversion.
     """
-    status = M.month_status("month")
-    df = raw.select(
-        status.alias("_status"),
+    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    g = groups.select(
+        M.month_status("month").alias("_status"),
         F.col(VALUE_COLUMN[table]).isNull().alias("_null"),
+        "_n",
         *([M.month_start("month").alias("_month"), F.col("currency").alias("_currency")] if lookup is not None else []),
     )
-    ok = F.col("_status") == F.lit(M.USABLE)
-    counts = [
-        count_where(F.col("_status") == F.lit(M.BLANK)).alias(BLANK_MONTH),
-        count_where(F.col("_status") == F.lit(M.INVALID)).alias(INVALID_MONTH),
-        count_where(ok & F.col("_null")).alias(NULL_VALUE),
-    ]
     if lookup is not None:
         side = lookup.select(
             F.col("month").alias("_lk_month"), F.col("currency").alias("_lk_currency"), F.lit(True).alias("_hit")
         )
-        df = df.join(
-            side,
-            (df["_month"] == side["_lk_month"]) & (df["_currency"] == side["_lk_currency"]),
-            "left",
-        )
-        counts.append(count_where(ok & F.col("_hit").isNull()).alias(FX_MISSING))
-    wide = df.agg(*counts)
-    reasons = [BLANK_MONTH, INVALID_MONTH, NULL_VALUE] + ([FX_MISSING] if lookup is not None else [])
+        g = g.join(side, (g["_month"] == side["_lk_month"]) & (g["_currency"] == side["_lk_currency"]), "left")
+    n = F.col("_n")
+    ok = F.col("_status") == F.lit(M.USABLE)
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    counts = [
+        weighted(F.col("_status") == F.lit(M.BLANK)).alias(BLANK_MONTH),
+        weighted(F.col("_status") == F.lit(M.INVALID)).alias(INVALID_MONTH),
+        weighted(ok & F.col("_null")).alias(NULL_VALUE),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(REPEATED_ROW),
+    ]
+    reasons = [BLANK_MONTH, INVALID_MONTH, NULL_VALUE, REPEATED_ROW]
+    if lookup is not None:
+        counts.append(weighted(ok & F.col("_hit").isNull()).alias(FX_MISSING))
+        reasons.append(FX_MISSING)
+    wide = g.agg(*counts)
     long = wide.unpivot([], reasons, "reason", "row_count")
-    return long.select(F.lit(table).alias("table_name"), "reason", F.col("row_count").cast("bigint"))
+    return long.select(F.lit(table).alias("table_name"), "reason", "row_count")
 
 
 def quality_report(raw_tables: dict, lookup: DataFrame) -> DataFrame:
     """``table_name, reason, row_count`` over actuals, budget, fx and cash; only non-zero counts."""
-    parts = []
-    for table in ("actuals", "budget", "fx", "cash"):
-        raw = raw_tables[table]
-        lk = lookup if table in ("actuals", "budget") else None
-        parts.append(row_reasons(raw, table, lk))
-        parts.append(
-            repeated_rows(raw).select(
-                F.lit(table).alias("table_name"), F.lit(REPEATED_ROW).alias("reason"), "row_count"
-            )
-        )
+    parts = [
+        table_reasons(raw_tables[t], t, lookup if t in ("actuals", "budget") else None)
+        for t in ("actuals", "budget", "fx", "cash")
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -85,13 +79,16 @@ def quality_report(raw_tables: dict, lookup: DataFrame) -> DataFrame:
 def duplicate_entries(actuals: DataFrame) -> DataFrame:
     """Journal lines delivered more than once: copies, distinct posting times, distinct amounts.
 
-    Exact copies are collapsed by a first grouping on (entry_id, posted_at, amount), which
-    pre-aggregates map-side; the distinct counts then run over the collapsed rows.
+    Rows equal in (entry_id, posted_at) are copies of one version, so a first grouping on that
+    pair collapses copies (partially, on each partition) to one row per version; the second
+    grouping counts versions and their distinct non-null amounts per entry.
     """
-    collapsed = actuals.groupBy("entry_id", "posted_at", "amount").agg(F.count(F.lit(1)).alias("_n"))
-    per_entry = collapsed.groupBy("entry_id").agg(
+    versions = actuals.groupBy("entry_id", "posted_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("amount").alias("amount")
+    )
+    per_entry = versions.groupBy("entry_id").agg(
         F.sum("_n").cast("bigint").alias("copies"),
-        F.count_distinct("posted_at").cast("bigint").alias("versions"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.count_distinct("amount").cast("bigint").alias("amounts"),
     )
     return per_entry.where(F.col("copies") > 1)

@@ -10,22 +10,24 @@ from finledger.functions.measures import pct_or_zero
 from finledger.ledger import Ledger
 from finledger.operators.rollups import class_totals
 from finledger.plans.cash import cash_runway
-from finledger.plans.pnl import latest_month
 
 
 def kpi_snapshot(ledger: Ledger) -> DataFrame:
     """``month, revenue_usd, gross_margin_pct, runway_months``.
 
-    The newest actuals month and the runway enter as scalar subqueries: each is one value computed
-    once, so the row is assembled without joining one-row tables.  Revenue and margin are 0 when the
-    month has no revenue or COGS rows.
+    Actuals are reduced once to monthly revenue and COGS over all clean rows (so a month holding only
+    other accounts still counts as newest); ``max_by`` then picks the newest month's row.  The runway
+    enters as a scalar subquery, so the row is assembled without joining one-row tables.  Revenue and
+    margin are 0 when the month has no revenue or COGS rows.
     """
-    newest = latest_month(ledger).scalar()
-    usd = ledger.usd("actuals", accounts=[A.REVENUE, A.COGS]).where(F.col("month") == newest)
-    t = class_totals(usd, [], sums=(A.REVENUE, A.COGS), counts=())
-    return t.select(
-        newest.alias("month"),
-        F.col("revenue_usd"),
-        pct_or_zero(F.col("revenue_usd") - F.col("cogs_usd"), F.col("revenue_usd")).alias("gross_margin_pct"),
+    usd = ledger.usd("actuals")
+    monthly = class_totals(usd, ["month"], sums=(A.REVENUE, A.COGS), counts=())
+    newest = monthly.agg(F.max_by(F.struct("month", "revenue_usd", "cogs_usd"), "month").alias("m")).select("m.*")
+    return newest.select(
+        "month",
+        F.coalesce(F.col("revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
+        F.coalesce(
+            pct_or_zero(F.col("revenue_usd") - F.col("cogs_usd"), F.col("revenue_usd")), F.lit(0.0)
+        ).alias("gross_margin_pct"),
         cash_runway(ledger).scalar().alias("runway_months"),
     )
