@@ -49,6 +49,18 @@ def account_class(account: str | Column = "account_category") -> Column:
     )
 
 
+def class_predicate(cls: str, account: str | Column = "account_category") -> Column:
+    """A null-safe test for one class; cheaper than comparing ``account_class`` for each sum."""
+    a = _col(account)
+    known = F.coalesce(is_revenue(a) | is_cogs(a) | is_opex(a), F.lit(False))
+    return {
+        REVENUE: F.coalesce(is_revenue(a), F.lit(False)),
+        COGS: F.coalesce(is_cogs(a), F.lit(False)),
+        OPEX: F.coalesce(is_opex(a), F.lit(False)),
+        OTHER: ~known,
+    }[cls]
+
+
 def class_filter(classes, account: str | Column = "account_category") -> Column | None:
     """A predicate keeping only rows of ``classes``, or None when every row is needed.
 

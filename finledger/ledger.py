@@ -23,6 +23,7 @@ class Ledger:
         fx: DataFrame | None = None,
         cash: DataFrame | None = None,
         questions: DataFrame | None = None,
+        on_missing: str = "one",
     ):
         self.raw = {
             "actuals": actuals,
@@ -32,6 +33,7 @@ class Ledger:
             "questions": questions,
         }
         self._lookup = None
+        self.on_missing = on_missing
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, names=("actuals", "budget", "fx", "cash", "questions")):
@@ -76,7 +78,7 @@ class Ledger:
         if name not in ("actuals", "budget"):
             raise ValueError("only actuals and budget carry local-currency amounts")
         facts = self.clean(name, start=start, end=end, month=month, accounts=accounts)
-        return fx.convert_to_usd(facts, self.fx_side())
+        return fx.convert_to_usd(facts, self.fx_side(), on_missing=self.on_missing)
 
     def usd_table(self, name: str) -> DataFrame:
         """The published converted table: cleaned columns plus rate, USD amount and missing flag."""

@@ -37,12 +37,15 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS)
     return F.broadcast(df) if n <= max_rows else df
 
 
-def convert_to_usd(facts: DataFrame, lookup: DataFrame, broadcast_lookup: bool = True) -> DataFrame:
+def convert_to_usd(facts: DataFrame, lookup: DataFrame, on_missing: str = "one") -> DataFrame:
     """Add ``rate_to_usd``, ``amount_usd``, ``fx_missing`` and the exact product used by sums.
 
     ``currency`` matches exactly: case and spaces count and a null currency matches nothing.
-    ``lookup`` should already be size-checked (``checked_broadcast``) when ``broadcast_lookup``.
+    ``lookup`` should already be size-checked (``checked_broadcast``).  A fact without a rate key is
+    taken at rate 1 (``on_missing="one"``) or fails the job (``on_missing="error"``).
     """
+    if on_missing not in ("one", "error"):
+        raise ValueError("on_missing must be 'one' or 'error'")
     side = lookup.select(
         F.col("month").alias("_fx_month"),
         F.col("currency").alias("_fx_currency"),
@@ -52,7 +55,12 @@ def convert_to_usd(facts: DataFrame, lookup: DataFrame, broadcast_lookup: bool =
     cond = (facts["month"] == side["_fx_month"]) & (facts["currency"] == side["_fx_currency"])
     joined = facts.join(side, cond, "left")
     hit = F.col("_fx_hit").isNotNull()
-    rate = F.when(hit, F.col("_fx_rate")).otherwise(F.lit(1)).cast(RATE)
+    fallback = (
+        F.lit(1)
+        if on_missing == "one"
+        else F.raise_error(F.concat(F.lit("no exchange rate for "), F.col("currency"), F.lit(" in "), F.col("month").cast("string")))
+    )
+    rate = F.when(hit, F.col("_fx_rate")).otherwise(fallback).cast(RATE)
     exact = F.col("amount") * F.col("rate_to_usd")
     return (
         joined.select(*[F.col(c) for c in facts.columns], rate.alias("rate_to_usd"), (~hit).alias("fx_missing"))

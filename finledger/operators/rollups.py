@@ -28,12 +28,11 @@ def class_totals(
 
     Every row of a group counts under exactly one class, so the four counts add up to its rows.
     """
-    cls = A.account_class("account_category")
     aggs: list[Column] = []
     for c in sums:
-        aggs.append(money_sum(EXACT_USD, cls == F.lit(c)).alias(f"{c}_usd"))
+        aggs.append(money_sum(EXACT_USD, A.class_predicate(c)).alias(f"{c}_usd"))
     for c in counts:
-        aggs.append(count_where(cls == F.lit(c)).alias(f"{c}_rows"))
+        aggs.append(count_where(A.class_predicate(c)).alias(f"{c}_rows"))
     if keys:
         return usd.groupBy(*keys).agg(*aggs)
     return usd.agg(*aggs)

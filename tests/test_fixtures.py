@@ -182,3 +182,10 @@ def test_per_entity_adds_up_to_consolidated(spark):
         assert sum(e.revenue_usd for e in ent if e.month == m) == approx(r.revenue_usd)
         assert sum(e.other_rows + e.revenue_rows + e.cogs_rows + e.opex_rows for e in ent if e.month == m) == 4
     assert by_month(P.monthly_pnl(L, by=())) == by_month(P.monthly_pnl(type(L)(**{k: (v.repartition(7) if v is not None else None) for k, v in L.raw.items()})))
+
+
+def test_missing_rate_can_fail_the_job(spark):
+    L = make_ledger(spark, actuals=[("2025-06", "A", "Revenue", 100, "GBP")], fx=[("2025-06", "USD", 1)])
+    L.on_missing = "error"
+    with pytest.raises(Exception, match="no exchange rate for GBP"):
+        L.usd_table("actuals").collect()
