@@ -181,13 +181,12 @@ def resolve_ranges(labelled: DataFrame, latest: Column) -> DataFrame:
     ``latest`` is the newest actuals month (a scalar column); trailing ranges end there.  With no
     month and no period the question is about ``latest``.
     """
-    df = labelled.withColumns(
-        {
-            "_r_latest": latest,
-            "specific_month": F.when(
-                F.col("specific_month").isNull() & F.col("period").isNull(), latest
-            ).otherwise(F.col("specific_month")),
-        }
+    df = labelled.withColumn("_r_latest", latest)
+    df = df.withColumn(
+        "specific_month",
+        F.when(F.col("specific_month").isNull() & F.col("period").isNull(), F.col("_r_latest")).otherwise(
+            F.col("specific_month")
+        ),
     )
     df = df.withColumns(
         {

@@ -232,7 +232,10 @@ def revenue_share_by_entity(ledger: Ledger, month) -> DataFrame:
     usd = ledger.usd("actuals", month=m, accounts=[A.REVENUE])
     per_entity = usd.groupBy("entity").agg(money_sum(EXACT_USD).alias("revenue_usd"))
     total = usd.agg(money_sum(EXACT_USD).alias("t")).scalar()
-    return per_entity.select("entity", "revenue_usd", pct_or_null(F.col("revenue_usd"), total).alias("share_pct"))
+    with_total = per_entity.withColumn("_total", total)
+    return with_total.select(
+        "entity", "revenue_usd", pct_or_null(F.col("revenue_usd"), F.col("_total")).alias("share_pct")
+    )
 
 
 def unmapped_accounts(ledger: Ledger) -> DataFrame:
