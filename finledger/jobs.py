@@ -47,9 +47,16 @@ def _ledger(spark: SparkSession, data_dir: str) -> Ledger:
 
 
 def publish(df: DataFrame, job: str, partition_by=None) -> DataFrame:
-    """Write ``df`` to a new folder for this run and return the written table."""
+    """Write ``df`` to a new folder for this run and return the written table.
+
+    A table written in partitions is first shuffled by its partition columns, so each partition
+    folder gets one file instead of one per task (published tables are aggregates, so this
+    shuffle is small).
+    """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, job)}/{job}"
+    if partition_by:
+        df = df.repartition(*partition_by)
     write_table(df, path, partition_by=partition_by)
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
@@ -265,6 +272,16 @@ def cash_net_change(spark: SparkSession, data_dir: str, start=NET_CHANGE_START,
     return cashp.cash_net_change(_ledger(spark, data_dir), start, end)
 
 
+def runway_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runway and rating as of every month-end, to show how the rating moved."""
+    return cashp.runway_history(_ledger(spark, data_dir))
+
+
+def opex_vs_budget_by_category(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Operating expenses against budget per month and category."""
+    return pnl.opex_vs_budget_by_category(_ledger(spark, data_dir), start, end)
+
+
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row KPI table, published for the dashboard."""
     return publish(kpip.kpi_snapshot(_ledger(spark, data_dir)), "kpi_snapshot")

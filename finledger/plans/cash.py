@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.functions.labels import runway_rating
@@ -119,3 +119,24 @@ def cash_net_change(ledger: Ledger, start, end) -> DataFrame:
         F.col("last_value").alias("last_usd"),
         F.when(F.col("n") >= 2, F.col("last_value") - F.col("first_value")).alias("net_change_usd"),
     )
+
+
+def runway_history(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
+    """Cash, burn, runway and rating as of every month-end that has a balance.
+
+    For each month the burn uses that month and the k-1 reported months before it (a framed
+    window over the monthly series, so gaps count as one step), exactly as the current runway
+    does for the newest month; the last row equals ``runway_status``.
+    """
+    b = monthly_balances(ledger)
+    w = Window.orderBy("month").rowsBetween(-(k - 1), 0)
+    framed = b.select(
+        "month",
+        F.col("balance").alias("cash_usd"),
+        F.first("balance").over(w).alias("_oldest"),
+        F.count(F.lit(1)).over(w).alias("_n"),
+    )
+    burn = F.when(F.col("_n") >= 2, (F.col("cash_usd") - F.col("_oldest")) / (F.col("_n") - 1).cast("double"))
+    t = framed.select("month", "cash_usd", burn.alias("avg_burn_usd"))
+    runway = _runway(F.col("cash_usd"), F.col("avg_burn_usd"))
+    return t.select("month", "cash_usd", "avg_burn_usd", runway.alias("runway_months"), runway_rating(runway).alias("status"))

@@ -477,3 +477,28 @@ FROM v"""
 )
 
 REPORT_JSON_ROUNDTRIP_SQL = REVENUE_VS_BUDGET_SQL
+
+OPEX_VS_BUDGET_BY_CATEGORY_SQL = _q(
+    f"""oa AS (SELECT month, {_OPEX_CAT} AS category, {_usd("x")} AS actual_usd FROM uax
+  WHERE cls = 'opex' AND month BETWEEN DATE '2024-07-01' AND DATE '2025-12-01' GROUP BY 1, 2),
+ob AS (SELECT month, {_OPEX_CAT} AS category, {_usd("x")} AS budget_usd FROM ubx
+  WHERE starts_with(account_category, 'Opex:') AND month BETWEEN DATE '2024-07-01' AND DATE '2025-12-01' GROUP BY 1, 2),
+j AS (SELECT COALESCE(oa.month, ob.month) AS month, COALESCE(oa.category, ob.category) AS category,
+   COALESCE(actual_usd, 0) AS actual_usd, COALESCE(budget_usd, 0) AS budget_usd
+  FROM oa FULL OUTER JOIN ob ON oa.month = ob.month AND oa.category = ob.category)
+SELECT month, category, actual_usd, budget_usd, actual_usd - budget_usd AS variance_usd,
+  CASE WHEN budget_usd = 0 THEN 0 ELSE (actual_usd - budget_usd) / budget_usd * 100 END AS variance_pct
+FROM j"""
+)
+
+RUNWAY_HISTORY_SQL = _q(
+    """h AS (SELECT month, balance AS cash_usd,
+    first_value(balance) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS oldest,
+    COUNT(*) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n FROM bal),
+b AS (SELECT month, cash_usd, CASE WHEN n >= 2 THEN (cash_usd - oldest) / (n - 1) END AS avg_burn_usd FROM h),
+r AS (SELECT *, CASE WHEN cash_usd <> 0 AND avg_burn_usd < 0 THEN cash_usd / abs(avg_burn_usd) END AS runway_months FROM b)
+SELECT month, cash_usd, avg_burn_usd, runway_months,
+  CASE WHEN runway_months < 6 THEN 'Critical' WHEN runway_months < 12 THEN 'Caution'
+       WHEN runway_months IS NOT NULL THEN 'Healthy' END AS status
+FROM r"""
+)

@@ -305,3 +305,34 @@ def formatted_budget_report(ledger: Ledger, start, end) -> DataFrame:
         dollars_millions("budget_usd").alias("budget_text"),
         signed_percent("variance_pct").alias("variance_text"),
     )
+
+
+def opex_vs_budget_by_category(ledger: Ledger, start, end) -> DataFrame:
+    """Operating expenses against budget per month and category (categories as in the breakdown).
+
+    Both sides are stacked and reduced by one aggregation; a (month, category) with an opex row on
+    either side appears, the missing side as 0.  variance_pct is 0 when the budget is 0.
+    """
+    cols = ["month", "category", EXACT_USD]
+
+    def side(name: str, flag: bool) -> DataFrame:
+        usd = ledger.usd(name, start=start, end=end, accounts=[A.OPEX])
+        return usd.withColumn("category", A.opex_category("account_category")).select(
+            *cols, F.lit(flag).alias("_actual")
+        )
+
+    both = side("actuals", True).unionByName(side("budget", False))
+    is_actual = F.col("_actual")
+    g = both.groupBy("month", "category").agg(
+        money_sum(EXACT_USD, is_actual).alias("actual_usd"),
+        money_sum(EXACT_USD, ~is_actual).alias("budget_usd"),
+    )
+    variance = F.col("actual_usd") - F.col("budget_usd")
+    return g.select(
+        "month",
+        "category",
+        "actual_usd",
+        "budget_usd",
+        variance.alias("variance_usd"),
+        pct_or_zero(variance, F.col("budget_usd")).alias("variance_pct"),
+    )

@@ -189,3 +189,11 @@ def test_missing_rate_can_fail_the_job(spark):
     L.on_missing = "error"
     with pytest.raises(Exception, match="no exchange rate for GBP"):
         L.usd_table("actuals").collect()
+
+
+def test_runway_history_ends_at_current_status(spark):
+    L = one_entity_six_months(spark)
+    hist = sorted(C.runway_history(L).collect())
+    now = C.runway_status(L).first()
+    assert (hist[-1].cash_usd, hist[-1].avg_burn_usd, hist[-1].runway_months, hist[-1].status) == tuple(now)
+    assert hist[0].avg_burn_usd is None and hist[1].avg_burn_usd == approx(-200000)

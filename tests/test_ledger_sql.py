@@ -73,6 +73,8 @@ MORE = {
     "duplicate_entries": ledger_sql.DUPLICATE_ENTRIES_SQL,
     "formatted_budget_report": ledger_sql.FORMATTED_BUDGET_REPORT_SQL,
     "report_json_roundtrip": ledger_sql.REPORT_JSON_ROUNDTRIP_SQL,
+    "opex_vs_budget_by_category": ledger_sql.OPEX_VS_BUDGET_BY_CATEGORY_SQL,
+    "runway_history": ledger_sql.RUNWAY_HISTORY_SQL,
 }
 
 
