@@ -80,10 +80,12 @@ def clean_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated budget lines with first-of-month dates; invalid-month rows are written aside."""
     return _clean_and_quarantine(spark, data_dir, "budget")
 
 
 def clean_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated cash snapshots with first-of-month dates; invalid-month rows are written aside."""
     return _clean_and_quarantine(spark, data_dir, "cash")
 
 
@@ -91,23 +93,28 @@ def clean_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One US-dollar rate per month and currency, the last loaded row winning."""
     return _ledger(spark, data_dir).fx_lookup()
 
 
 def usd_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean actuals row with its rate, US-dollar amount and a flag for a missing rate."""
     return _ledger(spark, data_dir).usd_table("actuals")
 
 
 def usd_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean budget row converted with the same rates and rules as actuals."""
     return _ledger(spark, data_dir).usd_table("budget")
 
 
 def fx_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month and currency pairs that facts use but that have no rate (taken at 1)."""
     ledger = _ledger(spark, data_dir)
     return fxops.missing_rates(ledger.usd("actuals"), ledger.usd("budget"))
 
 
 def fx_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months and currencies loaded with more than one different rate, and the rate chosen."""
     return fxops.rate_conflicts(_ledger(spark, data_dir).clean("fx"))
 
 
@@ -126,102 +133,127 @@ def pnl_by_entity_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_vs_budget(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly consolidated revenue against budget in US dollars over a month range."""
     return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end)
 
 
 def revenue_vs_budget_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Revenue against budget per entity and month over a month range."""
     return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
 def budget_status(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """One month's revenue rated above or below budget."""
     return pnl.budget_status(_ledger(spark, data_dir), month)
 
 
 def budget_status_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Every entity's revenue rated against its budget for one month."""
     return pnl.budget_status(_ledger(spark, data_dir), month, by=ENTITY)
 
 
 def revenue_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly consolidated revenue over a month range (months with revenue rows only)."""
     return pnl.revenue_trend(_ledger(spark, data_dir), start, end)
 
 
 def revenue_trend_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly revenue per entity over a month range."""
     return pnl.revenue_trend(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
 def revenue_growth(spark: SparkSession, data_dir: str, start=GROWTH_START, end=GROWTH_END) -> DataFrame:
+    """Revenue growth from the first to the last month of a range."""
     return pnl.revenue_growth(_ledger(spark, data_dir), start, end)
 
 
 def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of revenue from the previous reported month, over all history."""
     return pnl.revenue_month_over_month(_ledger(spark, data_dir))
 
 
 def revenue_share_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Each entity's share of one month's consolidated revenue."""
     return pnl.revenue_share_by_entity(_ledger(spark, data_dir), month)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line revenue forecast for the three months after the newest actuals month."""
     return pnl.revenue_forecast(_ledger(spark, data_dir))
 
 
 def gross_margin_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly revenue, COGS, gross profit and margin over a month range."""
     return pnl.gross_margin_trend(_ledger(spark, data_dir), start, end)
 
 
 def gross_margin_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Monthly gross profit and margin per entity over a month range."""
     return pnl.gross_margin_trend(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
 def average_gross_margin(spark: SparkSession, data_dir: str, start=MARGIN_START, end=MARGIN_END) -> DataFrame:
+    """Unweighted mean of the monthly gross margins over a range."""
     return pnl.average_gross_margin(_ledger(spark, data_dir), start, end)
 
 
 def opex_breakdown(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """One month's operating expenses per category, ranked largest first."""
     return pnl.opex_breakdown(_ledger(spark, data_dir), month)
 
 
 def opex_breakdown_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """One month's operating expenses per entity and category."""
     return pnl.opex_breakdown(_ledger(spark, data_dir), month, by=ENTITY)
 
 
 def opex_share(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """One month's opex categories with the month total and each category's share."""
     return pnl.opex_share(_ledger(spark, data_dir), month)
 
 
 def opex_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Total operating expenses per month over a month range."""
     return pnl.opex_trend(_ledger(spark, data_dir), start, end)
 
 
 def opex_trend_by_category(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Operating expenses per month and category over a month range."""
     return pnl.opex_trend_by_category(_ledger(spark, data_dir), start, end)
 
 
 def ebitda(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Revenue, COGS, opex and EBITDA for one month (zeros for a month without rows)."""
     return pnl.ebitda(_ledger(spark, data_dir), month)
 
 
 def ebitda_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Revenue, COGS, opex and EBITDA per entity for one month."""
     return pnl.ebitda(_ledger(spark, data_dir), month, by=ENTITY)
 
 
 def ebitda_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """EBITDA for every month in a range holding any clean actuals row."""
     return pnl.ebitda_trend(_ledger(spark, data_dir), start, end)
 
 
 def ebitda_margin(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """One month's EBITDA with its margin on revenue."""
     return pnl.ebitda_margin(_ledger(spark, data_dir), month)
 
 
 def unmapped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in no revenue, COGS or opex class, with row counts and amounts."""
     return pnl.unmapped_accounts(_ledger(spark, data_dir))
 
 
 def available_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that have actuals, numbered in calendar order."""
     return pnl.available_months(_ledger(spark, data_dir))
 
 
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest actuals month, which anchors every relative period."""
     return pnl.latest_month(_ledger(spark, data_dir))
 
 
@@ -229,46 +261,57 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cash_trend(spark: SparkSession, data_dir: str, start=CASH_START, end=CASH_END) -> DataFrame:
+    """Consolidated month-end cash per month over a month range."""
     return cashp.cash_trend(_ledger(spark, data_dir), start, end)
 
 
 def cash_trend_by_entity(spark: SparkSession, data_dir: str, start=CASH_START, end=CASH_END) -> DataFrame:
+    """Month-end cash per entity and month over a month range."""
     return cashp.cash_trend(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
 def current_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cash in the newest month of the cash table."""
     return cashp.current_cash_balance(_ledger(spark, data_dir))
 
 
 def current_cash_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's cash in its own newest reported month."""
     return cashp.current_cash_by_entity(_ledger(spark, data_dir))
 
 
 def latest_cash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cash rows of the newest reported month."""
     return cashp.latest_cash_snapshot(_ledger(spark, data_dir))
 
 
 def average_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly change of consolidated cash over the three newest months."""
     return cashp.average_burn_rate(_ledger(spark, data_dir))
 
 
 def burn_rate_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly cash change per entity over its three newest months."""
     return cashp.burn_rate_by_entity(_ledger(spark, data_dir))
 
 
 def cash_runway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months of cash left at the recent burn rate."""
     return cashp.cash_runway(_ledger(spark, data_dir))
 
 
 def runway_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cash, burn, runway and health rating in one row."""
     return cashp.runway_status(_ledger(spark, data_dir))
 
 
 def runway_status_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash, burn, runway and health rating per entity."""
     return cashp.runway_status(_ledger(spark, data_dir), by=ENTITY)
 
 
 def cash_net_change(spark: SparkSession, data_dir: str, start=NET_CHANGE_START, end=NET_CHANGE_END) -> DataFrame:
+    """Change in consolidated cash between the first and last months of a range."""
     return cashp.cash_net_change(_ledger(spark, data_dir), start, end)
 
 
@@ -296,22 +339,27 @@ def _questions(spark: SparkSession, data_dir: str):
 
 
 def label_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged question labelled with the report it asks for."""
     return Q.label_intents(_questions(spark, data_dir))
 
 
 def extract_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar month each question names, matching whole month words."""
     return Q.extract_months(_questions(spark, data_dir), match="word")
 
 
 def extract_months_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month each question names by the first three-letter month found anywhere."""
     return Q.extract_months(_questions(spark, data_dir), match="substring")
 
 
 def extract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relative period each question names (last 3 months, year to date, ...)."""
     return Q.extract_periods(_questions(spark, data_dir))
 
 
 def resolve_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's intent, month and period turned into the month range of its report."""
     ledger = _ledger(spark, data_dir)
     latest = pnl.latest_month(ledger).scalar()
     resolved = answers.resolve_questions(ledger.table("questions"), latest)
@@ -327,23 +375,28 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty rows per table and reason: what the reports leave out and why."""
     ledger = _ledger(spark, data_dir)
     return quality.quality_report(ledger.raw, ledger.fx_side())
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journal lines delivered more than once, telling exact repeats from corrections."""
     return quality.duplicate_entries(_ledger(spark, data_dir).table("actuals"))
 
 
 def approx_entities_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct entities reporting actuals each month."""
     return sketches.approx_entities_per_month(_ledger(spark, data_dir).clean("actuals"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of USD line amounts per account class."""
     return sketches.approx_amount_quantiles(_ledger(spark, data_dir).usd("actuals"))
 
 
 def formatted_budget_report(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Revenue against budget with display labels: month names, $ millions, signed %."""
     return pnl.formatted_budget_report(_ledger(spark, data_dir), start, end)
 
 

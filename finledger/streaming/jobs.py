@@ -234,31 +234,37 @@ def answer_questions_stream(spark: SparkSession, source: str, data_dir: str, out
 
 
 def stream_usd_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert arriving actuals postings to US dollars and append them to a converted ledger."""
     out_dir = out_dir or new_run_dir(spark, "stream_usd_actuals")
     return usd_actuals_stream(spark, stream_path(data_dir, "actuals"), f"{data_dir}/fx.parquet", out_dir)
 
 
 def stream_monthly_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the monthly P&L table current as postings arrive, late ones included."""
     out_dir = out_dir or new_run_dir(spark, "stream_monthly_pnl")
     return monthly_pnl_stream(spark, stream_path(data_dir, "actuals"), f"{data_dir}/fx.parquet", out_dir)
 
 
 def stream_fx_latest_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Maintain the exchange-rate lookup as rate rows and revisions arrive."""
     out_dir = out_dir or new_run_dir(spark, "stream_fx_latest_rates")
     return fx_latest_rates_stream(spark, stream_path(data_dir, "fx"), out_dir)
 
 
 def stream_cash_runway(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute cash, burn, runway and rating as cash snapshots arrive."""
     out_dir = out_dir or new_run_dir(spark, "stream_cash_runway")
     return cash_runway_stream(spark, stream_path(data_dir, "cash"), out_dir)
 
 
 def stream_label_intents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Label questions with intent, period and month as they are asked."""
     out_dir = out_dir or new_run_dir(spark, "stream_label_intents")
     return label_intents_stream(spark, stream_path(data_dir, "questions"), out_dir)
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer finance questions as they are asked, attaching their report figures."""
     out_dir = out_dir or new_run_dir(spark, "stream_answer_questions")
     return answer_questions_stream(spark, stream_path(data_dir, "questions"), data_dir, out_dir)
 
