@@ -99,6 +99,40 @@ def raw_year_prefilter(text: str | Column, start=None, end=None) -> Column:
     return cond
 
 
+# Ranges up to this many months are prefiltered by their exact month texts, longer ones by year.
+EXACT_PREFILTER_MONTHS = 36
+
+
+def raw_month_prefilter(text: str | Column, start=None, end=None) -> Column:
+    """A superset filter on the raw month text for ``[start, end]``, made of pushable predicates.
+
+    For a bounded range of at most ``EXACT_PREFILTER_MONTHS`` months, a usable text of a month in
+    the range is ``yyyy-MM``, ``yyyy-M`` or starts with ``yyyy-MM-``, so the filter is an ``IN`` list
+    and prefix tests, which Parquet evaluates against row-group statistics.  Wider or open ranges
+    use the year bound of ``raw_year_prefilter``.
+    """
+    s, e = to_month(start), to_month(end)
+    if s is None or e is None or s > e:
+        return raw_year_prefilter(text, start, end)
+    months = []
+    m = s
+    while m <= e and len(months) <= EXACT_PREFILTER_MONTHS:
+        months.append(m)
+        m = add_months(m, 1)
+    if len(months) > EXACT_PREFILTER_MONTHS:
+        return raw_year_prefilter(text, start, end)
+    t = _col(text)
+    exact = []
+    cond = None
+    for m in months:
+        exact.append(f"{m.year:04d}-{m.month:02d}")
+        if m.month < 10:
+            exact.append(f"{m.year:04d}-{m.month}")
+        prefix = t.startswith(f"{m.year:04d}-{m.month:02d}-")
+        cond = prefix if cond is None else cond | prefix
+    return t.isin(exact) | cond
+
+
 def month_label(c: str | Column, style: str = "long") -> Column:
     """Display label of a month date: ``'long'`` June 2025, ``'short'`` Jun 2025, ``'iso'`` 2025-06."""
     pattern = {"long": "MMMM yyyy", "short": "MMM yyyy", "iso": "yyyy-MM"}[style]

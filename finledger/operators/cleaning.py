@@ -18,11 +18,12 @@ def clean(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Rows with a usable month, ``month`` replaced by its first day.
 
     ``start`` and ``end`` (inclusive months) restrict the result; they are applied first as a
-    raw-text prefilter that reaches the Parquet scan, then exactly on the parsed month.
+    raw-text prefilter that reaches the Parquet scan (the exact month texts of a short range, or a
+    year bound), then exactly on the parsed month.
     """
     src = raw
     if start is not None or end is not None:
-        src = src.where(M.raw_year_prefilter("month", start, end))
+        src = src.where(M.raw_month_prefilter("month", start, end))
     cols = [M.month_start("month").alias("month") if c == "month" else F.col(c) for c in raw.columns]
     out = src.select(*cols).where(F.col("month").isNotNull())
     return filter_months(out, start, end)

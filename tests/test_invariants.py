@@ -106,3 +106,24 @@ def test_month_rule_matches_plain_statement(spark, texts):
     got = {r.i: r.m for r in df.select("i", month_start("t").alias("m")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == python_month(t), repr(t)
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(MONTH_TEXTS, min_size=1, max_size=40),
+    st.dates(dt.date(2019, 1, 1), dt.date(2027, 12, 1)),
+    st.integers(0, 40),
+)
+def test_prefilter_keeps_every_row_in_range(spark, texts, start, span):
+    from pyspark.sql import functions as F
+
+    from finledger.functions.months import add_months, raw_month_prefilter
+
+    start = start.replace(day=1)
+    end = add_months(start, span)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    kept = {r.i for r in df.where(raw_month_prefilter(F.col("t"), start, end)).collect()}
+    for i, t in enumerate(texts):
+        m = python_month(t)
+        if m is not None and start <= m <= end:
+            assert i in kept, (t, start, end)

@@ -52,7 +52,7 @@ def test_fx_join_is_broadcast(ledger):
 def test_filters_reach_the_scan(ledger):
     text = plan_text(pnl.revenue_trend(ledger, "2024-07", "2025-12"))
     assert "EqualTo(account_category,Revenue)" in text
-    assert "GreaterThanOrEqual(month,2024)" in text and "LessThan(month,2026)" in text
+    assert "In(month, [2024-07,2024-08" in text and "StringStartsWith(month,2025-12-)" in text
     opex = plan_text(pnl.opex_trend(ledger, "2024-07", "2025-12"))
     assert "StringStartsWith(account_category,Opex:)" in opex
 
