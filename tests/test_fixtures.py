@@ -197,3 +197,21 @@ def test_runway_history_ends_at_current_status(spark):
     now = C.runway_status(L).first()
     assert (hist[-1].cash_usd, hist[-1].avg_burn_usd, hist[-1].runway_months, hist[-1].status) == tuple(now)
     assert hist[0].avg_burn_usd is None and hist[1].avg_burn_usd == approx(-200000)
+
+
+def test_opex_breakdown_order(spark):
+    L = make_ledger(
+        spark,
+        actuals=[
+            ("2025-01", "ParentCo", "Opex:Marketing", 100000, "USD"),
+            ("2025-01", "ParentCo", "Opex:Sales", 80000, "USD"),
+            ("2025-01", "ParentCo", "Opex:R&D", 120000, "USD"),
+        ],
+        fx=[("2025-01", "USD", 1)],
+    )
+    rows = P.opex_breakdown(L, "2025-01").orderBy("position").collect()
+    assert [(r.category, r.amount_usd, r.position) for r in rows] == [
+        ("R&D", 120000, 1),
+        ("Marketing", 100000, 2),
+        ("Sales", 80000, 3),
+    ]
