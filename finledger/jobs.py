@@ -315,6 +315,11 @@ def cash_net_change(spark: SparkSession, data_dir: str, start=NET_CHANGE_START,
     return cashp.cash_net_change(_ledger(spark, data_dir), start, end)
 
 
+def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline figures with their display texts."""
+    return kpip.kpi_tiles(_ledger(spark, data_dir))
+
+
 def runway_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runway and rating as of every month-end, to show how the rating moved."""
     return cashp.runway_history(_ledger(spark, data_dir))

@@ -85,11 +85,3 @@ class Ledger:
         converted = self.usd(name)
         base = [c for c in self.table(name).columns]
         return fx.usd_view(converted, base)
-
-    def with_class(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("account_class", A.account_class("account_category"))
-
-
-def ledger_from(spark: SparkSession, data_dir: str) -> Ledger:
-    return Ledger.from_dir(spark, data_dir)
-

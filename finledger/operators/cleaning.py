@@ -6,8 +6,6 @@ Nothing is trimmed, case-folded or deduplicated: repeated rows are real deliveri
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +37,6 @@ def filter_months(df: DataFrame, start=None, end=None, column: str = "month") ->
     return df
 
 
-def filter_month(df: DataFrame, month, column: str = "month") -> DataFrame:
-    return df.where(F.col(column) == F.lit(M.to_month(month)))
-
-
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rows whose month text is neither blank nor usable, with their raw values."""
     return raw.where(M.month_status("month") == F.lit(M.INVALID))
-
-
-def with_month_status(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("month_status", M.month_status("month"))
-
-
-def month_literal(value) -> _dt.date | None:
-    return M.to_month(value)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finledger.functions.months import trailing_start
+
 # Intent rules, tried in this order; the first intent with a matching pattern wins, else 'general'.
 INTENT_RULES = (
     (
@@ -192,8 +194,8 @@ def resolve_ranges(labelled: DataFrame, latest: Column) -> DataFrame:
         {
             "_r_single": F.coalesce(F.col("specific_month"), F.col("_r_latest")),
             "_r_last3": F.coalesce(F.col("period") == F.lit("last_3_months"), F.lit(False)),
-            "_r_trail3": F.add_months(F.col("_r_latest"), -2),
-            "_r_trail6": F.add_months(F.col("_r_latest"), -5),
+            "_r_trail3": trailing_start(F.col("_r_latest"), 3),
+            "_r_trail6": trailing_start(F.col("_r_latest"), 6),
         }
     )
     i = F.col("intent")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions import accounts as A
+from finledger.functions.labels import dollars_millions, months_text, percent
 from finledger.functions.measures import pct_or_zero
+from finledger.functions.months import month_label
 from finledger.ledger import Ledger
 from finledger.operators.rollups import class_totals
 from finledger.plans.cash import cash_runway
@@ -31,3 +33,18 @@ def kpi_snapshot(ledger: Ledger) -> DataFrame:
         ).alias("gross_margin_pct"),
         cash_runway(ledger).scalar().alias("runway_months"),
     )
+
+
+def kpi_tiles(ledger: Ledger) -> DataFrame:
+    """The KPI row with the dashboard's display texts: '$2.3M', '73.1%', '69.4 months' or 'N/A'."""
+    k = kpi_snapshot(ledger)
+    return k.select(
+        "month",
+        month_label("month", "long").alias("month_label"),
+        "revenue_usd",
+        "gross_margin_pct",
+        "runway_months",
+        dollars_millions("revenue_usd").alias("revenue_text"),
+        percent("gross_margin_pct").alias("margin_text"),
+        months_text("runway_months").alias("runway_text"),
+    )

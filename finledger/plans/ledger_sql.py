@@ -502,3 +502,14 @@ SELECT month, cash_usd, avg_burn_usd, runway_months,
        WHEN runway_months IS NOT NULL THEN 'Healthy' END AS status
 FROM r"""
 )
+
+KPI_TILES_SQL = (
+    "WITH k AS ("
+    + KPI_SNAPSHOT_SQL
+    + """)
+SELECT month, strftime(month, '%B %Y') AS month_label, revenue_usd, gross_margin_pct, runway_months,
+  '$' || printf('%.1f', revenue_usd / 1e6) || 'M' AS revenue_text,
+  printf('%.1f', gross_margin_pct) || '%' AS margin_text,
+  COALESCE(printf('%.1f', runway_months) || ' months', 'N/A') AS runway_text
+FROM k"""
+)

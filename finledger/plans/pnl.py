@@ -27,18 +27,6 @@ from finledger.operators.rollups import (
     share_of_total,
 )
 
-PNL_COLUMNS = (
-    "revenue_usd",
-    "cogs_usd",
-    "opex_usd",
-    "ebitda_usd",
-    "revenue_rows",
-    "cogs_rows",
-    "opex_rows",
-    "other_rows",
-)
-
-
 def monthly_pnl(ledger: Ledger, by: Sequence[str] = (), start=None, end=None) -> DataFrame:
     """One row per month (and group) holding any clean actuals row: class sums, EBITDA, row counts."""
     usd = ledger.usd("actuals", start=start, end=end)

@@ -67,11 +67,6 @@ RAW = {
     "questions": RAW_QUESTIONS,
 }
 
-LEDGER_TABLES = ("actuals", "budget", "fx", "cash")
-
-# Columns that a converted fact table adds to its cleaned rows.
-USD_COLUMNS = ("rate_to_usd", "amount_usd", "fx_missing")
-
 
 def clean_schema(raw: T.StructType) -> T.StructType:
     """The schema of a cleaned table: the raw one with ``month`` as a first-of-month date."""

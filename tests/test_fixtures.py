@@ -215,3 +215,15 @@ def test_opex_breakdown_order(spark):
         ("Marketing", 100000, 2),
         ("Sales", 80000, 3),
     ]
+
+
+def test_kpi_tiles_texts(spark):
+    t = K.kpi_tiles(one_entity_six_months(spark)).first()
+    assert (t.month_label, t.revenue_text, t.margin_text, t.runway_text) == (
+        "June 2025",
+        "$0.8M",
+        "85.0%",
+        "20.0 months",
+    )
+    empty = K.kpi_tiles(make_ledger(spark, cash=[("2025-01", "A", 10)])).first()
+    assert empty.runway_text == "N/A" and empty.revenue_usd == 0

@@ -75,6 +75,7 @@ MORE = {
     "report_json_roundtrip": ledger_sql.REPORT_JSON_ROUNDTRIP_SQL,
     "opex_vs_budget_by_category": ledger_sql.OPEX_VS_BUDGET_BY_CATEGORY_SQL,
     "runway_history": ledger_sql.RUNWAY_HISTORY_SQL,
+    "kpi_tiles": ledger_sql.KPI_TILES_SQL,
 }
 
 
