@@ -82,3 +82,11 @@ def test_monthly_facts_scan_each_table_once(ledger):
     text = plan_text(answers.monthly_facts(ledger))
     assert _actuals_scans(text) == 1
     assert _scans(text, "budget") == 1 and _scans(text, "cash") == 1
+
+
+def test_entity_aggregation_is_partial_before_the_shuffle(ledger):
+    lines = plan_text(pnl.monthly_pnl(ledger, by=("entity",))).splitlines()
+    shuffle = [i for i, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(entity")]
+    partial = [i for i, line in enumerate(lines) if line.startswith("Functions") and "partial_sum" in line]
+    # Node details are listed from the scan upwards: the partial sums come before the entity shuffle.
+    assert shuffle and partial and min(partial) < min(shuffle)

@@ -77,3 +77,16 @@ def test_append_stream_resumes_without_repeats(spark, sf001):
     resumed = S.usd_actuals_stream(spark, f"{folder}/*", fx_path, out)
     assert first < resumed.count()
     assert not diff_rows(_rows(resumed), _rows(jobs.usd_actuals(spark, sf001)))
+
+
+def test_monthly_pnl_stream_counts_late_postings(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    folder, early, late = _split(spark, sf001, "actuals", "posted_at", "2024-06-01")
+    # The second file carries late adjustments for months already reported.
+    assert late.where(F.col("month") < F.lit("2024-05")).count() > 0
+    early.write.parquet(os.path.join(folder, "part1"))
+    fx_path = f"{sf001}/fx.parquet"
+    S.monthly_pnl_stream(spark, f"{folder}/*", fx_path, out)
+    late.write.parquet(os.path.join(folder, "part2"))
+    resumed = S.monthly_pnl_stream(spark, f"{folder}/*", fx_path, out)
+    assert not diff_rows(_rows(resumed), _rows(jobs.monthly_pnl(spark, sf001)))
