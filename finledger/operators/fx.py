@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from finledger.schema import RATE
 
-# Largest lookup that is broadcast to every executor (rows; about 100 bytes each).
-BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
+# Largest lookup broadcast to every executor: about 50 MB at roughly 100 bytes a row.
+BROADCAST_LOOKUP_MAX_ROWS = 500_000
 
 EXACT_USD = "amount_usd_exact"
 
