@@ -68,9 +68,12 @@ class Ledger:
         return fx.fx_rate_lookup(self.clean("fx"))
 
     def fx_side(self) -> DataFrame:
-        """The lookup, marked for broadcast after its size was checked (computed once)."""
+        """The lookup, marked for broadcast after its size was checked (once per ledger).
+
+        The lookup has at most one row per raw rate row, so the raw table's count bounds it.
+        """
         if self._lookup is None:
-            self._lookup = fx.checked_broadcast(self.fx_lookup())
+            self._lookup = fx.checked_broadcast(self.fx_lookup(), bound=self.table("fx"))
         return self._lookup
 
     def usd(self, name: str, start=None, end=None, month=None, accounts=None) -> DataFrame:

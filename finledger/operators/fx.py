@@ -31,9 +31,15 @@ def fx_rate_lookup(fx_clean: DataFrame) -> DataFrame:
     )
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``, else unchanged."""
-    n = df.count()
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_LOOKUP_MAX_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``, else unchanged.
+
+    ``bound`` is a DataFrame with at least as many rows as ``df`` (such as the raw table it is
+    aggregated from); counting it proves the bound without computing ``df`` itself.
+    """
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

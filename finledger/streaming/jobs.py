@@ -78,7 +78,7 @@ def _upserting(df: DataFrame, out_dir: str, name: str, table: SnapshotTable, key
 
 def _fx_side(spark: SparkSession, fx_path: str) -> DataFrame:
     fx = spark.read.schema(RAW["fx"]).parquet(fx_path)
-    return fxops.checked_broadcast(fxops.fx_rate_lookup(cleaning.clean(fx)))
+    return fxops.checked_broadcast(fxops.fx_rate_lookup(cleaning.clean(fx)), bound=fx)
 
 
 # ---- converted postings -----------------------------------------------------------------------
