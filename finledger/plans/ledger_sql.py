@@ -1,4 +1,4 @@
-"""Reference SQL for the ledger reports, written for DuckDB over the raw tables.
+"""Independent SQL statements of the ledger reports, written for DuckDB over the raw tables.
 
 Each constant is a complete query over views named ``actuals``, ``budget``, ``fx``, ``cash`` and
 ``questions``.  The tests run them in DuckDB and compare with the Spark jobs.  They are a second,

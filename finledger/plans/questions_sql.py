@@ -1,4 +1,4 @@
-"""Reference SQL for the question-log reports, written for DuckDB over the raw tables.
+"""Independent SQL statements of the question-log reports, written for DuckDB over the raw tables.
 
 DuckDB's regular expressions have no look-behind, so whole-word month matching uses a consuming
 boundary group instead; the first match is the same.  ``answer_questions`` is stated per question

@@ -64,10 +64,10 @@ def diff_rows(spark_rows, ref_rows, limit: int = 5):
     b = sorted((tuple(_norm(v) for v in r) for r in ref_rows), key=_sort_key)
     problems = []
     if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
+        problems.append(f"row counts differ: spark {len(a)} vs duckdb {len(b)}")
     for x, y in zip(a, b):
         if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
-            problems.append(f"spark {x}\n  reference {y}")
+            problems.append(f"spark {x}\n  duckdb {y}")
             if len(problems) >= limit:
                 break
     return problems

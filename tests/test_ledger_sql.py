@@ -1,4 +1,4 @@
-"""Every ledger report matches its DuckDB reference SQL on the shared tables and the odd tables."""
+"""Every ledger report matches its DuckDB statement on the shared tables and the odd tables."""
 
 import pytest
 
@@ -59,7 +59,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, request, which, name):
+def test_report_matches_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     cols, ref = duckdb_rows(data_dir, CASES[name])
@@ -81,7 +81,7 @@ MORE = {
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(MORE))
-def test_quality_and_exports_match_reference_sql(spark, request, which, name):
+def test_quality_and_exports_match_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     cols, ref = duckdb_rows(data_dir, MORE[name])

@@ -1,4 +1,4 @@
-"""Question labelling, range resolution and answers match their DuckDB reference SQL, and the
+"""Question labelling, range resolution and answers match their DuckDB statements, and the
 labelling rules hold on hand-made questions."""
 
 import datetime as dt
@@ -22,7 +22,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_question_report_matches_reference_sql(spark, request, which, name):
+def test_question_report_matches_duckdb(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, data_dir)
     cols, ref = duckdb_rows(data_dir, CASES[name])
