@@ -1,0 +1 @@
+"""Reading and writing tables: Parquet ledger tables, spreadsheet CSV exports and JSON Lines."""
