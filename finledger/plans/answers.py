@@ -68,10 +68,6 @@ def monthly_facts(ledger: Ledger) -> DataFrame:
     return actuals.unionByName(budget).unionByName(cash)
 
 
-def _usd(amount: str = "amount", where=None):
-    return money_sum(amount, where)
-
-
 @dataclass
 class MonthlyTables:
     """The ledger reduced to monthly series; every answer is computed from these."""
@@ -90,19 +86,19 @@ class MonthlyTables:
             facts = materialize(facts, "monthly_facts")
         src = F.col("source")
         act = facts.where(src == SOURCE_ACTUALS)
-        cls_col = A.account_class("account_category")
+        is_rev, is_cogs = A.class_predicate(A.REVENUE), A.class_predicate(A.COGS)
         pnl = act.groupBy("month").agg(
-            _usd(where=cls_col == A.REVENUE).alias("revenue_usd"),
-            _usd(where=cls_col == A.COGS).alias("cogs_usd"),
-            _usd(where=cls_col == A.OPEX).alias("opex_usd"),
-            F.coalesce(F.sum(F.when(cls_col == A.REVENUE, F.col("rows"))), F.lit(0)).alias("revenue_rows"),
-            F.coalesce(F.sum(F.when(cls_col == A.COGS, F.col("rows"))), F.lit(0)).alias("cogs_rows"),
+            money_sum("amount", is_rev).alias("revenue_usd"),
+            money_sum("amount", is_cogs).alias("cogs_usd"),
+            money_sum("amount", A.class_predicate(A.OPEX)).alias("opex_usd"),
+            F.coalesce(F.sum(F.when(is_rev, F.col("rows"))), F.lit(0)).alias("revenue_rows"),
+            F.coalesce(F.sum(F.when(is_cogs, F.col("rows"))), F.lit(0)).alias("cogs_rows"),
         )
         opex = (
             act.where(A.is_opex("account_category"))
             .withColumn("category", A.opex_category("account_category"))
             .groupBy("month", "category")
-            .agg(_usd().alias("amount_usd"))
+            .agg(money_sum("amount").alias("amount_usd"))
         )
         budget = facts.where(src == SOURCE_BUDGET).select("month", _usd_value().alias("budget_usd"))
         cash = facts.where(src == SOURCE_CASH).select("month", _usd_value().alias("balance"))
@@ -112,6 +108,7 @@ class MonthlyTables:
 
 
 def _usd_value():
+    """A one-row-per-month amount as double, 0 when its rows held only nulls."""
     return F.coalesce(F.col("amount").cast("double"), F.lit(0.0))
 
 
