@@ -142,3 +142,13 @@ def month_label(c: str | Column, style: str = "long") -> Column:
 def trailing_start(end: Column, n: int) -> Column:
     """Start of the ``n`` calendar months that end at, and include, ``end``."""
     return F.add_months(end, -(n - 1))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """The first day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

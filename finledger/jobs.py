@@ -390,6 +390,16 @@ def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_entries(_ledger(spark, data_dir).table("actuals"))
 
 
+def late_postings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and USD amounts of each month posted after its close (the second following month)."""
+    return quality.late_postings(_ledger(spark, data_dir).usd("actuals"))
+
+
+def question_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per intent and UTC month of asking, to show which reports are asked for."""
+    return Q.intent_mix(_questions(spark, data_dir))
+
+
 def approx_entities_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct entities reporting actuals each month."""
     return sketches.approx_entities_per_month(_ledger(spark, data_dir).clean("actuals"))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions import months as M
+from finledger.functions.measures import count_where, money_sum
+from finledger.operators.fx import EXACT_USD
 
 BLANK_MONTH = "blank_month"
 INVALID_MONTH = "invalid_month"
@@ -92,3 +94,19 @@ def duplicate_entries(actuals: DataFrame) -> DataFrame:
         F.count_distinct("amount").cast("bigint").alias("amounts"),
     )
     return per_entry.where(F.col("copies") > 1)
+
+
+def late_postings(usd_actuals: DataFrame, close_months: int = 2) -> DataFrame:
+    """Per accounting month: all clean rows and those posted after the month closed.
+
+    A row is late when its UTC posting date is on or after the first day of the ``close_months``-th
+    month after its accounting month (with 2: a June line posted in August or later).  Amounts are
+    exact USD sums, 0 when none.
+    """
+    late = M.utc_date("posted_at") >= F.add_months(F.col("month"), close_months)
+    return usd_actuals.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        count_where(late).alias("late_rows"),
+        money_sum(EXACT_USD).alias("amount_usd"),
+        money_sum(EXACT_USD, late).alias("late_amount_usd"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finledger.functions.months import trailing_start
+from finledger.functions.months import trailing_start, utc_month
 
 # Intent rules, tried in this order; the first intent with a matching pattern wins, else 'general'.
 INTENT_RULES = (
@@ -213,3 +213,12 @@ def resolve_ranges(labelled: DataFrame, latest: Column) -> DataFrame:
     )
     df = df.withColumns({"start_month": start, "end_month": end})
     return df.drop("_r_latest", "_r_single", "_r_last3", "_r_trail3", "_r_trail6")
+
+
+def intent_mix(questions: DataFrame) -> DataFrame:
+    """Questions per intent and UTC month of asking: all rows, and distinct question ids."""
+    labelled = with_labels(questions, labels=("intent",))
+    return labelled.groupBy(utc_month("asked_at").alias("asked_month"), "intent").agg(
+        F.count(F.lit(1)).cast("bigint").alias("questions"),
+        F.count_distinct("question_id").cast("bigint").alias("distinct_questions"),
+    )

@@ -513,3 +513,11 @@ SELECT month, strftime(month, '%B %Y') AS month_label, revenue_usd, gross_margin
   COALESCE(printf('%.1f', runway_months) || ' months', 'N/A') AS runway_text
 FROM k"""
 )
+
+LATE_POSTINGS_BY_MONTH_SQL = _q(
+    f"""l AS (SELECT month, x,
+    CAST(timezone('UTC', posted_at) AS DATE) >= CAST(month + INTERVAL 2 MONTH AS DATE) AS late FROM uax)
+SELECT month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+  {_usd("x")} AS amount_usd, {_usd("CASE WHEN late THEN x END")} AS late_amount_usd
+FROM l GROUP BY month"""
+)

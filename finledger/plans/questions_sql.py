@@ -180,3 +180,12 @@ LEFT JOIN (SELECT DISTINCT question_id, intent, month, category, metric, value,
 STREAM_LABEL_INTENTS_SQL = (
     "WITH " + LABEL_CTES + "\nSELECT question_id, asked_at, intent, period, specific_month FROM labs"
 )
+
+QUESTION_INTENT_MIX_SQL = (
+    "WITH "
+    + LABEL_CTES
+    + """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', asked_at) AS DATE)) AS DATE) AS asked_month, intent,
+  COUNT(*) AS questions, COUNT(DISTINCT question_id) AS distinct_questions
+FROM labs GROUP BY 1, 2"""
+)

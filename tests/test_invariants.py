@@ -127,3 +127,22 @@ def test_prefilter_keeps_every_row_in_range(spark, texts, start, span):
         m = python_month(t)
         if m is not None and start <= m <= end:
             assert i in kept, (t, start, end)
+
+
+def test_utc_months_do_not_depend_on_session_time_zone(spark, sf01):
+    from finledger import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append(
+                (
+                    sorted(tuple(r) for r in jobs.late_postings_by_month(spark, sf01).collect()),
+                    sorted(tuple(r) for r in jobs.question_intent_mix(spark, sf01).collect()),
+                )
+            )
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

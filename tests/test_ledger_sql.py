@@ -76,6 +76,7 @@ MORE = {
     "opex_vs_budget_by_category": ledger_sql.OPEX_VS_BUDGET_BY_CATEGORY_SQL,
     "runway_history": ledger_sql.RUNWAY_HISTORY_SQL,
     "kpi_tiles": ledger_sql.KPI_TILES_SQL,
+    "late_postings_by_month": ledger_sql.LATE_POSTINGS_BY_MONTH_SQL,
 }
 
 

@@ -17,6 +17,7 @@ CASES = {
     "extract_periods": questions_sql.EXTRACT_PERIODS_SQL,
     "resolve_ranges": questions_sql.RESOLVE_RANGES_SQL,
     "answer_questions": questions_sql.ANSWER_QUESTIONS_SQL,
+    "question_intent_mix": questions_sql.QUESTION_INTENT_MIX_SQL,
 }
 
 
