@@ -382,7 +382,8 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirty rows per table and reason: what the reports leave out and why."""
     ledger = _ledger(spark, data_dir)
-    return quality.quality_report(ledger.raw, ledger.fx_side())
+    tables = {t: ledger.table(t) for t in ("actuals", "budget", "fx", "cash")}
+    return quality.quality_report(tables, ledger.fx_side())
 
 
 def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:

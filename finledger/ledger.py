@@ -33,14 +33,22 @@ class Ledger:
             "questions": questions,
         }
         self._lookup = None
+        self._source = None
         self.on_missing = on_missing
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, names=("actuals", "budget", "fx", "cash", "questions")):
-        return cls(**{n: read_table(spark, data_dir, n) for n in names})
+        """A ledger over the tables ``<data_dir>/<name>.parquet``, each read when first used, so a
+        folder needs only the tables its reports read."""
+        ledger = cls()
+        ledger._source = (spark, data_dir, tuple(names))
+        return ledger
 
     def table(self, name: str) -> DataFrame:
         df = self.raw.get(name)
+        if df is None and self._source is not None and name in self._source[2]:
+            spark, data_dir, _ = self._source
+            df = self.raw[name] = read_table(spark, data_dir, name)
         if df is None:
             raise ValueError(f"this ledger has no {name} table")
         return df

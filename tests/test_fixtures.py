@@ -181,7 +181,8 @@ def test_per_entity_adds_up_to_consolidated(spark):
     for m, r in cons.items():
         assert sum(e.revenue_usd for e in ent if e.month == m) == approx(r.revenue_usd)
         assert sum(e.other_rows + e.revenue_rows + e.cogs_rows + e.opex_rows for e in ent if e.month == m) == 4
-    assert by_month(P.monthly_pnl(L, by=())) == by_month(P.monthly_pnl(type(L)(**{k: (v.repartition(7) if v is not None else None) for k, v in L.raw.items()})))
+    shuffled = type(L)(**{t: L.table(t).repartition(7) for t in ("actuals", "budget", "fx", "cash")})
+    assert by_month(P.monthly_pnl(L, by=())) == by_month(P.monthly_pnl(shuffled))
 
 
 def test_missing_rate_can_fail_the_job(spark):
@@ -227,3 +228,15 @@ def test_kpi_tiles_texts(spark):
     )
     empty = K.kpi_tiles(make_ledger(spark, cash=[("2025-01", "A", 10)])).first()
     assert empty.runway_text == "N/A" and empty.revenue_usd == 0
+
+
+def test_folder_needs_only_the_tables_a_report_reads(spark, sf001):
+    import shutil
+    import tempfile
+
+    from finledger import jobs
+    from finledger.sources.tables import table_path
+
+    root = tempfile.mkdtemp(prefix="cash-only-")
+    shutil.copy(table_path(sf001, "cash"), table_path(root, "cash"))
+    assert jobs.runway_status(spark, root).count() == 1

@@ -63,7 +63,7 @@ def test_entities_add_up(ledger):
 
 
 def test_partitioning_changes_nothing(ledger):
-    shuffled = Ledger(**{k: (v.repartition(13) if v is not None else None) for k, v in ledger.raw.items()})
+    shuffled = Ledger(**{t: ledger.table(t).repartition(13) for t in ("actuals", "budget", "fx", "cash")})
     a = sorted(tuple(r) for r in pnl.monthly_pnl(ledger).collect())
     b = sorted(tuple(r) for r in pnl.monthly_pnl(shuffled).collect())
     assert a == b
