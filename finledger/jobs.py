@@ -142,6 +142,11 @@ def revenue_vs_budget_by_entity(spark: SparkSession, data_dir: str, start=REPORT
     return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
+def revenue_vs_budget_ytd(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
+    """Year-to-date revenue against budget per entity, January through the report month."""
+    return pnl.revenue_vs_budget_ytd(_ledger(spark, data_dir), month)
+
+
 def budget_status(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
     """One month's revenue rated above or below budget."""
     return pnl.budget_status(_ledger(spark, data_dir), month)

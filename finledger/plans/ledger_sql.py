@@ -521,3 +521,16 @@ SELECT month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
   {_usd("x")} AS amount_usd, {_usd("CASE WHEN late THEN x END")} AS late_amount_usd
 FROM l GROUP BY month"""
 )
+
+REVENUE_VS_BUDGET_YTD_SQL = _q(
+    f"""ra AS (SELECT entity, {_usd("x")} AS actual_usd FROM uax
+  WHERE account_category = 'Revenue' AND month BETWEEN DATE '2025-01-01' AND DATE '2025-06-01' GROUP BY entity),
+rb AS (SELECT entity, {_usd("x")} AS budget_usd FROM ubx
+  WHERE account_category = 'Revenue' AND month BETWEEN DATE '2025-01-01' AND DATE '2025-06-01' GROUP BY entity),
+j AS (SELECT COALESCE(ra.entity, rb.entity) AS entity, COALESCE(actual_usd, 0) AS actual_usd, COALESCE(budget_usd, 0) AS budget_usd
+  FROM ra FULL OUTER JOIN rb ON ra.entity = rb.entity)
+SELECT entity, DATE '2025-01-01' AS start_month, DATE '2025-06-01' AS end_month, actual_usd, budget_usd,
+  actual_usd - budget_usd AS variance_usd,
+  CASE WHEN budget_usd = 0 THEN 0 ELSE (actual_usd - budget_usd) / budget_usd * 100 END AS variance_pct
+FROM j"""
+)

@@ -324,3 +324,33 @@ def opex_vs_budget_by_category(ledger: Ledger, start, end) -> DataFrame:
         variance.alias("variance_usd"),
         pct_or_zero(variance, F.col("budget_usd")).alias("variance_pct"),
     )
+
+
+def revenue_vs_budget_ytd(ledger: Ledger, month, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """Year-to-date revenue against budget as of ``month``: January of its year through the month.
+
+    One row per group with a revenue row on either side in that window; the missing side is 0 and
+    variance_pct is 0 when the budget is 0.
+    """
+    m = to_month(month)
+    start = m.replace(month=1)
+    a = ledger.usd("actuals", start=start, end=m, accounts=[A.REVENUE])
+    b = ledger.usd("budget", start=start, end=m, accounts=[A.REVENUE])
+    cols = [*by, EXACT_USD]
+    both = a.select(*cols, F.lit(True).alias("_actual")).unionByName(b.select(*cols, F.lit(False).alias("_actual")))
+    is_actual = F.col("_actual")
+    agg = [
+        money_sum(EXACT_USD, is_actual).alias("actual_usd"),
+        money_sum(EXACT_USD, ~is_actual).alias("budget_usd"),
+    ]
+    g = both.groupBy(*by).agg(*agg) if by else both.agg(*agg)
+    variance = F.col("actual_usd") - F.col("budget_usd")
+    return g.select(
+        *by,
+        F.lit(start).alias("start_month"),
+        F.lit(m).alias("end_month"),
+        "actual_usd",
+        "budget_usd",
+        variance.alias("variance_usd"),
+        pct_or_zero(variance, F.col("budget_usd")).alias("variance_pct"),
+    )

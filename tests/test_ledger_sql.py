@@ -77,6 +77,7 @@ MORE = {
     "runway_history": ledger_sql.RUNWAY_HISTORY_SQL,
     "kpi_tiles": ledger_sql.KPI_TILES_SQL,
     "late_postings_by_month": ledger_sql.LATE_POSTINGS_BY_MONTH_SQL,
+    "revenue_vs_budget_ytd": ledger_sql.REVENUE_VS_BUDGET_YTD_SQL,
 }
 
 
