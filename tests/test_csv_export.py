@@ -18,6 +18,7 @@ def _write(lines):
 
 
 def test_reads_export_and_drops_padding(spark):
+    # A made-up export: a quoted comma, an empty month and comma-only padding lines.
     path = _write([HEADER, "1,2024-05,DE-000001,10.5000", '2,2024-05-31,"FR,01",', "3,,GB-000002,-1.0000", ",,,", ",,,", ",,,"])
     rows = sorted(read_ledger_csv(spark, path, "cash").collect())
     assert [r.snapshot_id for r in rows] == [1, 2, 3]

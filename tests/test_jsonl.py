@@ -18,6 +18,7 @@ def test_round_trip_keeps_values_and_nulls(spark):
 
 
 def test_records_from_json_column(spark):
+    # Made-up report payloads held as JSON text.
     schema = spark.createDataFrame([], "month date, revenue_usd double").schema
     cells = spark.createDataFrame(
         [('[{"month":"2025-05-01","revenue_usd":1.5},{"month":"2025-06-01","revenue_usd":2.0}]',), ("[]",)],

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from finledger.operators import questions as Q
 
+# Made-up vocabulary from which random question texts are built.
 WORDS = [
     "revenue", "vs", "budget", "compared", "actual", "against", "trend", "over", "time", "last",
     "months", "month", "show", "gross", "margin", "percent", "profitability", "opex", "breakdown",

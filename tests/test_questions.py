@@ -32,7 +32,8 @@ def test_question_report_matches_duckdb(spark, request, which, name):
     assert not problems, "\n".join(problems)
 
 
-# (text, intent, month in word mode, month in substring mode, period); None is null.
+# Made-up questions for the test: (text, intent, month in word mode, month in substring mode,
+# period); None is null.
 EXAMPLES = [
     ("What was June 2025 revenue vs budget?", "revenue_vs_budget", "2025-06", "2025-06", None),
     ("Show me actual revenue compared to budget for June", "revenue_vs_budget", "2025-06", "2025-06", None),
