@@ -240,3 +240,36 @@ def test_folder_needs_only_the_tables_a_report_reads(spark, sf001):
     root = tempfile.mkdtemp(prefix="cash-only-")
     shutil.copy(table_path(sf001, "cash"), table_path(root, "cash"))
     assert jobs.runway_status(spark, root).count() == 1
+
+
+def test_answers_on_six_months(spark):
+    from finledger.plans import answers as ANS
+    from finledger.schema import RAW_QUESTIONS
+
+    L = one_entity_six_months(spark)
+    # Made-up questions for the test.
+    texts = [
+        "What was June 2025 revenue vs budget?",
+        "How long will our cash last?",
+        "Cash trend over the last 6 months",
+        "Break down opex by category for June",
+        "Show EBITDA for June",
+        "Show revenue trend for the last 3 months",
+        "asdfghjkl qwerty",
+    ]
+    L.raw["questions"] = spark.createDataFrame(
+        [(i, t, dt.datetime(2025, 7, 1)) for i, t in enumerate(texts)], RAW_QUESTIONS
+    )
+    rows = ANS.answer_questions(L).collect()
+    got = {(r.question_id, r.metric, r.month, r.category): r.value for r in rows}
+    assert got[(0, "actual_usd", None, None)] == approx(780000)
+    assert got[(0, "variance_pct", None, None)] == approx(-2.5)
+    assert got[(1, "runway_months", None, None)] == approx(20)
+    assert got[(2, "net_change_usd", None, None)] == approx(-1000000)
+    assert got[(2, "cash_balance_usd", JUN, None)] == approx(4000000)
+    assert sum(1 for k in got if k[0] == 2 and k[1] == "cash_balance_usd") == 6
+    assert got[(3, "total_opex_usd", None, None)] == approx(358800)
+    assert got[(3, "share_pct", JUN, "Marketing")] == approx(156000 / 358800 * 100)
+    assert got[(4, "ebitda_margin_pct", JUN, None)] == approx(39)
+    assert got[(5, "growth_pct", None, None)] == approx(50000 / 730000 * 100)
+    assert [r for r in rows if r.question_id == 6] == [type(rows[0])(6, "general", None, None, None, None)]
