@@ -64,6 +64,8 @@ MONTH_WORD_PATTERN = (
 )
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 YEAR_PATTERN = r"202[3-6]"
+# The years YEAR_PATTERN can match.
+PATTERN_YEARS = (2023, 2024, 2025, 2026)
 DEFAULT_YEAR = 2025
 
 

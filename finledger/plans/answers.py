@@ -12,14 +12,16 @@ checked before it is broadcast.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finledger.functions import accounts as A
 from finledger.functions.measures import money_sum, pct_if_positive, pct_or_null, pct_or_zero
+from finledger.functions.months import add_months
 from finledger.ledger import Ledger
 from finledger.operators import questions as Q
 from finledger.operators.fx import EXACT_USD, checked_broadcast
@@ -117,6 +119,26 @@ def resolve_questions(questions: DataFrame, latest: Column, match: str = "word")
     return Q.resolve_ranges(labelled, latest)
 
 
+def report_keys(spark: SparkSession, latest: _dt.date | None, years=Q.PATTERN_YEARS) -> DataFrame:
+    """Every (intent, start_month, end_month) a question can resolve to.
+
+    Named months come from the year rule (``years`` plus the default year) and the twelve month
+    names; trailing windows end at ``latest``.  The set is bounded by the grammar, not the log.
+    """
+    years = sorted(set(years) | {Q.DEFAULT_YEAR})
+    months = [_dt.date(y, m, 1) for y in years for m in range(1, 13)]
+    singles = months + ([latest] if latest else []) + ([None] if latest is None else [])
+    t3 = (add_months(latest, -2), latest) if latest else (None, None)
+    t6 = (add_months(latest, -5), latest) if latest else (None, None)
+    rows = []
+    for intent in ("revenue_vs_budget", "opex_breakdown", "ebitda", "gross_margin"):
+        rows += [(intent, m, m) for m in singles]
+    rows += [("revenue_trend", *t3), ("revenue_trend", *t6), ("gross_margin", *t3), ("cash_trend", *t6)]
+    rows += [("cash_runway", None, None), ("general", None, None)]
+    schema = "intent string, start_month date, end_month date"
+    return spark.createDataFrame(sorted(set(rows), key=str), schema)
+
+
 def _metrics(df: DataFrame, metrics, month: Column | None = None, category: Column | None = None) -> DataFrame:
     """Unpivot ``metrics`` of ``df`` into figure rows."""
     base = df.select(
@@ -141,13 +163,15 @@ def _endpoints(rows: DataFrame, value: str) -> DataFrame:
     )
 
 
-def report_figures(keys: DataFrame, t: MonthlyTables) -> DataFrame:
+def report_figures(keys: DataFrame, t: MonthlyTables, materialize_keys: bool = True) -> DataFrame:
     """Figure rows ``intent, start_month, end_month, month, category, metric, value`` for each key.
 
-    The distinct keys are materialised once, so the question log is read once for them however
-    many report branches use them.
+    Keys drawn from a large table (resolved questions) are made distinct and materialised once, so
+    that table is read once however many report branches use them.
     """
-    keys = materialize(keys.select(*KEY).distinct(), "report_keys")
+    keys = keys.select(*KEY).distinct()
+    if materialize_keys:
+        keys = materialize(keys, "report_keys")
 
     def of(name: str) -> DataFrame:
         return keys.where(F.col("intent") == F.lit(name))
@@ -265,9 +289,16 @@ def attach_figures(resolved: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def answer_questions(ledger: Ledger, match: str = "word") -> DataFrame:
+    """Answers for every question of the ledger's question log.
+
+    The newest actuals month is read once (one value); the figures of every report key the
+    question grammar allows are computed once and written; the log is then labelled, resolved and
+    joined to them in a single pass.
+    """
     tables = MonthlyTables.build(ledger)
-    latest = tables.latest.select("month").scalar()
-    resolved = resolve_questions(ledger.table("questions"), latest, match)
-    figures = materialize(report_figures(resolved, tables), "report_figures")
+    latest = tables.latest.first()["month"]
+    keys = report_keys(ledger.table("questions").sparkSession, latest)
+    figures = materialize(report_figures(keys, tables, materialize_keys=False), "report_figures")
+    resolved = resolve_questions(ledger.table("questions"), F.lit(latest).cast("date"), match)
     return attach_figures(resolved, figures)
 

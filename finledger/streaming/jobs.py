@@ -16,14 +16,11 @@ returns; a scheduler calls them again as files arrive (or use ``processingTime``
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finledger.functions.measures import money_sum
-from finledger.functions.months import add_months
 from finledger.ledger import Ledger
 from finledger.operators import cleaning
 from finledger.operators import fx as fxops
@@ -183,26 +180,6 @@ def label_intents_stream(spark: SparkSession, source: str, out_dir: str) -> Data
     return spark.read.schema(schema).parquet(f"{out_dir}/labelled_questions").select(*LABEL_COLUMNS)
 
 
-def report_keys(spark: SparkSession, latest: _dt.date | None, years=(2023, 2024, 2025, 2026)) -> DataFrame:
-    """Every (intent, start_month, end_month) a question can resolve to.
-
-    Named months come from the year rule (``years`` plus the default year) and the twelve month
-    names; trailing windows end at ``latest``.  The set is bounded by the grammar, not the log.
-    """
-    years = sorted(set(years) | {Q.DEFAULT_YEAR})
-    months = [_dt.date(y, m, 1) for y in years for m in range(1, 13)]
-    singles = months + ([latest] if latest else []) + ([None] if latest is None else [])
-    t3 = (add_months(latest, -2), latest) if latest else (None, None)
-    t6 = (add_months(latest, -5), latest) if latest else (None, None)
-    rows = []
-    for intent in ("revenue_vs_budget", "opex_breakdown", "ebitda", "gross_margin"):
-        rows += [(intent, m, m) for m in singles]
-    rows += [("revenue_trend", *t3), ("revenue_trend", *t6), ("gross_margin", *t3), ("cash_trend", *t6)]
-    rows += [("cash_runway", None, None), ("general", None, None)]
-    schema = "intent string, start_month date, end_month date"
-    return spark.createDataFrame(sorted(set(rows), key=str), schema)
-
-
 def answer_questions_stream(spark: SparkSession, source: str, data_dir: str, out_dir: str) -> DataFrame:
     """Append answers for arriving questions; the ledger tables under ``data_dir`` are fixed inputs.
 
@@ -212,7 +189,7 @@ def answer_questions_stream(spark: SparkSession, source: str, data_dir: str, out
     ledger = Ledger.from_dir(spark, data_dir, names=("actuals", "budget", "fx", "cash"))
     tables = answers.MonthlyTables.build(ledger)
     latest = tables.latest.first()["month"]
-    figures = answers.report_figures(report_keys(spark, latest), tables)
+    figures = answers.report_figures(answers.report_keys(spark, latest), tables, materialize_keys=False)
     latest_col = F.lit(latest).cast("date")
     resolved = answers.resolve_questions(read_stream(spark, source, "questions"), latest_col)
     answered = answers.attach_figures(resolved, figures)

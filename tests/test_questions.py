@@ -81,3 +81,19 @@ def test_labels_on_examples(spark):
         assert word[i].specific_month == _month(m_word), text
         assert sub[i] == _month(m_sub), text
         assert word[i].period == period, text
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_grammar_keys_cover_every_resolved_question(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from finledger.ledger import Ledger
+    from finledger.plans import answers
+
+    ledger = Ledger.from_dir(spark, request.getfixturevalue(which))
+    latest = answers.MonthlyTables.build(ledger, materialize_facts=False).latest.first()["month"]
+    resolved = answers.resolve_questions(ledger.table("questions"), F.lit(latest).cast("date"))
+    keys = answers.report_keys(spark, latest)
+    cond = [resolved[c].eqNullSafe(keys[c]) for c in answers.KEY]
+    missing = resolved.join(keys, cond[0] & cond[1] & cond[2], "left_anti")
+    assert missing.count() == 0
