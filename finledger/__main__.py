@@ -55,7 +55,12 @@ def main(argv=None) -> int:
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    df = registry[args.job](spark, args.data_dir)
+    job = registry[args.job]
+    if args.out and "out_dir" in inspect.signature(job).parameters and args.format == "parquet":
+        job(spark, args.data_dir, out_dir=args.out)
+        print(f"published {args.job} to {args.out}")
+        return 0
+    df = job(spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
     else:

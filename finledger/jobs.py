@@ -46,15 +46,16 @@ def _ledger(spark: SparkSession, data_dir: str) -> Ledger:
     return Ledger.from_dir(spark, data_dir)
 
 
-def publish(df: DataFrame, job: str, partition_by=None) -> DataFrame:
-    """Write ``df`` to a new folder for this run and return the written table.
+def publish(df: DataFrame, job: str, partition_by=None, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` to ``out_dir`` (a new folder; by default one under the workspace for this run)
+    and return the written table.
 
     A table written in partitions is first shuffled by its partition columns, so each partition
     folder gets one file instead of one per task (published tables are aggregates, so this
     shuffle is small).
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, job)}/{job}"
+    path = out_dir or f"{new_run_dir(spark, job)}/{job}"
     if partition_by:
         df = df.repartition(*partition_by)
     write_table(df, path, partition_by=partition_by)
@@ -65,28 +66,30 @@ def publish(df: DataFrame, job: str, partition_by=None) -> DataFrame:
 # ---- cleaning ---------------------------------------------------------------------------------
 
 
-def _clean_and_quarantine(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _clean_and_quarantine(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``<out_dir>/clean`` (usable months) and ``<out_dir>/quarantine`` (invalid months, raw
+    values) and return the clean table; ``out_dir`` defaults to a new workspace folder."""
     ledger = _ledger(spark, data_dir)
-    run = new_run_dir(spark, f"clean_{name}")
+    run = out_dir or new_run_dir(spark, f"clean_{name}")
     write_table(ledger.quarantine(name), f"{run}/quarantine")
     cleaned = ledger.clean(name)
     write_table(cleaned, f"{run}/clean")
     return spark.read.schema(clean_schema(RAW[name])).parquet(f"{run}/clean")
 
 
-def clean_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated actuals with first-of-month dates; invalid-month rows are written aside."""
-    return _clean_and_quarantine(spark, data_dir, "actuals")
+    return _clean_and_quarantine(spark, data_dir, "actuals", out_dir)
 
 
-def clean_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated budget lines with first-of-month dates; invalid-month rows are written aside."""
-    return _clean_and_quarantine(spark, data_dir, "budget")
+    return _clean_and_quarantine(spark, data_dir, "budget", out_dir)
 
 
-def clean_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_cash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated cash snapshots with first-of-month dates; invalid-month rows are written aside."""
-    return _clean_and_quarantine(spark, data_dir, "cash")
+    return _clean_and_quarantine(spark, data_dir, "cash", out_dir)
 
 
 # ---- exchange rates ---------------------------------------------------------------------------
@@ -121,15 +124,15 @@ def fx_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profit and loss --------------------------------------------------------------------------
 
 
-def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pnl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The consolidated monthly P&L table, published for trends and KPIs to read."""
-    return publish(pnl.monthly_pnl(_ledger(spark, data_dir)), "monthly_pnl")
+    return publish(pnl.monthly_pnl(_ledger(spark, data_dir)), "monthly_pnl", out_dir=out_dir)
 
 
-def pnl_by_entity_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_by_entity_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The P&L per entity and month, published partitioned by month for drill-down."""
     df = pnl.monthly_pnl(_ledger(spark, data_dir), by=ENTITY)
-    return publish(df, "pnl_by_entity_month", partition_by=["month"])
+    return publish(df, "pnl_by_entity_month", partition_by=["month"], out_dir=out_dir)
 
 
 def revenue_vs_budget(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -335,9 +338,9 @@ def opex_vs_budget_by_category(spark: SparkSession, data_dir: str, start=REPORT_
     return pnl.opex_vs_budget_by_category(_ledger(spark, data_dir), start, end)
 
 
-def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The one-row KPI table, published for the dashboard."""
-    return publish(kpip.kpi_snapshot(_ledger(spark, data_dir)), "kpi_snapshot")
+    return publish(kpip.kpi_snapshot(_ledger(spark, data_dir)), "kpi_snapshot", out_dir=out_dir)
 
 
 
@@ -376,9 +379,9 @@ def resolve_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(*answers.RESOLVED_COLUMNS)
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answers for the whole question log, published as a table."""
-    return publish(answers.answer_questions(_ledger(spark, data_dir)), "answer_questions")
+    return publish(answers.answer_questions(_ledger(spark, data_dir)), "answer_questions", out_dir=out_dir)
 
 
 # ---- quality, sketches, exports ---------------------------------------------------------------
