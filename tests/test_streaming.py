@@ -90,3 +90,18 @@ def test_monthly_pnl_stream_counts_late_postings(spark, sf001):
     late.write.parquet(os.path.join(folder, "part2"))
     resumed = S.monthly_pnl_stream(spark, f"{folder}/*", fx_path, out)
     assert not diff_rows(_rows(resumed), _rows(jobs.monthly_pnl(spark, sf001)))
+
+
+def test_table_folder_receiving_part_files(spark, sf001):
+    import shutil
+
+    land = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    actuals = read_table(spark, sf001, "actuals")
+    actuals.where(F.col("posted_at") < F.lit("2024-01-01")).write.mode("append").parquet(f"{land}/actuals.parquet")
+    shutil.copy(f"{sf001}/fx.parquet", f"{land}/fx.parquet")
+    first = S.stream_usd_actuals(spark, land, out_dir=out).count()
+    actuals.where(F.col("posted_at") >= F.lit("2024-01-01")).write.mode("append").parquet(f"{land}/actuals.parquet")
+    resumed = S.stream_usd_actuals(spark, land, out_dir=out)
+    assert 0 < first < resumed.count()
+    assert not diff_rows(_rows(resumed), _rows(jobs.usd_actuals(spark, sf001)))
