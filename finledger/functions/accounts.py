@@ -27,14 +27,17 @@ def _col(c: str | Column) -> Column:
 
 
 def is_revenue(account: str | Column = "account_category") -> Column:
+    """Exactly ``Revenue``."""
     return _col(account) == F.lit(REVENUE_ACCOUNT)
 
 
 def is_cogs(account: str | Column = "account_category") -> Column:
+    """Exactly ``COGS``."""
     return _col(account) == F.lit(COGS_ACCOUNT)
 
 
 def is_opex(account: str | Column = "account_category") -> Column:
+    """Starts with ``Opex:`` (case-sensitive)."""
     return _col(account).startswith(OPEX_PREFIX)
 
 

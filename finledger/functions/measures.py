@@ -49,5 +49,6 @@ def pct_or_null(n: str | Column, d: str | Column) -> Column:
 
 
 def in_millions(c: str | Column, absolute: bool = False) -> Column:
+    """The value in millions, optionally as a magnitude."""
     v = _col(c) / 1e6
     return F.abs(v) if absolute else v

@@ -46,6 +46,7 @@ def month_start(text: str | Column) -> Column:
 
 
 def is_blank(text: str | Column) -> Column:
+    """True for a null or empty month cell."""
     t = _col(text)
     return t.isNull() | (t == F.lit(""))
 
@@ -79,6 +80,7 @@ def to_month(value) -> _dt.date | None:
 
 
 def add_months(month: _dt.date, n: int) -> _dt.date:
+    """The first day of the month ``n`` months after ``month`` (a Python date)."""
     index = month.year * 12 + (month.month - 1) + n
     return _dt.date(index // 12, index % 12 + 1, 1)
 

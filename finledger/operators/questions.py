@@ -79,6 +79,7 @@ def normalized_text(col: str = "text") -> Column:
 
 
 def intent(text: Column) -> Column:
+    """The first intent whose rule matches the (lower-cased) text, else ``general``."""
     expr = None
     for name, patterns in INTENT_RULES:
         cond = _search(text, "(?:" + "|".join(patterns) + ")")
@@ -162,15 +163,18 @@ def with_labels(
 
 
 def label_intents(questions: DataFrame) -> DataFrame:
+    """``question_id, intent`` for every row of the question log, repeats included."""
     return with_labels(questions, labels=("intent",)).select("question_id", "intent")
 
 
 def extract_months(questions: DataFrame, match: str = "word", default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """``question_id, specific_month`` in word or substring mode."""
     df = with_labels(questions, match=match, default_year=default_year, labels=("specific_month",))
     return df.select("question_id", "specific_month")
 
 
 def extract_periods(questions: DataFrame) -> DataFrame:
+    """``question_id, period``: the relative period a question names, or null."""
     return with_labels(questions, labels=("period",)).select("question_id", "period")
 
 

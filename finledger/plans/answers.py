@@ -115,6 +115,7 @@ def _usd_value():
 
 
 def resolve_questions(questions: DataFrame, latest: Column, match: str = "word") -> DataFrame:
+    """Questions with their labels and the month range of the report each asks for."""
     labelled = Q.label_questions(questions, match=match)
     return Q.resolve_ranges(labelled, latest)
 

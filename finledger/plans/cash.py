@@ -27,6 +27,7 @@ def monthly_balances(ledger: Ledger, by: Sequence[str] = (), start=None, end=Non
 
 
 def cash_trend(ledger: Ledger, start, end, by: Sequence[str] = ()) -> DataFrame:
+    """Month-end balance per month (and group) over a range; no currency conversion."""
     b = monthly_balances(ledger, by, start, end)
     name = "cash_usd" if by else "cash_balance_usd"
     return b.select(*by, "month", F.col("balance").alias(name))
@@ -95,10 +96,12 @@ def _runway(cash, burn):
 
 
 def average_burn_rate(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
+    """Average monthly change of consolidated cash over the k newest balances."""
     return _burn(ledger, (), k).select("avg_burn_usd")
 
 
 def burn_rate_by_entity(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
+    """Each entity's average monthly cash change over its own k newest balances."""
     return _burn(ledger, ["entity"], k).select("entity", "avg_burn_usd", "months_used")
 
 
@@ -108,6 +111,7 @@ def runway_status(ledger: Ledger, by: Sequence[str] = (), k: int = BURN_MONTHS)
 
 
 def cash_runway(ledger: Ledger) -> DataFrame:
+    """Months of cash left at the recent burn rate (null unless cash is non-zero and falling)."""
     return runway_status(ledger).select("runway_months")
 
 

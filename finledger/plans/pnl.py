@@ -159,11 +159,13 @@ def opex_share(ledger: Ledger, month) -> DataFrame:
 
 
 def opex_trend(ledger: Ledger, start=None, end=None, by: Sequence[str] = ()) -> DataFrame:
+    """Total operating expenses per month with at least one opex row."""
     usd = ledger.usd("actuals", start=start, end=end, accounts=[A.OPEX])
     return usd.groupBy(*by, "month").agg(money_sum(EXACT_USD).alias("opex_usd"))
 
 
 def opex_trend_by_category(ledger: Ledger, start=None, end=None) -> DataFrame:
+    """Operating expenses per month and category (every ``Opex:`` removed from the account)."""
     usd = ledger.usd("actuals", start=start, end=end, accounts=[A.OPEX])
     return (
         usd.withColumn("category", A.opex_category("account_category"))
@@ -206,6 +208,7 @@ def ebitda_trend(ledger: Ledger, start=None, end=None) -> DataFrame:
 
 
 def ebitda_margin(ledger: Ledger, month) -> DataFrame:
+    """One month's EBITDA with its margin on revenue, null unless revenue is positive."""
     e = ebitda(ledger, month)
     return e.withColumn("ebitda_margin_pct", pct_if_positive(F.col("ebitda"), F.col("revenue")))
 
@@ -244,6 +247,7 @@ def latest_month(ledger: Ledger) -> DataFrame:
 
 
 def available_months(ledger: Ledger) -> DataFrame:
+    """The distinct actuals months, numbered 1, 2, ... in calendar order."""
     months = ledger.clean("actuals").select("month").distinct()
     return positions(months, [F.col("month").asc()])
 

@@ -38,6 +38,7 @@ LABEL_COLUMNS = ["question_id", "asked_at", "intent", "period", "specific_month"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw ``table`` as a file stream with its declared schema, optionally throttled."""
     reader = spark.readStream.schema(RAW[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
