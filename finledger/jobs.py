@@ -145,6 +145,13 @@ def revenue_vs_budget_by_entity(spark: SparkSession, data_dir: str, start=REPORT
     return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end, by=ENTITY)
 
 
+def revenue_constant_currency(
+    spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END, rate_month=REPORT_MONTH
+) -> DataFrame:
+    """Revenue per entity and month at actual rates and at one fixed month's rates."""
+    return pnl.revenue_constant_currency(_ledger(spark, data_dir), start, end, rate_month)
+
+
 def revenue_vs_budget_ytd(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
     """Year-to-date revenue against budget per entity, January through the report month."""
     return pnl.revenue_vs_budget_ytd(_ledger(spark, data_dir), month)

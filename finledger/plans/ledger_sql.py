@@ -534,3 +534,13 @@ SELECT entity, DATE '2025-01-01' AS start_month, DATE '2025-06-01' AS end_month,
   CASE WHEN budget_usd = 0 THEN 0 ELSE (actual_usd - budget_usd) / budget_usd * 100 END AS variance_pct
 FROM j"""
 )
+
+REVENUE_CONSTANT_CURRENCY_SQL = _q(
+    f"""fr AS (SELECT currency, rate_to_usd AS c_rate FROM lk WHERE month = DATE '2025-06-01'),
+r AS (SELECT u.entity, u.month, u.x,
+    u.amount * CASE WHEN fr.currency IS NULL THEN CAST(1 AS DECIMAL(12,6)) ELSE fr.c_rate END AS c
+  FROM uax u LEFT JOIN fr ON u.currency = fr.currency
+  WHERE u.account_category = 'Revenue' AND u.month BETWEEN DATE '2024-07-01' AND DATE '2025-12-01'),
+g AS (SELECT entity, month, {_usd("x")} AS revenue_usd, {_usd("c")} AS revenue_usd_constant FROM r GROUP BY entity, month)
+SELECT entity, month, revenue_usd, revenue_usd_constant, revenue_usd - revenue_usd_constant AS fx_effect_usd FROM g"""
+)

@@ -18,7 +18,8 @@ from finledger.functions.measures import money_sum, pct_if_positive, pct_or_null
 from finledger.functions.labels import budget_rating, dollars_millions, signed_percent
 from finledger.functions.months import month_label, to_month
 from finledger.ledger import Ledger
-from finledger.operators.fx import EXACT_USD
+from finledger.operators.fx import EXACT_USD, checked_broadcast
+from finledger.schema import RATE
 from finledger.operators.rollups import (
     class_totals,
     period_change,
@@ -358,3 +359,32 @@ def revenue_vs_budget_ytd(ledger: Ledger, month, by: Sequence[str] = ("entity",)
         variance.alias("variance_usd"),
         pct_or_zero(variance, F.col("budget_usd")).alias("variance_pct"),
     )
+
+
+def revenue_constant_currency(ledger: Ledger, start, end, rate_month, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """Revenue at actual month rates and at the rates of one fixed month, per group and month.
+
+    ``fx_effect_usd`` (actual minus constant) is the part of the revenue change that exchange
+    rates explain.  The constant rates follow the same rules as conversion: a currency without a
+    rate in ``rate_month`` is taken at 1, a null rate gives no amount.  The fixed-month lookup is
+    one row per currency and is broadcast after a size check.
+    """
+    rm = to_month(rate_month)
+    usd = ledger.usd("actuals", start=start, end=end, accounts=[A.REVENUE])
+    fixed = ledger.fx_lookup().where(F.col("month") == F.lit(rm)).select(
+        F.col("currency").alias("_c_currency"), F.col("rate_to_usd").alias("_c_rate"), F.lit(True).alias("_c_hit")
+    )
+    fixed = checked_broadcast(fixed, bound=ledger.table("fx"))
+    j = usd.join(fixed, usd["currency"] == fixed["_c_currency"], "left")
+    constant_rate = F.when(F.col("_c_hit").isNotNull(), F.col("_c_rate")).otherwise(F.lit(1)).cast(RATE)
+    g = j.withColumn("_constant", F.col("amount") * constant_rate).groupBy(*by, "month").agg(
+        money_sum(EXACT_USD).alias("revenue_usd"),
+        money_sum("_constant").alias("revenue_usd_constant"),
+    )
+    return g.select(
+        *by,
+        "month",
+        "revenue_usd",
+        "revenue_usd_constant",
+        (F.col("revenue_usd") - F.col("revenue_usd_constant")).alias("fx_effect_usd"),
+    )

@@ -273,3 +273,11 @@ def test_answers_on_six_months(spark):
     assert got[(4, "ebitda_margin_pct", JUN, None)] == approx(39)
     assert got[(5, "growth_pct", None, None)] == approx(50000 / 730000 * 100)
     assert [r for r in rows if r.question_id == 6] == [type(rows[0])(6, "general", None, None, None, None)]
+
+
+def test_constant_currency_effect(spark):
+    rows = {(r.entity, r.month): r for r in P.revenue_constant_currency(two_currencies(spark), "2025-01", "2025-02", "2025-01").collect()}
+    feb = rows[("EMEA", FEB)]
+    assert feb.revenue_usd == approx(550000 * 1.09) and feb.revenue_usd_constant == approx(550000 * 1.08)
+    assert feb.fx_effect_usd == approx(5500)
+    assert rows[("ParentCo", FEB)].fx_effect_usd == 0
