@@ -197,6 +197,11 @@ def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.revenue_forecast(_ledger(spark, data_dir))
 
 
+def revenue_forecast_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line revenue forecast per entity for the three months after the newest month."""
+    return pnl.revenue_forecast_by_entity(_ledger(spark, data_dir))
+
+
 def gross_margin_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Monthly revenue, COGS, gross profit and margin over a month range."""
     return pnl.gross_margin_trend(_ledger(spark, data_dir), start, end)

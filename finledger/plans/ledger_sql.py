@@ -544,3 +544,13 @@ r AS (SELECT u.entity, u.month, u.x,
 g AS (SELECT entity, month, {_usd("x")} AS revenue_usd, {_usd("c")} AS revenue_usd_constant FROM r GROUP BY entity, month)
 SELECT entity, month, revenue_usd, revenue_usd_constant, revenue_usd - revenue_usd_constant AS fx_effect_usd FROM g"""
 )
+
+REVENUE_FORECAST_BY_ENTITY_SQL = _q(
+    f"""t AS (SELECT entity, month, {_usd("x")} AS y FROM uax WHERE account_category = 'Revenue' GROUP BY entity, month),
+t0 AS (SELECT entity, MIN(month) AS m0 FROM t GROUP BY entity),
+p AS (SELECT t.entity, CAST(datediff('month', t0.m0, t.month) AS DOUBLE) AS t, y FROM t JOIN t0 ON t.entity = t0.entity),
+f AS (SELECT entity, regr_slope(y, t) AS b, regr_intercept(y, t) AS a, COUNT(*) AS n FROM p GROUP BY entity),
+h AS (SELECT CAST((SELECT MAX(month) FROM ca) + to_months(k) AS DATE) AS month FROM range(1, 4) r(k))
+SELECT f.entity, h.month, f.a + f.b * CAST(datediff('month', t0.m0, h.month) AS DOUBLE) AS forecast_usd
+FROM f JOIN t0 ON f.entity = t0.entity, h WHERE f.n >= 2"""
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.functions import accounts as A
@@ -285,6 +285,43 @@ def revenue_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
     )
 
 
+def revenue_forecast_by_entity(ledger: Ledger, horizon: int = 3, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """The straight-line forecast fitted per group on its own monthly revenue.
+
+    ``t`` counts months from the group's first revenue month; the forecast months are the
+    ``horizon`` months after the newest actuals month of the whole ledger.  A group with fewer than
+    two months of revenue has no rows.  The fit needs five sums per group, so the monthly series is
+    reduced once by group and never gathered.
+    """
+    trend = revenue_trend(ledger, by=by)
+    latest = latest_month(ledger).scalar()
+    series = trend.withColumn("_t0", F.min("month").over(Window.partitionBy(*by)))
+    t = F.months_between(F.col("month"), F.col("_t0")).cast("double")
+    s = series.select(*by, "_t0", t.alias("t"), F.col("revenue_usd").alias("y")).groupBy(*by).agg(
+        F.min("_t0").alias("t0"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("t").alias("st"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
+    )
+    n = F.col("n").cast("double")
+    slope = (n * F.col("sty") - F.col("st") * F.col("sy")) / (n * F.col("stt") - F.col("st") * F.col("st"))
+    fit = s.where(F.col("n") >= 2).select(
+        *by,
+        "t0",
+        slope.alias("b"),
+        ((F.col("sy") - slope * F.col("st")) / n).alias("a"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"),
+    )
+    month = F.add_months(latest, F.col("k"))
+    return fit.select(
+        *by,
+        month.alias("month"),
+        (F.col("a") + F.col("b") * F.months_between(month, F.col("t0")).cast("double")).alias("forecast_usd"),
+    )
+
+
 def formatted_budget_report(ledger: Ledger, start, end) -> DataFrame:
     """Revenue against budget with display labels: 'June 2025', '$1.0M', '+4.9%'."""
     rvb = revenue_vs_budget(ledger, start, end)

@@ -281,3 +281,11 @@ def test_constant_currency_effect(spark):
     assert feb.revenue_usd == approx(550000 * 1.09) and feb.revenue_usd_constant == approx(550000 * 1.08)
     assert feb.fx_effect_usd == approx(5500)
     assert rows[("ParentCo", FEB)].fx_effect_usd == 0
+
+
+def test_single_entity_forecast_equals_consolidated(spark):
+    L = one_entity_six_months(spark)
+    cons = {r.month: r.forecast_usd for r in P.revenue_forecast(L).collect()}
+    ent = {r.month: r.forecast_usd for r in P.revenue_forecast_by_entity(L).collect()}
+    assert sorted(cons) == [dt.date(2025, 7, 1), dt.date(2025, 8, 1), dt.date(2025, 9, 1)]
+    assert all(ent[m] == approx(cons[m]) for m in cons)

@@ -79,6 +79,7 @@ MORE = {
     "late_postings_by_month": ledger_sql.LATE_POSTINGS_BY_MONTH_SQL,
     "revenue_vs_budget_ytd": ledger_sql.REVENUE_VS_BUDGET_YTD_SQL,
     "revenue_constant_currency": ledger_sql.REVENUE_CONSTANT_CURRENCY_SQL,
+    "revenue_forecast_by_entity": ledger_sql.REVENUE_FORECAST_BY_ENTITY_SQL,
 }
 
 
