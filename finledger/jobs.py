@@ -335,6 +335,11 @@ def cash_net_change(spark: SparkSession, data_dir: str, start=NET_CHANGE_START,
     return cashp.cash_net_change(_ledger(spark, data_dir), start, end)
 
 
+def cash_conversion_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and month, EBITDA against the change in cash since the previous reported month."""
+    return cashp.cash_conversion_by_entity(_ledger(spark, data_dir))
+
+
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures with their display texts."""
     return kpip.kpi_tiles(_ledger(spark, data_dir))

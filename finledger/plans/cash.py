@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.functions.labels import runway_rating
-from finledger.functions.measures import money_sum
+from finledger.functions.measures import money_sum, pct_if_positive
 from finledger.ledger import Ledger
 from finledger.operators.rollups import newest_n, series_endpoints
+from finledger.plans.pnl import monthly_pnl
 
 BURN_MONTHS = 3
 
@@ -144,3 +145,28 @@ def runway_history(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
     t = framed.select("month", "cash_usd", burn.alias("avg_burn_usd"))
     runway = _runway(F.col("cash_usd"), F.col("avg_burn_usd"))
     return t.select("month", "cash_usd", "avg_burn_usd", runway.alias("runway_months"), runway_rating(runway).alias("status"))
+
+
+def cash_conversion_by_entity(ledger: Ledger) -> DataFrame:
+    """Per entity and month: EBITDA against the change in cash since the previous reported month.
+
+    The change is the month's balance less the entity's previous reported balance (a gap counts as
+    one step; the first month has none).  One row per (entity, month) holding both an actuals row
+    and a cash balance; ``conversion_pct`` is change / EBITDA x 100 when EBITDA is positive.
+    Both sides are reduced by (entity, month) before they meet, so the join runs on small,
+    identically partitioned aggregates.
+    """
+    balances = monthly_balances(ledger, ["entity"])
+    change = balances.withColumn(
+        "previous_balance", F.lag("balance").over(Window.partitionBy("entity").orderBy("month"))
+    )
+    pnl = monthly_pnl(ledger, by=("entity",)).select("entity", "month", "ebitda_usd")
+    j = pnl.join(change, ["entity", "month"])
+    cash_change = F.col("balance") - F.col("previous_balance")
+    return j.select(
+        "entity",
+        "month",
+        "ebitda_usd",
+        cash_change.alias("cash_change_usd"),
+        pct_if_positive(cash_change, F.col("ebitda_usd")).alias("conversion_pct"),
+    )

@@ -554,3 +554,15 @@ h AS (SELECT CAST((SELECT MAX(month) FROM ca) + to_months(k) AS DATE) AS month F
 SELECT f.entity, h.month, f.a + f.b * CAST(datediff('month', t0.m0, h.month) AS DOUBLE) AS forecast_usd
 FROM f JOIN t0 ON f.entity = t0.entity, h WHERE f.n >= 2"""
 )
+
+CASH_CONVERSION_BY_ENTITY_SQL = _q(
+    f"""c AS (SELECT entity, month, balance,
+    lag(balance) OVER (PARTITION BY entity ORDER BY month) AS prev FROM ebal),
+p AS (SELECT entity, month,
+    {_usd("CASE WHEN cls='revenue' THEN x END")} - {_usd("CASE WHEN cls='cogs' THEN x END")}
+      - {_usd("CASE WHEN cls='opex' THEN x END")} AS ebitda_usd
+  FROM uax GROUP BY entity, month)
+SELECT p.entity, p.month, p.ebitda_usd, c.balance - c.prev AS cash_change_usd,
+  CASE WHEN p.ebitda_usd > 0 THEN (c.balance - c.prev) / p.ebitda_usd * 100 END AS conversion_pct
+FROM p JOIN c ON p.entity = c.entity AND p.month = c.month"""
+)

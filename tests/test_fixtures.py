@@ -289,3 +289,10 @@ def test_single_entity_forecast_equals_consolidated(spark):
     ent = {r.month: r.forecast_usd for r in P.revenue_forecast_by_entity(L).collect()}
     assert sorted(cons) == [dt.date(2025, 7, 1), dt.date(2025, 8, 1), dt.date(2025, 9, 1)]
     assert all(ent[m] == approx(cons[m]) for m in cons)
+
+
+def test_cash_conversion(spark):
+    rows = {r.month: r for r in C.cash_conversion_by_entity(one_entity_six_months(spark)).collect()}
+    assert rows[JAN].cash_change_usd is None
+    assert rows[JUN].ebitda_usd == approx(304200) and rows[JUN].cash_change_usd == approx(-200000)
+    assert rows[JUN].conversion_pct == approx(-200000 / 304200 * 100)

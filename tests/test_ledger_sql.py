@@ -80,6 +80,7 @@ MORE = {
     "revenue_vs_budget_ytd": ledger_sql.REVENUE_VS_BUDGET_YTD_SQL,
     "revenue_constant_currency": ledger_sql.REVENUE_CONSTANT_CURRENCY_SQL,
     "revenue_forecast_by_entity": ledger_sql.REVENUE_FORECAST_BY_ENTITY_SQL,
+    "cash_conversion_by_entity": ledger_sql.CASH_CONVERSION_BY_ENTITY_SQL,
 }
 
 
