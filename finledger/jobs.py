@@ -157,6 +157,11 @@ def revenue_vs_budget_ytd(spark: SparkSession, data_dir: str, month=REPORT_MONTH
     return pnl.revenue_vs_budget_ytd(_ledger(spark, data_dir), month)
 
 
+def budget_accuracy_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """How closely each entity's revenue budget matched actuals over the report window."""
+    return pnl.budget_accuracy(_ledger(spark, data_dir), start, end)
+
+
 def budget_status(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
     """One month's revenue rated above or below budget."""
     return pnl.budget_status(_ledger(spark, data_dir), month)

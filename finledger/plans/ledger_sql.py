@@ -566,3 +566,10 @@ SELECT p.entity, p.month, p.ebitda_usd, c.balance - c.prev AS cash_change_usd,
   CASE WHEN p.ebitda_usd > 0 THEN (c.balance - c.prev) / p.ebitda_usd * 100 END AS conversion_pct
 FROM p JOIN c ON p.entity = c.entity AND p.month = c.month"""
 )
+
+BUDGET_ACCURACY_BY_ENTITY_SQL = _q(
+    _rvb("entity", "2024-07", "2025-12")
+    + """,
+e AS (SELECT entity, (actual_usd - budget_usd) / budget_usd * 100 AS err FROM j WHERE budget_usd > 0)
+SELECT entity, AVG(abs(err)) AS mape_pct, AVG(err) AS bias_pct, COUNT(*) AS months_compared FROM e GROUP BY entity"""
+)

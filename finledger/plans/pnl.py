@@ -425,3 +425,19 @@ def revenue_constant_currency(ledger: Ledger, start, end, rate_month, by: Sequen
         "revenue_usd_constant",
         (F.col("revenue_usd") - F.col("revenue_usd_constant")).alias("fx_effect_usd"),
     )
+
+
+def budget_accuracy(ledger: Ledger, start, end, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """How well each group's revenue budget matched actuals over a range.
+
+    Over the group's months with a positive revenue budget (a month without actual revenue counts
+    as 0 actual): ``mape_pct`` is the mean absolute percentage error, ``bias_pct`` the mean signed
+    error (positive: actuals above budget), ``months_compared`` the number of months.
+    """
+    rvb = revenue_vs_budget(ledger, start, end, by).where(F.col("budget_usd") > 0)
+    err = (F.col("actual_usd") - F.col("budget_usd")) / F.col("budget_usd") * 100
+    return rvb.groupBy(*by).agg(
+        F.avg(F.abs(err)).alias("mape_pct"),
+        F.avg(err).alias("bias_pct"),
+        F.count(F.lit(1)).cast("bigint").alias("months_compared"),
+    )

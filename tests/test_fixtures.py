@@ -8,6 +8,7 @@ from finledger.functions.labels import dollars_millions, signed_percent
 from finledger.plans import cash as C
 from finledger.plans import kpi as K
 from finledger.plans import pnl as P
+from tests.ledgers import SIX_MONTHS as SIX
 from tests.ledgers import make_ledger, one_entity_six_months, two_currencies
 
 JAN, FEB, JUN = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 6, 1)
@@ -296,3 +297,11 @@ def test_cash_conversion(spark):
     assert rows[JAN].cash_change_usd is None
     assert rows[JUN].ebitda_usd == approx(304200) and rows[JUN].cash_change_usd == approx(-200000)
     assert rows[JUN].conversion_pct == approx(-200000 / 304200 * 100)
+
+
+def test_budget_accuracy(spark):
+    r = P.budget_accuracy(one_entity_six_months(spark), "2025-01", "2025-06").first()
+    # Each row: month, revenue, COGS, four opex lines, budgeted revenue, cash.
+    errors = [(row[1] - row[7]) / row[7] * 100 for row in SIX]
+    assert r.months_compared == 6
+    assert r.mape_pct == approx(sum(abs(e) for e in errors) / 6) and r.bias_pct == approx(sum(errors) / 6)

@@ -81,6 +81,7 @@ MORE = {
     "revenue_constant_currency": ledger_sql.REVENUE_CONSTANT_CURRENCY_SQL,
     "revenue_forecast_by_entity": ledger_sql.REVENUE_FORECAST_BY_ENTITY_SQL,
     "cash_conversion_by_entity": ledger_sql.CASH_CONVERSION_BY_ENTITY_SQL,
+    "budget_accuracy_by_entity": ledger_sql.BUDGET_ACCURACY_BY_ENTITY_SQL,
 }
 
 
