@@ -30,7 +30,6 @@ def workspace_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="finledger-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,10 +11,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores="4", shuffle_partitions=4, app="finledger-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="finledger-test-"))
-    yield s
+    return local_session(cores="4", shuffle_partitions=4, app="finledger-tests")
 
 
 @pytest.fixture(scope="session")
