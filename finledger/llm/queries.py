@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, language_id, mixing, personal_data, quality_rules, secrets
+from finledger.llm import byte_bpe, language_id, mixing, order_minhash, personal_data, quality_rules, secrets, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,14 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it is in."""
+    found = simhash.near_duplicates(documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order MinHash fingerprint of every document, and how it follows an edit of half the text."""
+    return order_minhash.compare_with_edits(documents(spark, data_dir))
