@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, language_id, mixing, order_minhash, personal_data, quality_rules, secrets, simhash
+from finledger.llm import byte_bpe, language_id, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order MinHash fingerprint of every document, and how it follows an edit of half the text."""
     return order_minhash.compare_with_edits(documents(spark, data_dir))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    cleaned = repeated_passages.remove_repeated_passages(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
