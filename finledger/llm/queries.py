@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, language_id, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash
+from finledger.llm import byte_bpe, language_id, line_dedup, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +96,9 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents have."""
     cleaned = repeated_passages.remove_repeated_passages(documents(spark, data_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that earlier ones have, exactly or nearly."""
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_lines_removed", F.sha2("text", 256).alias("kept_sha256"))
