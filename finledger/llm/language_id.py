@@ -1,8 +1,8 @@
 """Language identification in two steps: the language family first, then the language within it.
 
-Families are told apart by one multinomial model; closely related languages by one-versus-one linear
-support vector machines, each trained on just its two languages.  Features are hashed counts of byte
-sequences (one to three bytes) over the whole text.
+Families are told apart by one linear support vector machine each (against all others), closely
+related languages by one-versus-one machines, each trained on just its two languages.  Features are
+hashed counts of byte sequences (one to three bytes) over the whole text.
 """
 
 from __future__ import annotations
@@ -12,13 +12,10 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finledger.llm.text_map import add_text_columns
-from finledger.workspace import materialize
 
 UNKNOWN = "und"
 FEATURES = 4096
@@ -52,16 +49,35 @@ def features(text: str) -> np.ndarray:
         buckets = (code + np.uint32(length)) * np.uint32(2654435761) >> np.uint32(20)
         counts += np.bincount(buckets, minlength=FEATURES)
     roots = np.sqrt(counts)
-    return roots / np.linalg.norm(roots)
+    return roots / max(np.linalg.norm(roots), 1e-9)
+
+
+def confidence(margin: float) -> float:
+    """0 to 1 over the width of a machine's margin."""
+    return min(1.0, max(0.0, (1 + margin) / 2))
+
+
+def fit_svm(x: np.ndarray, positive: np.ndarray, rounds: int = 150, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss; both classes weigh the same."""
+    sign = np.where(positive, 1.0, -1.0).astype(np.float32)
+    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
+    for k in range(rounds):  # accelerated gradient steps; rows have norm sqrt(2) with the bias
+        short = np.maximum(0, 1 - sign * (x @ ahead))
+        slope = decay * ahead - 2 * x.T @ (share * sign * short)
+        new = ahead - slope / 4
+        ahead = new + k / (k + 3) * (new - weights)
+        weights = new
+    return weights
 
 
 @dataclass
 class LanguageModel:
-    """Linear models: one column of weights (bias last) for each family and each pair of languages."""
+    """Weights (bias last) for each family and for each pair of languages of one family."""
 
     families: list[str] = field(default_factory=list)
     languages: dict[str, list[str]] = field(default_factory=dict)
-    family_weights: np.ndarray | None = None
+    family_weights: list[np.ndarray] = field(default_factory=list)
     pair_weights: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -71,55 +87,51 @@ class LanguageModel:
         x = np.append(features(text), 1.0)
         family, sure = self.families[0], 1.0
         if len(self.families) > 1:
-            odds = self.family_weights @ x
-            odds = np.exp(odds - odds.max())
-            family, sure = self.families[int(odds.argmax())], float(odds.max() / odds.sum())
+            margins = [float(weights @ x) for weights in self.family_weights]
+            best = int(np.argmax(margins))
+            family, sure = self.families[best], confidence(margins[best])
         languages = self.languages[family]
         if len(languages) == 1:
             return languages[0], sure
         support = dict.fromkeys(languages, 0.0)
         for (a, b), weights in self.pair_weights.items():
             if a in support and b in support:
-                for_b = min(1.0, max(0.0, (1 + float(weights @ x)) / 2))  # from margin to margin
+                for_b = confidence(float(weights @ x))
                 support[a] += 1 - for_b
                 support[b] += for_b
         best = max(languages, key=support.get)
         return best, sure * support[best] / (len(languages) - 1)
 
 
-def train(labelled: DataFrame, per_language: int = 500, max_languages: int = 200) -> LanguageModel:
+def train(labelled: DataFrame, sample_texts: int = 3000, max_languages: int = 200) -> LanguageModel:
     """A model of the languages in ``labelled`` (text, lang).
 
-    At most about ``per_language`` texts of each of the ``max_languages`` most frequent languages
-    are used, chosen by a hash of the text; rows without a text or language are not used.  Without
-    any labelled text the model knows no language.
+    About ``sample_texts`` texts at most are used, as many of each of the ``max_languages`` most
+    frequent languages, chosen by a hash of the text; their features (16 KB each) are gathered and
+    the machines fitted where the job is started.  Rows without a letter or language are not used.
+    Without any labelled text the model knows no language.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     if not found:
         return LanguageModel()
+    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], sample_texts / len(found) / r["count"])])
+    sample = usable.where(F.abs(F.xxhash64("text") % 1_000_000) / 1e6 < F.element_at(share, F.col("lang")))
+    packed = add_text_columns(sample, "text", "x binary", lambda: lambda text: (features(text).astype("<f4").tobytes(),))
+    rows = sorted(packed.select("lang", "x").collect())
+    names = np.array([r["lang"] for r in rows])
+    x = np.stack([np.append(np.frombuffer(r["x"], "<f4"), np.float32(1)) for r in rows])
+
     members: dict[str, list[str]] = {}
-    for code in sorted(r["lang"] for r in found):
+    for code in sorted(set(names.tolist())):
         members.setdefault(FAMILY_OF.get(code.lower(), code), []).append(code)
-    families = sorted(members)
-    model = LanguageModel(families, members)
-
-    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], per_language / r["count"])])
-    position = F.create_map(*[F.lit(x) for i, f in enumerate(families) for code in members[f] for x in (code, float(i))])
-    sample = usable.where(F.abs(F.xxhash64("text") % 1_000_000) / 1e6 < share[F.col("lang")])
-    vectors = add_text_columns(sample, "text", "x array<double>", lambda: lambda text: (features(text).tolist(),))
-    training = materialize(
-        vectors.select("lang", position[F.col("lang")].alias("family"), "x").repartition(8), "language_features"
-    ).withColumn("features", array_to_vector("x"))
-
-    if len(families) > 1:
-        fitted = LogisticRegression(labelCol="family", family="multinomial", regParam=1e-4, maxIter=40).fit(training)
-        model.family_weights = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
+    model = LanguageModel(sorted(members), members)
+    if len(members) > 1:
+        model.family_weights = [fit_svm(x, np.isin(names, members[f])) for f in model.families]
     for languages in members.values():
         for a, b in combinations(languages, 2):
-            two = training.where(F.col("lang").isin(a, b)).withColumn("label", (F.col("lang") == b).cast("double"))
-            svm = LinearSVC(regParam=1e-4, maxIter=40).fit(two)
-            model.pair_weights[a, b] = np.append(svm.coefficients.toArray(), svm.intercept)
+            two = np.isin(names, (a, b))
+            model.pair_weights[a, b] = fit_svm(x[two], names[two] == b)
     return model
 
 

@@ -25,7 +25,7 @@ BUCKETS = 2048
 
 def text_quality(size: Column) -> Column:
     """Half weight for texts under 50 words or with a mean word length that prose does not have."""
-    mean_word = F.length("text") / size
+    mean_word = F.length("text") / F.greatest(size, F.lit(1))
     return F.when((size >= 50) & mean_word.between(3, 12), F.lit(1.0)).otherwise(F.lit(0.5))
 
 
