@@ -13,7 +13,7 @@ from finledger.llm import byte_bpe, language_id, line_dedup, mixing, queries, si
 from finledger.workspace import materialize
 
 #: Confidence under which a document's language counts as not recognised.
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
