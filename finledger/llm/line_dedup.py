@@ -2,7 +2,7 @@
 
 Lines are alike when the sets of their character shingles have a Jaccard similarity of at least
 ``SIMILARITY``.  MinHash signatures in bands bring likely pairs together (a pair at the limit meets
-with a probability of over 99 %), the exact similarity decides, and of each connected component of
+with a probability of 99.9 %), the exact similarity decides, and of each connected component of
 alike lines the first one stays.
 """
 
@@ -22,7 +22,7 @@ from finledger.workspace import materialize
 
 SIMILARITY = 0.8
 SHINGLE = 7
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 13, 4
 SPACE = " \t\n\x0b\x0c\r"
 SPARK_HASH_SEED = 42
 

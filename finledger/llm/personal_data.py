@@ -32,6 +32,8 @@ MARGIN = 48
 SEED = re.compile(r"[0-9@]|\((?:at|AT)\)|\[(?:at|AT)\]")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
 NUMBER_LIKE = re.compile(r"[0-9\s().+/-]+")
+#: A mark and a letter or digit right at the edge of a span: it leaves out a part.
+JOINED = re.compile(r"[.@+_-]\w")
 #: Longest segment that the dynamic program considers, in tokens.
 MAX_TOKENS = 24
 CONTEXT = {
@@ -43,7 +45,7 @@ CONTEXT = {
 FEATURES = (
     "any", "at sign", "written-out at", "dotted domain", "blank inside", "letters inside", "7-9 digits",
     "10-15 digits", "14-19 digits", "more digits", "checksum", "plus", "parentheses", "four small numbers",
-    "even groups", "phone before", "card before", "email before", "ip before",
+    "even groups", "cut short", "phone before", "card before", "email before", "ip before",
 )
 
 ENTITIES = "entities array<struct<kind:string,start:int,end:int,by_rule:boolean>>"
@@ -98,8 +100,8 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def span_features(span: str, before: str) -> list[int]:
-    """Numbers of the features that hold for a whole span and the words before it."""
+def span_features(span: str, before: str, after: str) -> list[int]:
+    """Numbers of the features that hold for a whole span, the words before it and what follows."""
     digits = digits_of(span)
     groups = re.findall(r"[0-9]+", span)
     n = len(digits)
@@ -109,7 +111,7 @@ def span_features(span: str, before: str) -> list[int]:
         any(" " in p.strip() for p in parts),
         any(map(str.isalpha, span)), 7 <= n <= 9, 10 <= n <= 15, 14 <= n <= 19, n > 19, 13 <= n <= 19 and luhn(digits),
         span[0] == "+", "(" in span, len(groups) == 4 and span.count(".") == 3 and small_numbers(groups),
-        len(groups) > 1 and len(set(map(len, groups))) == 1, *(bool(CONTEXT[k].search(before)) for k in ("phone", "card", "email", "ip")),
+        len(groups) > 1 and len(set(map(len, groups))) == 1, bool(JOINED.match(after) or JOINED.match(before[:-3:-1])), *(bool(CONTEXT[k].search(before)) for k in ("phone", "card", "email", "ip")),
     )
     return [i for i, x in enumerate(has) if x]
 
@@ -135,7 +137,7 @@ class Lattice:
                 if not piece[-1].isalnum() or (b < len(text) and text[b].isalnum()):
                     continue
                 if at_sign or (digits >= 4 and NUMBER_LIKE.fullmatch(text, a, b)):
-                    self.segments.append((i, j + 1, a, b, span_features(text[a:b], text[max(0, a - 24) : a].lower())))
+                    self.segments.append((i, j + 1, a, b, span_features(text[a:b], text[max(0, a - 24) : a].lower(), text[b : b + 2])))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Score of each segment under each kind."""

@@ -41,10 +41,14 @@ def powers(n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(n, BASE, np.uint64))])
 
 
-def find_pieces(data: np.ndarray) -> np.ndarray:
-    """The pieces of a text (UTF-8 bytes): where each starts and how many strings it holds."""
+def find_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of a text (UTF-8 bytes), and for each a number to deal it out by.
+
+    The number comes from bits of the anchor's hash that are not in the piece, so within one of many
+    parts anchors are told apart as well as in a small table.
+    """
     if len(data) < LENGTH:
-        return np.empty(0, PIECE)
+        return np.empty(0, PIECE), np.empty(0, np.int64)
     hashes = data.astype(np.uint64) + np.uint64(1)
     for half in (1, 2, 4, 8):
         hashes = hashes[:-half] * (MIX * np.uint64(2 * half + 1)) + (hashes[half:] ^ (hashes[half:] >> np.uint64(31)))
@@ -65,12 +69,13 @@ def find_pieces(data: np.ndarray) -> np.ndarray:
     content = (sums[starts + counts + LENGTH - 1] - sums[starts]) * scale[len(data) - starts]
     at = (least[starts] & low).astype(np.int64)
     out = np.zeros(len(starts), PIECE)
-    out["anchor"] = hashes[at] >> np.uint64(8) & low
+    anchors = hashes[at] ^ hashes[at] >> np.uint64(32)
+    out["anchor"] = anchors & low
     content = content * inverse_scale(len(data)) + ((at - starts) * 64 + counts).astype(np.uint64)
     content ^= content >> np.uint64(32)
     out["piece"] = content * MIX
     out["start"], out["count"] = starts, counts
-    return out
+    return out, (anchors >> np.uint64(33)).astype(np.int64)
 
 
 def inverse_scale(n: int) -> np.uint64:
@@ -103,18 +108,17 @@ def all_pieces(keyed: DataFrame, parts: int) -> DataFrame:
             for at in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(at, SLICE_ROWS)
                 ids = batch.column(0).to_numpy()
-                found = []
-                for row, text in enumerate(batch.column(2).to_pylist()):
-                    found.append(find_pieces(np.frombuffer(text.encode(), np.uint8)))
-                    found[-1]["row"] = row
-                every = np.concatenate(found)
+                found = [find_pieces(np.frombuffer(text.encode(), np.uint8)) for text in batch.column(2).to_pylist()]
+                for row, (pieces, _) in enumerate(found):
+                    pieces["row"] = row
+                every, dealt = (np.concatenate(x) for x in zip(*found))
                 # A piece that a smaller doc_id of this batch has is settled at once.
                 order = np.lexsort((ids[every["row"]], every["piece"]))
-                every = every[order]
+                every, dealt = every[order], dealt[order]
                 heads = group_heads(every["piece"]) if len(every) else np.empty(0, np.int64)
                 first = np.repeat(ids[every["row"][heads]], np.diff(heads, append=len(every)))
                 every["settled"] = ids[every["row"]] > first
-                part = np.where(every["settled"], every["start"] + every["row"], every["anchor"]) % parts
+                part = np.where(every["settled"], every["start"] + every["row"], dealt) % parts
                 order = np.argsort(part, kind="stable")
                 every, part = every[order], part[order]
                 heads = group_heads(part) if len(every) else np.empty(0, np.int64)
@@ -187,14 +191,15 @@ def compared_texts(keyed: DataFrame, open_pieces: DataFrame) -> DataFrame:
 
 def compare_pieces(group: pa.Table) -> pa.Table:
     """Strings of the given pieces that a smaller doc_id also has, found in their merged transform."""
-    texts = group["bytes"].to_pylist()
+    distinct = group["bytes"].combine_chunks().dictionary_encode()  # repetitive texts bring many equal pieces
+    texts, which = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
     ids, hashes, starts = (group[c].to_numpy() for c in (*KEY, "start"))
     classes = prefix_classes(texts, LENGTH)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    counts = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(texts)), counts)
+    offsets, counts = np.cumsum(sizes + 1) - sizes - 1, sizes[which] - LENGTH + 1
+    owner = np.repeat(np.arange(len(which)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    string = classes[np.repeat(np.cumsum(sizes + 1) - sizes - 1, counts) + within]
+    string = classes[np.repeat(offsets[which], counts) + within]
     order = np.lexsort((ids[owner], string))
     heads = group_heads(string[order])
     first = np.repeat(ids[owner[order[heads]]], np.diff(heads, append=len(order)))
@@ -235,7 +240,6 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         all_pieces(keyed, parts).groupBy("part").applyInArrow(settle_pieces, "covered boolean, id bigint, text_hash bigint, spans binary, anchors binary"),
         "settled_pieces",
     )
-    # A document may come several times; its pieces are looked at once.
     open_pieces = settled.where(~F.col("covered")).select(*KEY, "spans", "anchors")
     texts = compared_texts(keyed, open_pieces)
     compared = texts.groupBy((F.col("anchor") % parts).alias("part")).applyInArrow(compare_pieces, "id bigint, text_hash bigint, spans binary")
