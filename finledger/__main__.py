@@ -40,6 +40,8 @@ def main(argv=None) -> int:
     p.add_argument("--out", help="write the result to this new folder")
     p.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     p.add_argument("--rows", type=int, default=50, help="rows to print when not writing")
+    for bound in ("start", "end", "month"):
+        p.add_argument(f"--{bound}", help=f"{bound} month of the report (yyyy-MM), where it has one")
     p.add_argument("--master", help="Spark master, e.g. local[8]")
     args = p.parse_args(argv)
 
@@ -51,16 +53,20 @@ def main(argv=None) -> int:
     if args.job not in registry or not args.data_dir:
         p.error("unknown job or missing data_dir; try 'python -m finledger list'")
 
+    given = {k: v for k in ("start", "end", "month") if (v := getattr(args, k))}
+    if unknown := given.keys() - inspect.signature(registry[args.job]).parameters.keys():
+        p.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+
     builder = SparkSession.builder.appName(f"finledger-{args.job}")
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     job = registry[args.job]
     if args.out and "out_dir" in inspect.signature(job).parameters and args.format == "parquet":
-        job(spark, args.data_dir, out_dir=args.out)
+        job(spark, args.data_dir, out_dir=args.out, **given)
         print(f"published {args.job} to {args.out}")
         return 0
-    df = job(spark, args.data_dir)
+    df = job(spark, args.data_dir, **given)
     if args.out:
         df.write.mode("errorifexists").format(args.format).option("header", True).save(args.out)
     else:

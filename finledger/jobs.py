@@ -50,14 +50,13 @@ def publish(df: DataFrame, job: str, partition_by=None, out_dir: str | None = No
     """Write ``df`` to ``out_dir`` (a new folder; by default one under the workspace for this run)
     and return the written table.
 
-    A table written in partitions is first shuffled by its partition columns, so each partition
-    folder gets one file instead of one per task (published tables are aggregates, so this
-    shuffle is small).
+    A table written in partitions is first shuffled by its partition columns, so a partition folder
+    gets few files; adaptive execution splits a large partition over several tasks.
     """
     spark = df.sparkSession
     path = out_dir or f"{new_run_dir(spark, job)}/{job}"
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     write_table(df, path, partition_by=partition_by)
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
@@ -137,7 +136,7 @@ def pnl_by_entity_month(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def revenue_vs_budget(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Monthly consolidated revenue against budget in US dollars over a month range."""
-    return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end)
+    return pnl.revenue_vs_budget(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def revenue_vs_budget_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -174,7 +173,7 @@ def budget_status_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MON
 
 def revenue_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Monthly consolidated revenue over a month range (months with revenue rows only)."""
-    return pnl.revenue_trend(_ledger(spark, data_dir), start, end)
+    return pnl.revenue_trend(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def revenue_trend_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -209,7 +208,7 @@ def revenue_forecast_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_margin_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Monthly revenue, COGS, gross profit and margin over a month range."""
-    return pnl.gross_margin_trend(_ledger(spark, data_dir), start, end)
+    return pnl.gross_margin_trend(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def gross_margin_by_entity(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -239,7 +238,7 @@ def opex_share(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFr
 
 def opex_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """Total operating expenses per month over a month range."""
-    return pnl.opex_trend(_ledger(spark, data_dir), start, end)
+    return pnl.opex_trend(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def opex_trend_by_category(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -259,7 +258,7 @@ def ebitda_by_entity(spark: SparkSession, data_dir: str, month=REPORT_MONTH) ->
 
 def ebitda_trend(spark: SparkSession, data_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """EBITDA for every month in a range holding any clean actuals row."""
-    return pnl.ebitda_trend(_ledger(spark, data_dir), start, end)
+    return pnl.ebitda_trend(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def ebitda_margin(spark: SparkSession, data_dir: str, month=REPORT_MONTH) -> DataFrame:
@@ -287,7 +286,7 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_trend(spark: SparkSession, data_dir: str, start=CASH_START, end=CASH_END) -> DataFrame:
     """Consolidated month-end cash per month over a month range."""
-    return cashp.cash_trend(_ledger(spark, data_dir), start, end)
+    return cashp.cash_trend(_ledger(spark, data_dir), start, end).orderBy("month")
 
 
 def cash_trend_by_entity(spark: SparkSession, data_dir: str, start=CASH_START, end=CASH_END) -> DataFrame:

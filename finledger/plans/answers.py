@@ -75,7 +75,7 @@ class MonthlyTables:
     """The ledger reduced to monthly series; every answer is computed from these."""
 
     pnl: DataFrame  # month, revenue_usd, cogs_usd, opex_usd, revenue_rows, cogs_rows
-    opex: DataFrame  # month, category, amount_usd
+    opex: DataFrame  # month, category, amount_usd, exact_usd
     budget: DataFrame  # month, budget_usd (months with a budget revenue row)
     cash: DataFrame  # month, balance
     runway: DataFrame  # one row: cash_usd, avg_burn_usd, runway_months, status
@@ -100,7 +100,7 @@ class MonthlyTables:
             act.where(A.is_opex("account_category"))
             .withColumn("category", A.opex_category("account_category"))
             .groupBy("month", "category")
-            .agg(money_sum("amount").alias("amount_usd"))
+            .agg(money_sum("amount").alias("amount_usd"), F.sum("amount").alias("exact_usd"))
         )
         budget = facts.where(src == SOURCE_BUDGET).select("month", _usd_value().alias("budget_usd"))
         cash = facts.where(src == SOURCE_CASH).select("month", _usd_value().alias("balance"))
@@ -224,7 +224,7 @@ def report_figures(keys: DataFrame, t: MonthlyTables, materialize_keys: bool = T
 
     # Opex breakdown of the end month with shares, and the month total.
     ob = of("opex_breakdown").join(t.opex, F.col("end_month") == F.col("month"))
-    totals = ob.groupBy(*KEY).agg(F.sum("amount_usd").alias("total_opex_usd"))
+    totals = ob.groupBy(*KEY).agg(money_sum("exact_usd").alias("total_opex_usd"))
     ob = ob.join(totals, list(KEY)).withColumn(
         "share_pct", pct_or_null(F.col("amount_usd"), F.col("total_opex_usd"))
     )

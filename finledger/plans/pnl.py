@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.functions import accounts as A
@@ -137,14 +137,17 @@ def average_gross_margin(ledger: Ledger, start, end) -> DataFrame:
     return gross_margin_trend(ledger, start, end).agg(F.avg("gross_margin_pct").alias("avg_margin_pct"))
 
 
-def opex_breakdown(ledger: Ledger, month, by: Sequence[str] = ()) -> DataFrame:
-    """One month's operating expenses per category, ranked largest first (ties by category)."""
+def opex_breakdown(ledger: Ledger, month, by: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """One month's operating expenses per category, ranked largest first (ties by category).
+
+    ``more`` are further aggregates over each category's lines.
+    """
     m = to_month(month)
     usd = ledger.usd("actuals", month=m, accounts=[A.OPEX])
     g = (
         usd.withColumn("category", A.opex_category("account_category"))
         .groupBy(*by, "category")
-        .agg(money_sum(EXACT_USD).alias("amount_usd"))
+        .agg(money_sum(EXACT_USD).alias("amount_usd"), *more)
     )
     if by:
         return g
@@ -153,9 +156,13 @@ def opex_breakdown(ledger: Ledger, month, by: Sequence[str] = ()) -> DataFrame:
 
 
 def opex_share(ledger: Ledger, month) -> DataFrame:
-    """The breakdown with the month total and each category's share (null share for a zero total)."""
-    b = opex_breakdown(ledger, month)
-    t = share_of_total(b, "amount_usd", (), "total_opex_usd")
+    """The breakdown with the month total and each category's share (null share for a zero total).
+
+    The total adds the exact decimals, so categories that cancel out give a true zero.
+    """
+    b = opex_breakdown(ledger, month, more=[F.sum(EXACT_USD).alias("exact_usd")])
+    t = share_of_total(b, "exact_usd", (), "total_opex_usd").drop("exact_usd")
+    t = t.withColumn("total_opex_usd", F.coalesce(F.col("total_opex_usd").cast("double"), F.lit(0.0)))
     return t.withColumn("share_pct", pct_or_null(F.col("amount_usd"), F.col("total_opex_usd")))
 
 

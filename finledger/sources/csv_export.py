@@ -6,7 +6,8 @@ schema; the header must name exactly the expected columns (``enforceSchema=false
 malformed value fails the read.  Padding lines come through as rows whose every field is null and
 are dropped.  An empty field reads as null, so empty text and null are not told apart.
 
-Files are read without multi-line mode, so Spark splits large exports across tasks.
+A quote inside a quoted field is doubled.  Unless line breaks inside fields are asked for, Spark
+splits large exports across tasks.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from finledger.schema import RAW
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
-def read_ledger_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The raw ``table`` from the CSV file or folder ``path``, padding lines removed."""
+def read_ledger_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """The raw ``table`` from the CSV file or folder ``path``, padding lines removed.
+
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read by one task.
+    """
     df = (
         spark.read.schema(RAW[table])
         .option("header", True)
         .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)

@@ -32,45 +32,42 @@ def make_ledger(spark, actuals=(), budget=(), fx=(), cash=(), questions=()) -> L
 
 
 def two_currencies(spark) -> Ledger:
-    """A parent in USD and a subsidiary in EUR over two months."""
-    actuals, budget = [], []
-    rows = [
-        ("2025-01", "ParentCo", "USD", 1000000, 150000, 950000, 142500),
-        ("2025-01", "EMEA", "EUR", 500000, 75000, 480000, 72000),
-        ("2025-02", "ParentCo", "USD", 1100000, 165000, 1050000, 157500),
-        ("2025-02", "EMEA", "EUR", 550000, 82500, 520000, 78000),
+    """An orchard in USD and a harbour office in GBP, whose January revenue comes in two lines."""
+    actuals = [
+        ("2025-01", "Orchard", "Revenue", 42000, "USD"),
+        ("2025-01", "Orchard", "COGS", 18900, "USD"),
+        ("2025-01", "Harbour", "Revenue", 6400, "GBP"),
+        ("2025-01", "Harbour", "Revenue", 1600, "GBP"),
+        ("2025-01", "Harbour", "COGS", 2000, "GBP"),
+        ("2025-02", "Orchard", "Revenue", 30000, "USD"),
+        ("2025-02", "Orchard", "COGS", 21000, "USD"),
+        ("2025-02", "Harbour", "Revenue", 10000, "GBP"),
+        ("2025-02", "Harbour", "COGS", 4000, "GBP"),
     ]
-    for m, e, c, rev, cogs, brev, bcogs in rows:
-        actuals += [(m, e, "Revenue", rev, c), (m, e, "COGS", cogs, c)]
-        budget += [(m, e, "Revenue", brev, c), (m, e, "COGS", bcogs, c)]
-    fx = [("2025-01", "USD", 1.0), ("2025-01", "EUR", 1.08), ("2025-02", "USD", 1.0), ("2025-02", "EUR", 1.09)]
-    cash = [("2025-01", "Consolidated", 5000000), ("2025-02", "Consolidated", 4800000), ("2025-03", "Consolidated", 4600000)]
+    budget = [
+        ("2025-01", "Orchard", "Revenue", 40000, "USD"),
+        ("2025-01", "Harbour", "Revenue", 9000, "GBP"),
+        ("2025-02", "Orchard", "Revenue", 36000, "USD"),
+        ("2025-02", "Harbour", "Revenue", 8000, "GBP"),
+    ]
+    fx = [("2025-01", "GBP", 1.25), ("2025-02", "GBP", 1.5)]  # USD has no row and counts at 1
+    cash = [("2025-01", "Orchard", 90000), ("2025-02", "Orchard", 81000), ("2025-03", "Orchard", 78000)]
     return make_ledger(spark, actuals, budget, fx, cash)
 
 
-SIX_MONTHS = [
-    ("2025-01", 695000, 104250, 139000, 83400, 55600, 41700, 710000, 5000000),
-    ("2025-02", 725000, 108750, 145000, 87000, 58000, 43500, 740000, 4800000),
-    ("2025-03", 745000, 111750, 149000, 89400, 59600, 44700, 760000, 4600000),
-    ("2025-04", 730000, 109500, 146000, 87600, 58400, 43800, 750000, 4400000),
-    ("2025-05", 765000, 114750, 153000, 91800, 61200, 45900, 780000, 4200000),
-    ("2025-06", 780000, 117000, 156000, 93600, 62400, 46800, 800000, 4000000),
-]
-
-
-def one_entity_six_months(spark) -> Ledger:
-    actuals, budget, fx, cash = [], [], [], []
-    for m, rev, cogs, mkt, sales, rnd, admin, brev, bal in SIX_MONTHS:
-        e, c = "ParentCo", "USD"
-        actuals += [
-            (m, e, "Revenue", rev, c),
-            (m, e, "COGS", cogs, c),
-            (m, e, "Opex:Marketing", mkt, c),
-            (m, e, "Opex:Sales", sales, c),
-            (m, e, "Opex:R&D", rnd, c),
-            (m, e, "Opex:Admin", admin, c),
-        ]
-        budget.append((m, e, "Revenue", brev, c))
-        fx.append((m, c, 1.0))
-        cash.append((m, e, bal))
-    return make_ledger(spark, actuals, budget, fx, cash)
+def one_kiln(spark) -> Ledger:
+    """A pottery over four months; it had no travel in May."""
+    lines = {
+        "2025-03": {"Revenue": 20000, "COGS": 9000, "Opex:Rent": 2500, "Opex:Travel": 300},
+        "2025-04": {"Revenue": 24000, "COGS": 10000, "Opex:Rent": 2500, "Opex:Travel": 1200},
+        "2025-05": {"Revenue": 18000, "COGS": 9900, "Opex:Rent": 2600},
+        "2025-06": {"Revenue": 30000, "COGS": 12000, "Opex:Rent": 2600, "Opex:Travel": 3400},
+    }
+    budget = {"2025-03": 25000, "2025-04": 24000, "2025-05": 20000, "2025-06": 24000}
+    cash = {"2025-03": 64000, "2025-04": 61000, "2025-05": 52000, "2025-06": 49000}
+    return make_ledger(
+        spark,
+        actuals=[(m, "Kiln", account, v, "USD") for m, accounts in lines.items() for account, v in accounts.items()],
+        budget=[(m, "Kiln", "Revenue", v, "USD") for m, v in budget.items()],
+        cash=[(m, "Kiln", v) for m, v in cash.items()],
+    )

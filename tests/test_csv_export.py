@@ -30,3 +30,16 @@ def test_rejects_header_without_expected_column(spark):
     path = _write(["\ufeffsnapshot_id,month,entity", "1,2024-05,DE-000001"])
     with pytest.raises(Exception):
         read_ledger_csv(spark, path, "cash").collect()
+
+
+def test_quotes_commas_and_line_breaks_in_fields(spark, tmp_path):
+    from finledger.schema import RAW
+    from finledger.sources.csv_export import read_ledger_csv
+
+    # Made-up cash rows for the test.
+    head = ",".join(RAW["cash"].fieldNames())
+    path = tmp_path / "cash.csv"
+    path.write_text(f'{head}\n1,2025-01,"The ""Old"" Mill, Ltd",5\n', encoding="utf-8")
+    assert [r.entity for r in read_ledger_csv(spark, str(path), "cash").collect()] == ['The "Old" Mill, Ltd']
+    path.write_text(f'{head}\n1,2025-01,"Two\nlines",5\n', encoding="utf-8")
+    assert [r.entity for r in read_ledger_csv(spark, str(path), "cash", multi_line=True).collect()] == ["Two\nlines"]

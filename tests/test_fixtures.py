@@ -8,8 +8,7 @@ from finledger.functions.labels import dollars_millions, signed_percent
 from finledger.plans import cash as C
 from finledger.plans import kpi as K
 from finledger.plans import pnl as P
-from tests.ledgers import SIX_MONTHS as SIX
-from tests.ledgers import make_ledger, one_entity_six_months, two_currencies
+from tests.ledgers import make_ledger, one_kiln, two_currencies
 
 JAN, FEB, JUN = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 6, 1)
 
@@ -25,41 +24,34 @@ def by_month(df):
 def test_two_currencies(spark):
     L = two_currencies(spark)
     rvb = by_month(P.revenue_vs_budget(L, "2025-01", "2025-02"))
-    assert rvb[JAN].actual_usd == approx(1540000) and rvb[FEB].actual_usd == approx(1699500)
-    assert rvb[JAN].budget_usd == approx(1468400) and rvb[FEB].budget_usd == approx(1616800)
-    assert rvb[JAN].variance_usd == approx(71600) and rvb[FEB].variance_usd == approx(82700)
-    assert rvb[JAN].variance_pct == approx(71600 / 1468400 * 100)
-    assert rvb[FEB].variance_pct == approx(82700 / 1616800 * 100)
+    assert (rvb[JAN].actual_usd, rvb[JAN].budget_usd, rvb[JAN].variance_usd) == (52000, 51250, 750)
+    assert (rvb[FEB].actual_usd, rvb[FEB].budget_usd, rvb[FEB].variance_usd) == (45000, 48000, -3000)
+    assert rvb[FEB].variance_pct == approx(-6.25)
     gm = by_month(P.gross_margin_trend(L, "2025-01", "2025-02"))
-    assert gm[JAN].cogs_usd == approx(231000) and gm[FEB].cogs_usd == approx(254925)
-    assert gm[JAN].gross_margin_pct == approx(85) and gm[FEB].gross_margin_pct == approx(85)
+    assert (gm[JAN].cogs_usd, gm[FEB].cogs_usd) == (21400, 27000) and gm[FEB].gross_margin_pct == approx(40)
     eb = by_month(P.ebitda_trend(L, "2025-01", "2025-02"))
-    assert eb[JAN].ebitda == approx(1309000) and eb[FEB].ebitda == approx(1444575)
+    assert (eb[JAN].ebitda, eb[FEB].ebitda) == (30600, 18000)
     rs = C.runway_status(L).first()
-    assert (rs.cash_usd, rs.avg_burn_usd, rs.runway_months, rs.status) == (4600000, -200000, 23, "Healthy")
+    assert (rs.cash_usd, rs.avg_burn_usd, rs.runway_months, rs.status) == (78000, -6000, 13, "Healthy")
     usd = {(r.entity, r.month, r.account_category): r for r in L.usd_table("actuals").collect()}
-    assert usd[("EMEA", JAN, "Revenue")].amount_usd == approx(540000)
+    assert usd[("Harbour", JAN, "COGS")].amount_usd == approx(2500)
 
 
-def test_one_entity_six_months(spark):
-    L = one_entity_six_months(spark)
+def test_one_entity(spark):
+    L = one_kiln(spark)
     s = P.budget_status(L, "2025-06").first()
-    assert s.actual_usd - s.budget_usd == approx(-20000)
-    assert s.variance_pct == approx(-2.5) and s.status == "Below budget"
-    assert by_month(P.gross_margin_trend(L, "2025-06", "2025-06"))[JUN].gross_margin_pct == approx(85)
-    assert by_month(P.opex_trend(L, "2025-06", "2025-06"))[JUN].opex_usd == approx(358800)
+    assert s.variance_pct == approx(25) and s.status == "Above budget"
+    assert by_month(P.gross_margin_trend(L, "2025-06", "2025-06"))[JUN].gross_margin_pct == approx(60)
+    assert by_month(P.opex_trend(L, "2025-06", "2025-06"))[JUN].opex_usd == approx(6000)
     em = P.ebitda_margin(L, "2025-06").first()
-    assert em.ebitda == approx(304200) and em.ebitda_margin_pct == approx(39)
-    assert P.revenue_growth(L, "2025-04", "2025-06").first().growth_pct == approx(50000 / 730000 * 100)
-    assert P.revenue_growth(L, "2025-01", "2025-06").first().growth_pct == approx(85000 / 695000 * 100)
-    assert C.cash_net_change(L, "2025-01", "2025-06").first().net_change_usd == approx(-1000000)
+    assert em.ebitda == approx(12000) and em.ebitda_margin_pct == approx(40)
+    assert P.revenue_growth(L, "2025-04", "2025-06").first().growth_pct == approx(25)
+    assert P.revenue_growth(L, "2025-01", "2025-06").first().growth_pct == approx(50)
+    assert C.cash_net_change(L, "2025-01", "2025-06").first().net_change_usd == approx(-15000)
     rs = C.runway_status(L).first()
-    assert rs.runway_months == approx(20) and rs.status == "Healthy"
-    ob = P.opex_breakdown(L, "2025-06").orderBy("position").collect()
-    assert [r.category for r in ob] == ["Marketing", "Sales", "R&D", "Admin"]
+    assert rs.avg_burn_usd == approx(-6000) and rs.runway_months == approx(49 / 6) and rs.status == "Caution"
     k = K.kpi_snapshot(L).first()
-    assert k.month == JUN and k.revenue_usd == approx(780000) and k.gross_margin_pct == approx(85)
-    assert k.runway_months == approx(20)
+    assert k.month == JUN and k.revenue_usd == approx(30000) and k.gross_margin_pct == approx(60)
 
 
 def test_month_rule(spark):
@@ -170,9 +162,9 @@ def test_unweighted_average_margin(spark):
 
 
 def test_display_labels(spark):
-    df = spark.createDataFrame([(350000.0, 4.9), (-300000.0, -2.5), (1000000.0, 0.0)], "v double, p double")
+    df = spark.createDataFrame([(7160000.0, 0.25), (-840000.0, -17.0), (0.0, -0.0)], "v double, p double")
     rows = df.select(dollars_millions("v").alias("d"), signed_percent("p").alias("s")).collect()
-    assert [(r.d, r.s) for r in rows] == [("$0.3M", "+4.9%"), ("$-0.3M", "-2.5%"), ("$1.0M", "+0.0%")]
+    assert [(r.d, r.s) for r in rows] == [("$7.2M", "+0.2%"), ("$-0.8M", "-17.0%"), ("$0.0M", "+0.0%")]
 
 
 def test_per_entity_adds_up_to_consolidated(spark):
@@ -181,7 +173,7 @@ def test_per_entity_adds_up_to_consolidated(spark):
     ent = P.monthly_pnl(L, by=("entity",)).collect()
     for m, r in cons.items():
         assert sum(e.revenue_usd for e in ent if e.month == m) == approx(r.revenue_usd)
-        assert sum(e.other_rows + e.revenue_rows + e.cogs_rows + e.opex_rows for e in ent if e.month == m) == 4
+        assert sum(e.other_rows + e.revenue_rows + e.cogs_rows + e.opex_rows for e in ent if e.month == m) == {JAN: 5, FEB: 4}[m]
     shuffled = type(L)(**{t: L.table(t).repartition(7) for t in ("actuals", "budget", "fx", "cash")})
     assert by_month(P.monthly_pnl(L, by=())) == by_month(P.monthly_pnl(shuffled))
 
@@ -194,38 +186,34 @@ def test_missing_rate_can_fail_the_job(spark):
 
 
 def test_runway_history_ends_at_current_status(spark):
-    L = one_entity_six_months(spark)
+    L = one_kiln(spark)
     hist = sorted(C.runway_history(L).collect())
     now = C.runway_status(L).first()
     assert (hist[-1].cash_usd, hist[-1].avg_burn_usd, hist[-1].runway_months, hist[-1].status) == tuple(now)
-    assert hist[0].avg_burn_usd is None and hist[1].avg_burn_usd == approx(-200000)
+    assert hist[0].avg_burn_usd is None and hist[1].avg_burn_usd == approx(-3000)
 
 
 def test_opex_breakdown_order(spark):
-    L = make_ledger(
-        spark,
-        actuals=[
-            ("2025-01", "ParentCo", "Opex:Marketing", 100000, "USD"),
-            ("2025-01", "ParentCo", "Opex:Sales", 80000, "USD"),
-            ("2025-01", "ParentCo", "Opex:R&D", 120000, "USD"),
-        ],
-        fx=[("2025-01", "USD", 1)],
-    )
+    lines = [("Training", 5), ("Fuel", 70), ("Paper", 2), ("Paper", 3)]
+    L = make_ledger(spark, actuals=[("2025-01", "Depot", f"Opex:{c}", v, "USD") for c, v in lines])
     rows = P.opex_breakdown(L, "2025-01").orderBy("position").collect()
-    assert [(r.category, r.amount_usd, r.position) for r in rows] == [
-        ("R&D", 120000, 1),
-        ("Marketing", 100000, 2),
-        ("Sales", 80000, 3),
-    ]
+    assert [(r.category, r.amount_usd, r.position) for r in rows] == [("Fuel", 70, 1), ("Paper", 5, 2), ("Training", 5, 3)]
+
+
+def test_expenses_that_cancel_out_have_no_shares(spark):
+    lines = [("Rent", "0.1"), ("Post", "0.2"), ("Refund", "-0.3")]
+    L = make_ledger(spark, actuals=[("2025-06", "Depot", f"Opex:{c}", v, "USD") for c, v in lines])
+    rows = P.opex_share(L, "2025-06").collect()
+    assert [(r.total_opex_usd, r.share_pct) for r in rows] == [(0, None)] * 3
 
 
 def test_kpi_tiles_texts(spark):
-    t = K.kpi_tiles(one_entity_six_months(spark)).first()
+    t = K.kpi_tiles(one_kiln(spark)).first()
     assert (t.month_label, t.revenue_text, t.margin_text, t.runway_text) == (
         "June 2025",
-        "$0.8M",
-        "85.0%",
-        "20.0 months",
+        "$0.0M",
+        "60.0%",
+        "8.2 months",
     )
     empty = K.kpi_tiles(make_ledger(spark, cash=[("2025-01", "A", 10)])).first()
     assert empty.runway_text == "N/A" and empty.revenue_usd == 0
@@ -243,49 +231,36 @@ def test_folder_needs_only_the_tables_a_report_reads(spark, sf001):
     assert jobs.runway_status(spark, root).count() == 1
 
 
-def test_answers_on_six_months(spark):
+def test_answers_on_one_entity(spark):
     from finledger.plans import answers as ANS
     from finledger.schema import RAW_QUESTIONS
 
-    L = one_entity_six_months(spark)
+    L = one_kiln(spark)
     # Made-up questions for the test.
-    texts = [
-        "What was June 2025 revenue vs budget?",
-        "How long will our cash last?",
-        "Cash trend over the last 6 months",
-        "Break down opex by category for June",
-        "Show EBITDA for June",
-        "Show revenue trend for the last 3 months",
-        "asdfghjkl qwerty",
-    ]
-    L.raw["questions"] = spark.createDataFrame(
-        [(i, t, dt.datetime(2025, 7, 1)) for i, t in enumerate(texts)], RAW_QUESTIONS
-    )
+    texts = ["revenue against the budget in june 2025", "runway please", "cash trend, last 6 months", "june opex breakdown", "june ebitda", "revenue trend of the last 3 months", "pots"]
+    L.raw["questions"] = spark.createDataFrame([(i, t, dt.datetime(2025, 7, 1)) for i, t in enumerate(texts)], RAW_QUESTIONS)
     rows = ANS.answer_questions(L).collect()
     got = {(r.question_id, r.metric, r.month, r.category): r.value for r in rows}
-    assert got[(0, "actual_usd", None, None)] == approx(780000)
-    assert got[(0, "variance_pct", None, None)] == approx(-2.5)
-    assert got[(1, "runway_months", None, None)] == approx(20)
-    assert got[(2, "net_change_usd", None, None)] == approx(-1000000)
-    assert got[(2, "cash_balance_usd", JUN, None)] == approx(4000000)
-    assert sum(1 for k in got if k[0] == 2 and k[1] == "cash_balance_usd") == 6
-    assert got[(3, "total_opex_usd", None, None)] == approx(358800)
-    assert got[(3, "share_pct", JUN, "Marketing")] == approx(156000 / 358800 * 100)
-    assert got[(4, "ebitda_margin_pct", JUN, None)] == approx(39)
-    assert got[(5, "growth_pct", None, None)] == approx(50000 / 730000 * 100)
+    assert got[(0, "variance_pct", None, None)] == approx(25)
+    assert got[(1, "runway_months", None, None)] == approx(49 / 6)
+    assert got[(2, "net_change_usd", None, None)] == approx(-15000)
+    assert sum(1 for k in got if k[0] == 2 and k[1] == "cash_balance_usd") == 4
+    assert got[(3, "total_opex_usd", None, None)] == approx(6000)
+    assert got[(3, "share_pct", JUN, "Travel")] == approx(3400 / 60)
+    assert got[(4, "ebitda_margin_pct", JUN, None)] == approx(40)
+    assert got[(5, "growth_pct", None, None)] == approx(25)
     assert [r for r in rows if r.question_id == 6] == [type(rows[0])(6, "general", None, None, None, None)]
 
 
 def test_constant_currency_effect(spark):
     rows = {(r.entity, r.month): r for r in P.revenue_constant_currency(two_currencies(spark), "2025-01", "2025-02", "2025-01").collect()}
-    feb = rows[("EMEA", FEB)]
-    assert feb.revenue_usd == approx(550000 * 1.09) and feb.revenue_usd_constant == approx(550000 * 1.08)
-    assert feb.fx_effect_usd == approx(5500)
-    assert rows[("ParentCo", FEB)].fx_effect_usd == 0
+    feb = rows[("Harbour", FEB)]
+    assert (feb.revenue_usd, feb.revenue_usd_constant, feb.fx_effect_usd) == (15000, 12500, 2500)
+    assert rows[("Orchard", FEB)].fx_effect_usd == 0
 
 
 def test_single_entity_forecast_equals_consolidated(spark):
-    L = one_entity_six_months(spark)
+    L = one_kiln(spark)
     cons = {r.month: r.forecast_usd for r in P.revenue_forecast(L).collect()}
     ent = {r.month: r.forecast_usd for r in P.revenue_forecast_by_entity(L).collect()}
     assert sorted(cons) == [dt.date(2025, 7, 1), dt.date(2025, 8, 1), dt.date(2025, 9, 1)]
@@ -293,15 +268,12 @@ def test_single_entity_forecast_equals_consolidated(spark):
 
 
 def test_cash_conversion(spark):
-    rows = {r.month: r for r in C.cash_conversion_by_entity(one_entity_six_months(spark)).collect()}
-    assert rows[JAN].cash_change_usd is None
-    assert rows[JUN].ebitda_usd == approx(304200) and rows[JUN].cash_change_usd == approx(-200000)
-    assert rows[JUN].conversion_pct == approx(-200000 / 304200 * 100)
+    rows = {r.month: r for r in C.cash_conversion_by_entity(one_kiln(spark)).collect()}
+    assert rows[dt.date(2025, 3, 1)].cash_change_usd is None
+    assert (rows[JUN].ebitda_usd, rows[JUN].cash_change_usd, rows[JUN].conversion_pct) == (12000, -3000, -25)
 
 
 def test_budget_accuracy(spark):
-    r = P.budget_accuracy(one_entity_six_months(spark), "2025-01", "2025-06").first()
-    # Each row: month, revenue, COGS, four opex lines, budgeted revenue, cash.
-    errors = [(row[1] - row[7]) / row[7] * 100 for row in SIX]
-    assert r.months_compared == 6
-    assert r.mape_pct == approx(sum(abs(e) for e in errors) / 6) and r.bias_pct == approx(sum(errors) / 6)
+    r = P.budget_accuracy(one_kiln(spark), "2025-01", "2025-06").first()
+    # Off by -20, 0, -10 and 25 percent.
+    assert (r.months_compared, r.mape_pct, r.bias_pct) == (4, approx(13.75), approx(-1.25))

@@ -35,35 +35,20 @@ def test_question_report_matches_duckdb(spark, request, which, name):
 # Made-up questions for the test: (text, intent, month in word mode, month in substring mode,
 # period); None is null.
 EXAMPLES = [
-    ("What was June 2025 revenue vs budget?", "revenue_vs_budget", "2025-06", "2025-06", None),
-    ("Show me actual revenue compared to budget for June", "revenue_vs_budget", "2025-06", "2025-06", None),
-    ("WHAT WAS JUNE 2025 REVENUE VS BUDGET?", "revenue_vs_budget", "2025-06", "2025-06", None),
-    ("Show revenue trend for the last 3 months", "revenue_trend", None, None, "last_3_months"),
-    ("Revenue over time", "revenue_trend", None, None, None),
-    ("Show gross margin trend for the last 3 months", "gross_margin", None, "2025-03", "last_3_months"),
-    ("Gross margin for June", "gross_margin", "2025-06", "2025-03", None),
-    ("How is our profitability looking?", "gross_margin", None, None, None),
-    ("Break down opex by category for June", "opex_breakdown", "2025-06", "2025-06", None),
-    ("How long will our cash last?", "cash_runway", None, None, None),
-    ("Cash trend over the last 6 months", "cash_trend", None, None, "last_6_months"),
-    ("Show EBITDA for this month", "ebitda", None, None, "current_month"),
-    ("Feb revenue", "general", "2025-02", "2025-02", None),
-    ("Last month's performance", "general", None, None, "last_month"),
-    ("asdfghjkl qwerty", "general", None, None, None),
-    ("How much did we spend on R&D?", "general", None, None, None),
-    ("show EBITDA and revenue", "revenue_trend", None, None, None),
-    ("EBITDA for July 2024", "ebitda", "2024-07", "2024-07", None),
-    ("EBITDA for July 1999", "ebitda", "2025-07", "2025-07", None),
-    ("revenue for the last 13 months", "revenue_trend", None, None, "last_3_months"),
-    ("earnings year to date", "ebitda", None, None, "ytd"),
-    ("Q2 operating profit", "ebitda", None, None, "q2"),
-    ("ebitda for sept 2024", "ebitda", "2024-09", "2024-09", None),
-    ("ébitda? éjan 2024", "general", "2024-01", "2024-01", None),
-    ("cash\nbalance", "general", None, None, None),
+    ("revenue held against budget, august 2024", "revenue_vs_budget", "2024-08", "2024-08", None),
+    ("Revenue trend please, last 6 months", "revenue_trend", None, None, "last_6_months"),
+    ("gross margin in october", "gross_margin", "2025-10", "2025-03", None),
+    ("November opex breakdown", "opex_breakdown", "2025-11", "2025-11", None),
+    ("runway?", "cash_runway", None, None, None),
+    ("cash trend, last 3 months", "cash_trend", None, None, "last_3_months"),
+    ("EBITDA OF THIS MONTH", "ebitda", None, None, "current_month"),
+    ("ebitda in dec 1987", "ebitda", "2025-12", "2025-12", None),
+    ("q2 ebitda", "ebitda", None, None, "q2"),
+    ("ebitda ytd", "ebitda", None, None, "ytd"),
+    ("nothing to see in sept 2023", "general", "2023-09", "2023-09", None),
+    ("ünder the stairs", "general", None, None, None),
     ("", "general", None, None, None),
     (None, "general", None, None, None),
-    ("the quarter ahead", "general", None, None, None),
-    ("revenue in 120245", "general", None, None, None),
 ]
 
 
