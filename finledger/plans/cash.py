@@ -150,18 +150,34 @@ def runway_history(ledger: Ledger, k: int = BURN_MONTHS) -> DataFrame:
 def cash_conversion_by_entity(ledger: Ledger) -> DataFrame:
     """Per entity and month: EBITDA against the change in cash since the previous reported month.
 
-    The change is the month's balance less the entity's previous reported balance (a gap counts as
-    one step; the first month has none).  One row per (entity, month) holding both an actuals row
-    and a cash balance; ``conversion_pct`` is change / EBITDA x 100 when EBITDA is positive.
+    The change is the month's balance less the entity's previous reported balance, and EBITDA is that
+    of all months since then, so a gap in the balances compares like with like.  The first balance has
+    no change and stands with its own month's EBITDA.  One row per (entity, month) holding both an
+    actuals row and a cash balance; ``conversion_pct`` is change / EBITDA x 100 when EBITDA is positive.
     Both sides are reduced by (entity, month) before they meet, so the join runs on small,
     identically partitioned aggregates.
     """
-    balances = monthly_balances(ledger, ["entity"])
-    change = balances.withColumn(
-        "previous_balance", F.lag("balance").over(Window.partitionBy("entity").orderBy("month"))
-    )
+    months = Window.partitionBy("entity").orderBy("month")
+    change = monthly_balances(ledger, ["entity"]).withColumn("previous_balance", F.lag("balance").over(months))
     pnl = monthly_pnl(ledger, by=("entity",)).select("entity", "month", "ebitda_usd")
-    j = pnl.join(change, ["entity", "month"])
+    both = pnl.join(change, ["entity", "month"], "full")
+    next_balance = F.min(F.when(F.col("balance").isNotNull(), F.col("month"))).over(
+        months.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    own_ebitda = F.max(F.when(F.col("month") == F.col("_until"), F.col("ebitda_usd")))
+    steps = both.withColumn("_until", next_balance).where(F.col("_until").isNotNull()).groupBy("entity", "_until").agg(
+        F.max("balance").alias("balance"),
+        F.max("previous_balance").alias("previous_balance"),
+        own_ebitda.alias("_own"),
+        F.sum("ebitda_usd").alias("_since"),
+    )
+    j = steps.where(F.col("_own").isNotNull()).select(
+        "entity",
+        F.col("_until").alias("month"),
+        "balance",
+        "previous_balance",
+        F.when(F.col("previous_balance").isNull(), F.col("_own")).otherwise(F.col("_since")).alias("ebitda_usd"),
+    )
     cash_change = F.col("balance") - F.col("previous_balance")
     return j.select(
         "entity",

@@ -12,25 +12,24 @@ from finledger.functions.months import month_label
 from finledger.ledger import Ledger
 from finledger.operators.rollups import class_totals
 from finledger.plans.cash import cash_runway
+from finledger.plans.pnl import latest_month
 
 
 def kpi_snapshot(ledger: Ledger) -> DataFrame:
     """``month, revenue_usd, gross_margin_pct, runway_months``.
 
-    Actuals are reduced once to monthly revenue and COGS over all clean rows (so a month holding only
-    other accounts still counts as newest); ``max_by`` then picks the newest month's row.  The runway
+    The newest month is found first, from the month column alone (a month holding only other accounts
+    counts too); then only that month's revenue and COGS rows are read and converted.  The runway
     enters as a scalar subquery, so the row is assembled without joining one-row tables.  Revenue and
-    margin are 0 when the month has no revenue or COGS rows.
+    margin are 0 when the month has no revenue or COGS rows; without actuals the month is null.
     """
-    usd = ledger.usd("actuals")
-    monthly = class_totals(usd, ["month"], sums=(A.REVENUE, A.COGS), counts=())
-    newest = monthly.agg(F.max_by(F.struct("month", "revenue_usd", "cogs_usd"), "month").alias("m")).select("m.*")
-    return newest.select(
-        "month",
-        F.coalesce(F.col("revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
-        F.coalesce(
-            pct_or_zero(F.col("revenue_usd") - F.col("cogs_usd"), F.col("revenue_usd")), F.lit(0.0)
-        ).alias("gross_margin_pct"),
+    newest = latest_month(ledger).first()["month"]
+    usd = ledger.usd("actuals", month=newest, accounts=[A.REVENUE, A.COGS])
+    totals = class_totals(usd, [], sums=(A.REVENUE, A.COGS), counts=())
+    return totals.select(
+        F.lit(newest).cast("date").alias("month"),
+        "revenue_usd",
+        pct_or_zero(F.col("revenue_usd") - F.col("cogs_usd"), F.col("revenue_usd")).alias("gross_margin_pct"),
         cash_runway(ledger).scalar().alias("runway_months"),
     )
 

@@ -538,11 +538,14 @@ FROM j"""
 REVENUE_CONSTANT_CURRENCY_SQL = _q(
     f"""fr AS (SELECT currency, rate_to_usd AS c_rate FROM lk WHERE month = DATE '2025-06-01'),
 r AS (SELECT u.entity, u.month, u.x,
-    u.amount * CASE WHEN fr.currency IS NULL THEN CAST(1 AS DECIMAL(12,6)) ELSE fr.c_rate END AS c
+    u.amount IS NOT NULL AS counts,
+    u.amount * CASE WHEN fr.currency IS NULL AND u.fx_missing THEN CAST(1 AS DECIMAL(12,6)) ELSE fr.c_rate END AS c
   FROM uax u LEFT JOIN fr ON u.currency = fr.currency
   WHERE u.account_category = 'Revenue' AND u.month BETWEEN DATE '2024-07-01' AND DATE '2025-12-01'),
-g AS (SELECT entity, month, {_usd("x")} AS revenue_usd, {_usd("c")} AS revenue_usd_constant FROM r GROUP BY entity, month)
-SELECT entity, month, revenue_usd, revenue_usd_constant, revenue_usd - revenue_usd_constant AS fx_effect_usd FROM g"""
+g AS (SELECT entity, month, {_usd("x")} AS revenue_usd, bool_or(counts AND c IS NULL) AS missing,
+    CASE WHEN NOT bool_or(counts AND c IS NULL) THEN {_usd("c")} END AS revenue_usd_constant FROM r GROUP BY entity, month)
+SELECT entity, month, revenue_usd, revenue_usd_constant, revenue_usd - revenue_usd_constant AS fx_effect_usd,
+  missing AS fixed_rate_missing FROM g"""
 )
 
 REVENUE_FORECAST_BY_ENTITY_SQL = _q(
@@ -556,15 +559,17 @@ FROM f JOIN t0 ON f.entity = t0.entity, h WHERE f.n >= 2"""
 )
 
 CASH_CONVERSION_BY_ENTITY_SQL = _q(
-    f"""c AS (SELECT entity, month, balance,
-    lag(balance) OVER (PARTITION BY entity ORDER BY month) AS prev FROM ebal),
+    f"""c AS (SELECT entity, month, balance, lag(balance) OVER w AS prev, lag(month) OVER w AS prev_month
+  FROM ebal WINDOW w AS (PARTITION BY entity ORDER BY month)),
 p AS (SELECT entity, month,
     {_usd("CASE WHEN cls='revenue' THEN x END")} - {_usd("CASE WHEN cls='cogs' THEN x END")}
       - {_usd("CASE WHEN cls='opex' THEN x END")} AS ebitda_usd
-  FROM uax GROUP BY entity, month)
-SELECT p.entity, p.month, p.ebitda_usd, c.balance - c.prev AS cash_change_usd,
-  CASE WHEN p.ebitda_usd > 0 THEN (c.balance - c.prev) / p.ebitda_usd * 100 END AS conversion_pct
-FROM p JOIN c ON p.entity = c.entity AND p.month = c.month"""
+  FROM uax GROUP BY entity, month),
+s AS (SELECT c.entity, c.month, c.balance - c.prev AS change, SUM(p.ebitda_usd) AS ebitda_usd
+  FROM c JOIN p ON p.entity = c.entity AND p.month <= c.month AND (p.month = c.month OR p.month > c.prev_month)
+  GROUP BY ALL HAVING MAX(p.month) = c.month)
+SELECT entity, month, ebitda_usd, change AS cash_change_usd,
+  CASE WHEN ebitda_usd > 0 THEN change / ebitda_usd * 100 END AS conversion_pct FROM s"""
 )
 
 BUDGET_ACCURACY_BY_ENTITY_SQL = _q(

@@ -264,15 +264,22 @@ def revenue_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
     """Straight-line revenue forecast for the ``horizon`` months after the latest actuals month.
 
     ``revenue_usd = a + b*t`` is fitted by least squares over all monthly revenue rows, ``t`` being
-    months since the earliest of them; the fit uses sums over the monthly series only.
+    months since the earliest of them.  Actuals are read once and reduced to one row per month, which
+    gives the first revenue month, the newest month and the sums of the fit.
     """
-    trend = revenue_trend(ledger)
-    t0 = trend.agg(F.min("month")).scalar()
-    latest = latest_month(ledger).scalar()
-    t = F.months_between(F.col("month"), t0).cast("double")
-    y = F.col("revenue_usd")
-    s = trend.select(t.alias("t"), y.alias("y")).agg(
-        F.count(F.lit(1)).alias("n"),
+    monthly = class_totals(ledger.usd("actuals"), ["month"], sums=(A.REVENUE,), counts=(A.REVENUE,))
+    revenue_month = F.when(F.col("revenue_rows") > 0, F.col("month"))
+    first = F.min(revenue_month).over(Window.partitionBy())
+    series = monthly.select("month", first.alias("t0"), revenue_month.alias("_m"), F.col("revenue_usd").alias("_y"))
+    s = series.select(
+        "month",
+        "t0",
+        F.months_between("_m", "t0").cast("double").alias("t"),
+        F.when(F.col("_m").isNotNull(), F.col("_y")).alias("y"),
+    ).agg(
+        F.max("month").alias("latest"),
+        F.min("t0").alias("t0"),
+        F.count("t").alias("n"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"),
@@ -281,14 +288,16 @@ def revenue_forecast(ledger: Ledger, horizon: int = 3) -> DataFrame:
     n = F.col("n").cast("double")
     slope = (n * F.col("sty") - F.col("st") * F.col("sy")) / (n * F.col("stt") - F.col("st") * F.col("st"))
     fit = s.where(F.col("n") >= 2).select(
+        "latest",
+        "t0",
         slope.alias("b"),
         ((F.col("sy") - slope * F.col("st")) / n).alias("a"),
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"),
     )
-    month = F.add_months(latest, F.col("k"))
+    month = F.add_months("latest", F.col("k"))
     return fit.select(
         month.alias("month"),
-        (F.col("a") + F.col("b") * F.months_between(month, t0).cast("double")).alias("forecast_usd"),
+        (F.col("a") + F.col("b") * F.months_between(month, F.col("t0")).cast("double")).alias("forecast_usd"),
     )
 
 
@@ -409,9 +418,10 @@ def revenue_constant_currency(ledger: Ledger, start, end, rate_month, by: Sequen
     """Revenue at actual month rates and at the rates of one fixed month, per group and month.
 
     ``fx_effect_usd`` (actual minus constant) is the part of the revenue change that exchange
-    rates explain.  The constant rates follow the same rules as conversion: a currency without a
-    rate in ``rate_month`` is taken at 1, a null rate gives no amount.  The fixed-month lookup is
-    one row per currency and is broadcast after a size check.
+    rates explain.  It cannot be told, and ``fixed_rate_missing`` is true, if a currency of the group
+    has a rate in its own month but none, or a null one, in ``rate_month``: the constant revenue and
+    the effect are null then.  A currency without a rate in either month counts at 1 in both.  The
+    fixed-month lookup is one row per currency and is broadcast after a size check.
     """
     rm = to_month(rate_month)
     usd = ledger.usd("actuals", start=start, end=end, accounts=[A.REVENUE])
@@ -420,17 +430,20 @@ def revenue_constant_currency(ledger: Ledger, start, end, rate_month, by: Sequen
     )
     fixed = checked_broadcast(fixed, bound=ledger.table("fx"))
     j = usd.join(fixed, usd["currency"] == fixed["_c_currency"], "left")
-    constant_rate = F.when(F.col("_c_hit").isNotNull(), F.col("_c_rate")).otherwise(F.lit(1)).cast(RATE)
+    constant_rate = F.when(F.col("_c_hit").isNull() & F.col("fx_missing"), F.lit(1)).otherwise(F.col("_c_rate")).cast(RATE)
     g = j.withColumn("_constant", F.col("amount") * constant_rate).groupBy(*by, "month").agg(
         money_sum(EXACT_USD).alias("revenue_usd"),
-        money_sum("_constant").alias("revenue_usd_constant"),
+        money_sum("_constant").alias("_constant_usd"),
+        F.bool_or(F.col("amount").isNotNull() & F.col("_constant").isNull()).alias("fixed_rate_missing"),
     )
+    constant = F.when(~F.col("fixed_rate_missing"), F.col("_constant_usd"))
     return g.select(
         *by,
         "month",
         "revenue_usd",
-        "revenue_usd_constant",
-        (F.col("revenue_usd") - F.col("revenue_usd_constant")).alias("fx_effect_usd"),
+        constant.alias("revenue_usd_constant"),
+        (F.col("revenue_usd") - constant).alias("fx_effect_usd"),
+        "fixed_rate_missing",
     )
 
 

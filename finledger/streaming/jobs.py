@@ -31,7 +31,7 @@ from finledger.plans.cash import runway_from_balances
 from finledger.schema import RAW, clean_schema
 from finledger.sources.tables import stream_path
 from finledger.streaming.snapshots import SnapshotTable
-from finledger.workspace import new_run_dir
+from finledger.workspace import materialize, new_run_dir
 
 USD_ACTUALS_COLUMNS = [*RAW["actuals"].fieldNames(), "rate_to_usd", "amount_usd", "fx_missing"]
 LABEL_COLUMNS = ["question_id", "asked_at", "intent", "period", "specific_month"]
@@ -185,12 +185,12 @@ def answer_questions_stream(spark: SparkSession, source: str, data_dir: str, out
     """Append answers for arriving questions; the ledger tables under ``data_dir`` are fixed inputs.
 
     The ledger is reduced once to its monthly tables and the figures of every possible report key
-    are computed once; each arriving question is then a stream-static broadcast join.
+    are computed once and written; each arriving question is then a stream-static broadcast join.
     """
     ledger = Ledger.from_dir(spark, data_dir, names=("actuals", "budget", "fx", "cash"))
     tables = answers.MonthlyTables.build(ledger)
     latest = tables.latest.first()["month"]
-    figures = answers.report_figures(answers.report_keys(spark, latest), tables, materialize_keys=False)
+    figures = materialize(answers.report_figures(answers.report_keys(spark, latest), tables, materialize_keys=False), "report_figures")
     latest_col = F.lit(latest).cast("date")
     resolved = answers.resolve_questions(read_stream(spark, source, "questions"), latest_col)
     answered = answers.attach_figures(resolved, figures)

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finledger.operators.merge import list_subfolders
@@ -31,16 +32,15 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _log_records(self, spark: SparkSession):
-        log_dir = f"{self.path}/_log"
-        if not list_subfolders(spark, log_dir):
-            return []
-        rows = spark.read.schema(LOG_SCHEMA).json(f"{log_dir}/*").collect()
-        return sorted(rows, key=lambda r: (r.batch_id, r.version))
-
     def current_version(self, spark: SparkSession) -> str | None:
-        records = self._log_records(spark)
-        return records[-1].version if records else None
+        """The version of the newest record.  Records are named after their versions, which sort by
+        batch, so older ones are not read; one whose write was cut short is empty and is passed over."""
+        log_dir = f"{self.path}/_log"
+        for name in reversed(list_subfolders(spark, log_dir)):
+            record = spark.read.schema(LOG_SCHEMA).json(f"{log_dir}/{name}").first()
+            if record is not None:
+                return record.version
+        return None
 
     def read(self, spark: SparkSession) -> DataFrame:
         v = self.current_version(spark)
@@ -56,8 +56,12 @@ class SnapshotTable:
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_log/{version}")
 
     def upsert(self, changed: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Replace the rows of ``keys`` present in ``changed`` and commit the new snapshot."""
-        spark = changed.sparkSession
-        current = self.read(spark)
-        kept = current.join(changed.select(*keys), list(keys), "left_anti")
-        self.commit(kept.unionByName(changed.select(*self.schema.fieldNames())), batch_id)
+        """Replace the rows of ``keys`` present in ``changed`` and commit the new snapshot.
+
+        ``changed`` is used once, as a second use would compute the micro-batch and its state again.
+        """
+        names = self.schema.fieldNames()
+        current = self.read(changed.sparkSession).select(*names, F.lit(False).alias("_changed"))
+        both = current.unionByName(changed.select(*names, F.lit(True).alias("_changed")))
+        newest = both.groupBy(*keys).agg(F.max_by(F.struct(*names), "_changed").alias("_row"))
+        self.commit(newest.select("_row.*"), batch_id)

@@ -277,3 +277,37 @@ def test_budget_accuracy(spark):
     r = P.budget_accuracy(one_kiln(spark), "2025-01", "2025-06").first()
     # Off by -20, 0, -10 and 25 percent.
     assert (r.months_compared, r.mape_pct, r.bias_pct) == (4, approx(13.75), approx(-1.25))
+
+
+def test_constant_currency_without_a_fixed_rate(spark):
+    """Made-up pesos with a rate in March only, and crowns whose January rate is null."""
+    L = make_ledger(
+        spark,
+        actuals=[("2025-03", "Mine", "Revenue", 1000, "MXN"), ("2025-03", "Mill", "Revenue", 500, "SEK"), ("2025-03", "Inn", "Revenue", 70, "USD")],
+        fx=[("2025-03", "MXN", 0.05), ("2025-03", "SEK", 0.1), ("2025-01", "SEK", None)],
+    )
+    rows = {r.entity: r for r in P.revenue_constant_currency(L, "2025-03", "2025-03", "2025-01").collect()}
+    for entity, revenue in (("Mine", 50), ("Mill", 50)):
+        assert rows[entity].revenue_usd == approx(revenue) and rows[entity].fixed_rate_missing
+        assert rows[entity].revenue_usd_constant is None and rows[entity].fx_effect_usd is None
+    assert (rows["Inn"].revenue_usd_constant, rows["Inn"].fx_effect_usd, rows["Inn"].fixed_rate_missing) == (70, 0, False)
+
+
+def test_cash_conversion_after_a_gap(spark):
+    """Made-up balances of January and April: the change stands against three months of EBITDA."""
+    L = make_ledger(
+        spark,
+        actuals=[(f"2025-0{m}", "Farm", "Revenue", 100, "USD") for m in (1, 2, 3, 4, 5)],
+        cash=[("2025-01", "Farm", 1000), ("2025-04", "Farm", 1150)],
+    )
+    rows = {r.month.month: r for r in C.cash_conversion_by_entity(L).collect()}
+    assert sorted(rows) == [1, 4]
+    assert (rows[1].ebitda_usd, rows[1].cash_change_usd, rows[1].conversion_pct) == (100, None, None)
+    assert (rows[4].ebitda_usd, rows[4].cash_change_usd, rows[4].conversion_pct) == (300, 150, 50)
+
+
+def test_forecast_of_a_line(spark):
+    """Made-up revenue of 100, 200 and 400 in months 0, 1 and 3; the newest month has costs only."""
+    lines = [("2025-01", 100), ("2025-02", 200), ("2025-04", 400)]
+    L = make_ledger(spark, actuals=[*((m, "Farm", "Revenue", v, "USD") for m, v in lines), ("2025-05", "Farm", "COGS", 5, "USD")])
+    assert [(r.month.month, approx(r.forecast_usd)) for r in P.revenue_forecast(L).orderBy("month").collect()] == [(6, 600), (7, 700), (8, 800)]
