@@ -2,9 +2,12 @@
 
 Each shard of strings has its transform: the byte before every suffix, in suffix order.  Shards are
 merged by refining how their suffixes interleave.  If the interleaving is right for prefixes of
-length k, dealing the positions out by the byte before them, in stable order, makes it right for
+length k, dealing the suffixes out by the byte before them, in stable order, makes it right for
 length k + 1.  No suffix is compared again.  Where neighbours stop agreeing is carried along, so
 after d rounds the runs of equal d-byte prefixes are known.
+
+A prefix that stands alone stays alone when it grows, and so does the longer one that begins a byte
+earlier.  Such suffixes leave the interleaving, as do those that reach the start of their string.
 """
 
 from __future__ import annotations
@@ -15,56 +18,62 @@ import numpy as np
 END = 0xFF
 
 
-def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(suffix positions in order, byte before each) of the strings, each followed by ``END``.
+def ranks_of(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key; equal keys have equal ranks, which begin at 1."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]), dtype=np.uint64)
+    return ranks
+
+
+def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(suffix positions in order, byte before each, place in the order of the suffix one byte longer).
 
-    Strings are short, so suffixes are ordered by their 8-byte words.  Equal suffixes stand in the
-    order of their strings; the byte before a string is its own end.
+    Every string is followed by ``END``, which also stands before each.  Suffixes are ranked by their
+    first 8 bytes, then 16, 32 and so on; equal suffixes stand in the order of their strings.
     """
     text = np.frombuffer(bytes([END]).join([*strings, b""]), np.uint8)
     ends = np.flatnonzero(text == END)
-    owner = np.searchsorted(ends, np.arange(len(text)))
-    left = ends[owner] + 1 - np.arange(len(text))  # bytes to the end of the string, END included
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) + 1 - np.arange(len(text))  # bytes to the end, END included
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     word = np.zeros(len(text), np.uint64)
     for k in range(8):
-        word = word << np.uint64(8) | padded[k : k + len(text)]
-    order = np.arange(len(text))
-    for at in range((int(left.max()) - 1) // 8 * 8, -1, -8):
-        here = word[np.minimum(order + at, len(text) - 1)]
-        rest = np.clip(left[order] - at, 0, 8).astype(np.uint64)  # bytes of the word that are the suffix's
-        unused = np.uint64(8) * (np.uint64(8) - rest)
-        here = np.where(rest > 0, here >> np.minimum(unused, np.uint64(63)) << np.minimum(unused, np.uint64(63)), np.uint64(0))
-        order = order[np.argsort(here, kind="stable")]
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    previous = text[order - 1].copy()
-    previous[np.isin(order, starts)] = END
-    return order, previous
+        word = word << np.uint64(8) | np.where(left > k, padded[k : k + len(text)], 0).astype(np.uint64)
+    ranks, known = ranks_of(word), 8
+    while known < left.max():
+        rest = np.zeros(len(text), np.uint64)
+        rest[:-known] = np.where(left[:-known] > known, ranks[known:], 0)
+        ranks = ranks_of(ranks << np.uint64(32) | rest)
+        known *= 2
+    order = np.argsort(ranks, kind="stable")
+    place = np.empty(len(text), np.int64)
+    place[order] = np.arange(len(text))
+    return order, text[order - 1], place[order - 1]
 
 
-def merge_transforms(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """How the shards' suffixes interleave: (shard of each, number of its class of equal prefixes).
+def merge_transforms(before: np.ndarray, longer: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """(suffixes, class of each): those whose first ``depth`` bytes another suffix has too.
 
-    Classes are of prefixes of length ``depth``.
+    ``before`` and ``longer`` hold the shards' transforms one after the other; suffixes are numbered
+    by their place there.  Classes are numbered in the order of the prefixes.
     """
-    which = np.repeat(np.arange(len(shards), dtype=np.uint16), [len(s) for s in shards])
-    before = np.concatenate(shards)
-    classes = np.zeros(len(which), np.int32)
-    symbols = np.empty(len(which), np.uint8)
+    merged = np.arange(len(before))
+    classes = np.zeros(len(before), np.int32)
     for _ in range(depth):
-        symbols[np.argsort(which, kind="stable")] = before  # each shard's bytes come in its own order
-        deal = np.argsort(symbols, kind="stable")
-        which, symbol, earlier = which[deal], symbols[deal], classes[deal]
-        changes = np.ones(len(which), bool)
-        changes[1:] = (symbol[1:] != symbol[:-1]) | (earlier[1:] != earlier[:-1])
-        changes[0] = False
-        classes = np.cumsum(changes, dtype=np.int32)
-    return which, classes
+        symbols = before[merged]
+        stay = np.flatnonzero(symbols != END)
+        deal = stay[np.argsort(symbols[stay], kind="stable")]
+        symbols, earlier, merged = symbols[deal], classes[deal], longer[merged[deal]]
+        begins = np.ones(len(deal) + 1, bool)
+        begins[1:-1] = (symbols[1:] != symbols[:-1]) | (earlier[1:] != earlier[:-1])
+        shared = ~(begins[1:] & begins[:-1])
+        merged, classes = merged[shared], np.cumsum(begins[:-1], dtype=np.int32)[shared]
+    return merged, classes
 
 
-def prefix_classes(strings: list[bytes], depth: int, shard_bytes: int = 1 << 20) -> np.ndarray:
-    """For each byte of the joined strings (each followed by one end byte) the class of the
-    ``depth`` bytes that begin there; only positions with that many bytes left are meaningful."""
+def shared_prefixes(strings: list[bytes], depth: int, shard_bytes: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
+    """(positions, classes): where in the joined strings, each followed by one end byte, ``depth``
+    bytes begin that also begin elsewhere, and the class of equal ones that they are in."""
     shards, held = [[]], 0
     for s in strings:
         if held > shard_bytes:
@@ -72,11 +81,13 @@ def prefix_classes(strings: list[bytes], depth: int, shard_bytes: int = 1 << 20)
             held = 0
         shards[-1].append(s)
         held += len(s) + 1
-    transforms = [shard_transform(s) for s in shards]
-    which, classes = merge_transforms([before for _, before in transforms], depth)
-    out = np.empty(len(which), np.int32)
-    offset = 0
-    for i, (order, _) in enumerate(transforms):
-        out[offset + order] = classes[which == i]
+    positions, before, longer, offset = [], [], [], 0
+    for order, symbols, places in map(shard_transform, filter(None, shards)):
+        positions.append(order + offset)
+        before.append(symbols)
+        longer.append(places + offset)
         offset += len(order)
-    return out
+    if not offset:
+        return np.empty(0, np.int64), np.empty(0, np.int32)
+    merged, classes = merge_transforms(np.concatenate(before), np.concatenate(longer), depth)
+    return np.concatenate(positions)[merged], classes

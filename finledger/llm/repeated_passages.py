@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finledger.llm.bwt_merge import prefix_classes
+from finledger.llm.bwt_merge import shared_prefixes
 from finledger.llm.text_map import SLICE_ROWS
 from finledger.workspace import materialize
 
@@ -31,9 +31,14 @@ ANCHOR = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
 LOWEST = -(1 << 63)
+#: Pieces are compared in so many groups for each shuffle partition, one group after the other: merging
+#: takes many times the memory of its texts.
+GROUPS_IN_PARTITION = 8
 
 PIECE = np.dtype([("anchor", "<u4"), ("piece", "<u8"), ("row", "<u2"), ("start", "<u4"), ("count", "<u1"), ("settled", "<u1")])
 SPAN = np.dtype([("start", "<u4"), ("count", "<u1")])
+#: A piece on its way back to its document.
+FOUND = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<u4"), ("count", "<u1"), ("anchor", "<u4")])
 KEY = ["id", "text_hash"]
 
 
@@ -90,14 +95,33 @@ def group_heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def packed_rows(ids: np.ndarray, hashes: np.ndarray, *packed: np.ndarray) -> list[pa.Array]:
-    """One row for each document in sorted ``ids`` and ``hashes``, with its part of each packed array."""
-    heads = group_heads(ids, hashes) if len(ids) else np.empty(0, np.int64)
-    out = [pa.array(ids[heads], pa.int64()), pa.array(hashes[heads], pa.int64())]
-    for values in packed:
-        offsets = np.append(heads, len(ids)) * values.dtype.itemsize
-        out.append(pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())]))
-    return out
+def packed_rows(heads: np.ndarray, values: np.ndarray) -> pa.Array:
+    """``values`` as bytes, cut at ``heads``."""
+    offsets = np.append(heads, len(values)) * values.dtype.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())])
+
+
+def homeward(found: np.ndarray, homes: int) -> tuple[pa.Array, pa.Array]:
+    """``FOUND`` pieces packed by the home of their document, one of ``homes`` groups of documents."""
+    home = (found["id"] ^ found["text_hash"]) % homes
+    order = np.argsort(home, kind="stable")
+    heads = group_heads(home[order]) if len(order) else order
+    return pa.array(home[order[heads]], pa.int32()), packed_rows(heads, found[order])
+
+
+def spans_by_document(group: pa.Table) -> pa.Table:
+    """One row for each document of a home, with its spans and their anchors."""
+    found = np.frombuffer(b"".join(group["found"].to_pylist()), FOUND)
+    found = found[np.lexsort((found["text_hash"], found["id"]))]
+    heads = group_heads(found["id"], found["text_hash"])
+    spans = np.zeros(len(found), SPAN)
+    spans["start"], spans["count"] = found["start"], found["count"]
+    keys = [pa.array(found[k][heads], pa.int64()) for k in ("id", "text_hash")]
+    return pa.table([*keys, packed_rows(heads, spans), packed_rows(heads, found["anchor"])], [*KEY, "spans", "anchors"])
+
+
+def at_home(found: DataFrame) -> DataFrame:
+    return found.select("home", "found").groupBy("home").applyInArrow(spans_by_document, "id bigint, text_hash bigint, spans binary, anchors binary")
 
 
 def all_pieces(keyed: DataFrame, parts: int) -> DataFrame:
@@ -136,7 +160,7 @@ def all_pieces(keyed: DataFrame, parts: int) -> DataFrame:
     return keyed.select(*KEY, "text").mapInArrow(run, "part int, documents binary, pieces binary")
 
 
-def settle_pieces(group: pa.Table) -> pa.Table:
+def settle_pieces(group: pa.Table, homes: int) -> pa.Table:
     """Of the pieces of one part: those an earlier document has whole, and those to be compared."""
     pieces = [np.frombuffer(x, PIECE) for x in group["pieces"].to_pylist()]
     documents = [np.frombuffer(x, "<i8").reshape(2, -1) for x in group["documents"].to_pylist()]
@@ -157,14 +181,14 @@ def settle_pieces(group: pa.Table) -> pa.Table:
         ids_differ = np.minimum.reduceat(ids[left], heads) != np.maximum.reduceat(ids[left], heads)
         compare[left[np.repeat(pieces_differ & ids_differ, size)]] = True
     columns = []
-    for chosen in (covered, compare):
-        order = np.flatnonzero(chosen)
-        order = order[np.lexsort((hashes[order], ids[order]))]
-        spans = np.zeros(len(order), SPAN)
-        spans["start"], spans["count"] = every["start"][order], every["count"][order]
-        columns.append(packed_rows(ids[order], hashes[order], spans, every["anchor"][order]))
+    for chosen in map(np.flatnonzero, (covered, compare)):
+        found = np.empty(len(chosen), FOUND)
+        found["id"], found["text_hash"] = ids[chosen], hashes[chosen]
+        for field in ("start", "count", "anchor"):
+            found[field] = every[field][chosen]
+        columns.append(homeward(found, homes))
     kinds = pa.array(np.repeat([True, False], [len(c[0]) for c in columns]))
-    return pa.table([kinds, *map(pa.concat_arrays, zip(*columns))], ["covered", *KEY, "spans", "anchors"])
+    return pa.table([kinds, *map(pa.concat_arrays, zip(*columns))], ["covered", "home", "found"])
 
 
 def compared_texts(keyed: DataFrame, open_pieces: DataFrame) -> DataFrame:
@@ -175,7 +199,7 @@ def compared_texts(keyed: DataFrame, open_pieces: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 id_, hash_, text, spans, anchors = (c[row].as_py() for c in batch.columns)
                 data = text.encode()
-                spans, anchors = np.frombuffer(b"".join(spans), SPAN), np.frombuffer(b"".join(anchors), "<u4")
+                spans, anchors = np.frombuffer(spans, SPAN), np.frombuffer(anchors, "<u4")
                 texts = [data[a : a + n + LENGTH - 1] for a, n in spans.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(spans), x), pa.int64()) for x in (id_, hash_)]
@@ -183,41 +207,47 @@ def compared_texts(keyed: DataFrame, open_pieces: DataFrame) -> DataFrame:
                     [*KEY, "anchor", "start", "bytes"],
                 )
 
-    lists = open_pieces.groupBy(KEY).agg(F.collect_list("spans").alias("spans"), F.collect_list("anchors").alias("anchors"))
-    return keyed.join(lists, KEY).select(*KEY, "text", "spans", "anchors").mapInArrow(
+    return keyed.join(at_home(open_pieces), KEY).select(*KEY, "text", "spans", "anchors").mapInArrow(
         run, "id bigint, text_hash bigint, anchor bigint, start bigint, bytes binary"
     )
 
 
-def compare_pieces(group: pa.Table) -> pa.Table:
+def compare_pieces(group: pa.Table, homes: int) -> pa.Table:
     """Strings of the given pieces that a smaller doc_id also has, found in their merged transform."""
     distinct = group["bytes"].combine_chunks().dictionary_encode()  # repetitive texts bring many equal pieces
     texts, which = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
     ids, hashes, starts = (group[c].to_numpy() for c in (*KEY, "start"))
-    classes = prefix_classes(texts, LENGTH)
+    # Equal pieces share their strings; the least doc_id of each piece decides for all of them.
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    offsets, counts = np.cumsum(sizes + 1) - sizes - 1, sizes[which] - LENGTH + 1
-    owner = np.repeat(np.arange(len(which)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    string = classes[np.repeat(offsets[which], counts) + within]
-    order = np.lexsort((ids[owner], string))
-    heads = group_heads(string[order])
-    first = np.repeat(ids[owner[order[heads]]], np.diff(heads, append=len(order)))
-    found = order[ids[owner[order]] > first]
-    found = found[np.lexsort((hashes[owner[found]], ids[owner[found]]))]
-    spans = np.zeros(len(found), SPAN)
-    spans["start"], spans["count"] = starts[owner[found]] + within[found], 1
-    return pa.table(packed_rows(ids[owner[found]], hashes[owner[found]], spans), [*KEY, "spans"])
-
-
-def without_spans(text: str, spans: list[bytes] | None) -> tuple[int, int, int, bytes]:
+    offsets = np.cumsum(sizes + 1) - sizes - 1
+    at, classes = shared_prefixes(texts, LENGTH)
+    piece = np.searchsorted(offsets, at, "right") - 1
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, ids)
+    heads = group_heads(classes) if len(at) else at
+    first = np.repeat(np.minimum.reduceat(least[piece], heads) if len(at) else at, np.diff(heads, append=len(at)))
+    # Strings by piece, then for every row those of its piece; a string of no class is the piece's own.
+    counts = sizes - LENGTH + 1
+    begins = np.cumsum(counts) - counts
+    earliest = np.repeat(least, counts)
+    string = begins[piece] + at - offsets[piece]
+    earliest[string] = np.minimum(earliest[string], first)
+    owner = np.repeat(np.arange(len(which)), counts[which])
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts[which]) - counts[which], counts[which])
+    repeated = np.flatnonzero(ids[owner] > earliest[begins[which[owner]] + within])
+    found = np.zeros(len(repeated), FOUND)
+    found["id"], found["text_hash"] = ids[owner[repeated]], hashes[owner[repeated]]
+    found["start"], found["count"] = starts[owner[repeated]] + within[repeated], 1
+    return pa.table(homeward(found, homes), ["home", "found"])
+
+
+def without_spans(text: str, spans: bytes | None) -> tuple[int, int, int, bytes]:
     """(bytes, removed bytes, removed runs, bytes that stay)."""
     data = np.frombuffer(text.encode(), np.uint8)
     edges = np.zeros(len(data) + 1, np.int64)
-    for packed in spans or ():
-        found = np.frombuffer(packed, SPAN)
-        np.add.at(edges, found["start"], 1)
-        np.add.at(edges, found["start"].astype(np.int64) + found["count"] + LENGTH - 1, -1)
+    found = np.frombuffer(spans or b"", SPAN)
+    np.add.at(edges, found["start"], 1)
+    np.add.at(edges, found["start"].astype(np.int64) + found["count"] + LENGTH - 1, -1)
     gone = np.cumsum(edges[:-1]) > 0
     runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
     return len(data), int(gone.sum()), runs, data[~gone].tobytes()
@@ -237,13 +267,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         "id", F.xxhash64("text").alias("text_hash"), "text"
     )
     settled = materialize(
-        all_pieces(keyed, parts).groupBy("part").applyInArrow(settle_pieces, "covered boolean, id bigint, text_hash bigint, spans binary, anchors binary"),
+        all_pieces(keyed, parts).groupBy("part").applyInArrow(lambda group: settle_pieces(group, parts), "covered boolean, home int, found binary"),
         "settled_pieces",
     )
-    open_pieces = settled.where(~F.col("covered")).select(*KEY, "spans", "anchors")
-    texts = compared_texts(keyed, open_pieces)
-    compared = texts.groupBy((F.col("anchor") % parts).alias("part")).applyInArrow(compare_pieces, "id bigint, text_hash bigint, spans binary")
-    gone = settled.where("covered").select(*KEY, "spans").unionByName(compared).groupBy(KEY).agg(F.collect_list("spans").alias("spans"))
+    texts = compared_texts(keyed, settled.where(~F.col("covered")))
+    compared = texts.groupBy((F.col("anchor") % (parts * GROUPS_IN_PARTITION)).alias("part")).applyInArrow(lambda group: compare_pieces(group, parts), "home int, found binary")
+    gone = at_home(settled.where("covered").drop("covered").unionByName(compared)).drop("anchors")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -92,12 +92,15 @@ def test_repeated_passages(spark):
 
 
 def test_merged_transforms_tell_equal_prefixes():
-    strings = [b"banana", b"bandana", b"an", b"ananas", b"banana"]
-    classes = bwt_merge.prefix_classes(strings, 3, shard_bytes=8)
-    by_class, at = defaultdict(set), 0
-    for s in strings:
-        for k in range(len(s) - 2):
-            by_class[classes[at + k]].add(s[k : k + 3])
-        at += len(s) + 1
-    assert all(len(x) == 1 for x in by_class.values())
-    assert len(by_class) == len({s[k : k + 3] for s in strings for k in range(len(s) - 2)})
+    strings = [b"banana", b"bandana", b"an", b"", b"ananas", b"banana"]
+    for depth in (1, 3, 6):
+        expected, at = defaultdict(set), 0
+        for s in strings:
+            for k in range(len(s) - depth + 1):
+                expected[s[k : k + depth]].add(at + k)
+            at += len(s) + 1
+        for shard_bytes in (1, 8, 1000):
+            found = defaultdict(set)
+            for position, number in zip(*bwt_merge.shared_prefixes(strings, depth, shard_bytes)):
+                found[number].add(position)
+            assert sorted(map(sorted, found.values())) == sorted(sorted(x) for x in expected.values() if len(x) > 1)
