@@ -1,9 +1,8 @@
 """Data-quality counts for the raw ledger: what the reports leave out and why.
 
-Each table is read once: a grouping on every column finds repeated rows, and the per-row reasons
-(blank or invalid month, null value, missing rate) are counted over those groups.  The grouping
-pre-aggregates on each partition, so a group of copies collapses to one partial count before the
-shuffle however large it is.
+Each table is read once: the per-row reasons (blank or invalid month, null value, missing rate) are
+worked out at the scan, then a grouping on the row's id and a hash of all its columns finds repeated
+rows.  Only these two and the reasons are shuffled, and copies collapse to one partial count before.
 """
 
 from __future__ import annotations
@@ -21,30 +20,34 @@ NULL_VALUE = "null_value"
 REPEATED_ROW = "repeated_row"
 FX_MISSING = "fx_missing"
 
-# The value column whose nulls are reported for each table.
+# The value column whose nulls are reported for each table, and the id of its rows.
 VALUE_COLUMN = {"actuals": "amount", "budget": "amount", "fx": "rate_to_usd", "cash": "cash_usd"}
+ID_COLUMN = {"actuals": "entry_id", "budget": "budget_line_id", "fx": "rate_id", "cash": "snapshot_id"}
 
 
 def table_reasons(raw: DataFrame, table: str, lookup: DataFrame | None = None) -> DataFrame:
     """``table_name, reason, row_count`` for one raw table, in one grouped pass.
 
-    Rows are first grouped on every column (identical rows collapse to one group with a count,
-    partially on each partition); the reasons are then counted over the groups, weighted by their
-    counts.  With ``lookup`` (the FX lookup, already size-checked), clean rows without a rate key
-    count as ``fx_missing``, matched on the parsed month and exact currency as in the conversion.
+    With ``lookup`` (the FX lookup, already size-checked), clean rows without a rate key count as
+    ``fx_missing``, matched on the parsed month and exact currency as in the conversion.
     """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    g = groups.select(
+    # Nulls are told apart by place: the hash alone would skip them.
+    whole_row = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])
+    rows = raw.select(
+        F.col(ID_COLUMN[table]).alias("_id"),
+        whole_row.alias("_row"),
         M.month_status("month").alias("_status"),
         F.col(VALUE_COLUMN[table]).isNull().alias("_null"),
-        "_n",
         *([M.month_start("month").alias("_month"), F.col("currency").alias("_currency")] if lookup is not None else []),
     )
+    reasons_of_row = ["_status", "_null"]
     if lookup is not None:
         side = lookup.select(
             F.col("month").alias("_lk_month"), F.col("currency").alias("_lk_currency"), F.lit(True).alias("_hit")
         )
-        g = g.join(side, (g["_month"] == side["_lk_month"]) & (g["_currency"] == side["_lk_currency"]), "left")
+        rows = rows.join(side, (rows["_month"] == side["_lk_month"]) & (rows["_currency"] == side["_lk_currency"]), "left")
+        reasons_of_row.append("_hit")
+    g = rows.groupBy("_id", "_row", *reasons_of_row).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     ok = F.col("_status") == F.lit(M.USABLE)
 
