@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
-from finledger.operators import merge, quality, sketches
+from finledger.operators import cleaning, merge, quality, sketches
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
 from finledger.plans import kpi as kpip
-from finledger.plans import pnl
+from finledger.plans import pnl, restatement
 from finledger.schema import RAW, clean_schema
 from finledger.sources.csv_export import read_ledger_exports
 from finledger.sources.jsonl import read_json_records, write_json_records
 from finledger.sources.tables import write_table
-from finledger.workspace import new_run_dir
+from finledger.workspace import materialize, new_run_dir
 
 REPORT_START = "2024-07"
 REPORT_END = "2025-12"
@@ -281,6 +281,41 @@ def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.latest_month(_ledger(spark, data_dir))
 
 
+def full_year_outlook(spark: SparkSession, data_dir: str, closed=REPORT_MONTH) -> DataFrame:
+    """Each entity's year from closed months plus budget for the rest, against its full-year budget."""
+    return pnl.full_year_outlook(_ledger(spark, data_dir), closed)
+
+
+def opex_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense lines far from their entity and category's usual monthly level, for review before close."""
+    return pnl.opex_anomalies(_ledger(spark, data_dir))
+
+
+# ---- corrections and restatements -------------------------------------------------------------
+
+
+def corrected_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corrected ledger (``<out_dir>/corrected``): each journal line once, spelt alike, rates filled.
+
+    Latest versions with an invalid month are written to ``<out_dir>/quarantine`` as they came.
+    """
+    ledger = _ledger(spark, data_dir)
+    run = out_dir or new_run_dir(spark, "corrected_actuals")
+    latest = materialize(merge.latest_versions(ledger.table("actuals")), "latest_actuals")
+    write_table(cleaning.quarantine(latest), f"{run}/quarantine")
+    return publish(restatement.corrected_actuals(latest, ledger.fx_lookup()), "corrected_actuals", out_dir=f"{run}/corrected")
+
+
+def pnl_correction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeats, old versions, misspelt accounts and missing rates distort each month's P&L."""
+    return restatement.pnl_correction_bridge(_ledger(spark, data_dir))
+
+
+def pnl_vintages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each month's P&L as it was known at every later month-end, published as a table."""
+    return publish(restatement.pnl_vintages(_ledger(spark, data_dir)), "pnl_vintages", out_dir=out_dir)
+
+
 # ---- cash -------------------------------------------------------------------------------------
 
 
@@ -430,6 +465,11 @@ def question_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.intent_mix(_questions(spark, data_dir))
 
 
+def unanswered_question_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs typical of questions that no report rule recognises."""
+    return Q.unanswered_terms(_questions(spark, data_dir))
+
+
 def approx_entities_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct entities reporting actuals each month."""
     return sketches.approx_entities_per_month(_ledger(spark, data_dir).clean("actuals"))

@@ -228,3 +228,25 @@ def intent_mix(questions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("questions"),
         F.count_distinct("question_id").cast("bigint").alias("distinct_questions"),
     )
+
+
+def unanswered_terms(questions: DataFrame) -> DataFrame:
+    """Words and word pairs of the questions that no report rule recognises.
+
+    Counts the unanswered and all questions with each term; a question_id counts once.  Questions of
+    the same text are counted together first, so a text is taken apart once.
+    """
+    texts = questions.dropDuplicates(["question_id"]).groupBy("text").agg(F.count("*").alias("asked"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    pairs = F.zip_with(
+        F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b)
+    )
+    terms = (
+        with_labels(texts, labels=("intent",))
+        .select(F.when(F.col("intent") == "general", F.col("asked")).otherwise(0).alias("unanswered"), "asked", words.alias("words"))
+        .select("unanswered", "asked", F.explode(F.array_distinct(F.concat("words", pairs))).alias("term"))
+    )
+    counted = terms.groupBy("term").agg(F.sum("unanswered").alias("unanswered_questions"), F.sum("asked").alias("all_questions"))
+    return counted.where("unanswered_questions > 0").withColumn(
+        "unanswered_pct", F.col("unanswered_questions") / F.col("all_questions") * 100
+    )

@@ -461,3 +461,75 @@ def budget_accuracy(ledger: Ledger, start, end, by: Sequence[str] = ("entity",))
         F.avg(err).alias("bias_pct"),
         F.count(F.lit(1)).cast("bigint").alias("months_compared"),
     )
+
+
+def full_year_outlook(ledger: Ledger, closed, by: Sequence[str] = ("entity",)) -> DataFrame:
+    """The year of the last ``closed`` month: actuals up to it and budget after it, against the budget.
+
+    ``open_months_budgeted`` counts the months after the closed one that have a budget row; fewer than
+    the year has left means that the outlook is incomplete.
+    """
+    m = to_month(closed)
+    start, end = m.replace(month=1), m.replace(month=12)
+    cols = [*by, "month", "account_category", EXACT_USD]
+    actuals = ledger.usd("actuals", start=start, end=m).select(*cols, F.lit(True).alias("_actual"))
+    both = actuals.unionByName(ledger.usd("budget", start=start, end=end).select(*cols, F.lit(False).alias("_actual")))
+    planned = ~F.col("_actual")
+    ahead = planned & (F.col("month") > F.lit(m))
+
+    def total(cls: str, where: Column) -> Column:
+        value = F.sum(F.when(where & A.class_predicate(cls), F.col(EXACT_USD)))
+        return F.coalesce(value, F.lit(0)).cast("decimal(34,10)")
+
+    sums = [total(c, w).alias(f"{c}_{n}") for c in (A.REVENUE, A.COGS, A.OPEX) for n, w in (("outlook", ~planned | ahead), ("budget", planned))]
+    months_ahead = F.bit_or(F.when(ahead, F.pow(F.lit(2), F.month("month")).cast("int")))  # one bit a month
+    g = both.groupBy(*by).agg(*sums, F.coalesce(F.bit_count(months_ahead), F.lit(0)).cast("int").alias("open_months_budgeted"))
+    outlook, budget = (F.col(f"revenue_{n}") - F.col(f"cogs_{n}") - F.col(f"opex_{n}") for n in ("outlook", "budget"))
+    return g.select(
+        *by,
+        F.col("revenue_outlook").cast("double").alias("revenue_outlook_usd"),
+        F.col("revenue_budget").cast("double").alias("revenue_budget_usd"),
+        outlook.cast("double").alias("ebitda_outlook_usd"),
+        budget.cast("double").alias("ebitda_budget_usd"),
+        (outlook - budget).cast("double").alias("ebitda_gap_usd"),
+        "open_months_budgeted",
+    )
+
+
+def opex_anomalies(ledger: Ledger, limit: float = 3.5) -> DataFrame:
+    """Monthly expense lines far from the usual level of their entity and category.
+
+    The usual level is the median over the months with a line, the yardstick the median absolute
+    deviation (MAD); a robust z-score beyond ``limit`` stands out.  If most months are equal the MAD is
+    0 and every other month stands out.  Lines are summed first, so the array of a group holds one
+    entry a month.  Medians are kept as sums of the two middle values, which stay exact.
+    """
+    usd = ledger.usd("actuals", accounts=[A.OPEX]).withColumn("category", A.opex_category("account_category"))
+    lines = usd.groupBy("entity", "category", "month").agg(
+        F.coalesce(F.sum(EXACT_USD), F.lit(0)).cast("decimal(34,10)").alias("amount"), F.count("*").alias("row_count")
+    )
+    history = lines.groupBy("entity", "category").agg(F.collect_list(F.struct("month", "amount", "row_count")).alias("lines"))
+
+    def middle_two(values: Column) -> Column:
+        ordered, n = F.array_sort(values), F.size(values)
+        return F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))
+
+    off = F.col("amount") + F.col("amount") - F.col("median2")  # twice the distance from the median
+    z = F.when(F.col("mad4") != 0, 0.6745 * 2 * off.cast("double") / F.col("mad4").cast("double"))
+    return (
+        history.withColumn("median2", middle_two(F.col("lines")["amount"]))
+        .withColumn("mad4", middle_two(F.transform("lines", lambda x: F.abs(x["amount"] + x["amount"] - F.col("median2")))))
+        .select("entity", "category", "median2", "mad4", F.inline("lines"))
+        .withColumn("robust_z", z)
+        .where((F.abs("robust_z") > limit) | ((F.col("mad4") == 0) & (off != 0)))
+        .select(
+            "entity",
+            "category",
+            "month",
+            F.col("amount").cast("double").alias("amount_usd"),
+            "row_count",
+            (F.col("median2").cast("double") / 2).alias("median_usd"),
+            (F.col("mad4").cast("double") / 4).alias("mad_usd"),
+            "robust_z",
+        )
+    )
