@@ -4,11 +4,17 @@ Lines are alike when the sets of their character shingles have a Jaccard similar
 ``SIMILARITY``.  MinHash signatures in bands bring likely pairs together (a pair at the limit meets
 with a probability of 99.9 %), the exact similarity decides, and of each connected component of
 alike lines the first one stays.
+
+All lines that share a band are compared, in small buckets pair by pair.  Lines of crowded buckets,
+such as those filled in from one template, are first compared with two others of their bucket.  Those
+not yet connected are then compared where they share one of their rarest shingles: two alike lines
+always do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,12 @@ SHINGLE = 7
 BANDS, ROWS = 13, 4
 SPACE = " \t\n\x0b\x0c\r"
 SPARK_HASH_SEED = 42
+#: Buckets of more lines than this are not compared pair by pair.
+CROWDED = 8
+#: Lines with a rare shingle in common are compared in blocks of about this many.
+BLOCK = 1000
+#: Shingles are counted by this many leading bits of their hash; the counts only order them.
+COUNTED_BITS = 20
 
 LINK = np.dtype([("key", "<u4"), ("line", "<i8")])
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -35,22 +47,26 @@ def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """Keys of the bands of each line's MinHash signature: lines by bands."""
+def shingle_hashes(lines: list[str], factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray]:
+    """Polynomial hashes of the shingles of all lines, one line after the other, and their number in each."""
     points = np.frombuffer("\n".join([x.ljust(SHINGLE, "\0") for x in lines]).encode("utf-32-le", "replace"), np.uint32)
     sizes = np.fromiter((max(len(x), SHINGLE) for x in lines), np.int64, len(lines))
-    hashes = np.zeros(len(points) - SHINGLE + 1, np.uint32)
+    hashes = np.zeros(len(points) - SHINGLE + 1, factor.dtype)
     for k in range(SHINGLE):
-        hashes = hashes * np.uint32(0x01000193) + points[k : k + len(hashes)]
-    hashes ^= hashes >> np.uint32(15)
-    hashes *= np.uint32(0x85EBCA6B)
-    counts = sizes - SHINGLE + 1
-    starts = np.cumsum(counts) - counts
+        hashes = hashes * factor + points[k : k + len(hashes)]
     inside = np.ones(len(hashes), bool)  # not over the end of a line
     ends = np.cumsum(sizes + 1)[:-1]
     for k in range(SHINGLE):
         inside[ends - 1 - k] = False
-    hashes = hashes[inside]
+    return hashes[inside], sizes - SHINGLE + 1
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """Keys of the bands of each line's MinHash signature: lines by bands."""
+    hashes, counts = shingle_hashes(lines, np.uint32(0x01000193))
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x85EBCA6B)
+    starts = np.cumsum(counts) - counts
     keys = np.empty((len(lines), BANDS), np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, np.uint64)
@@ -88,23 +104,146 @@ def banded_lines(docs: DataFrame, parts: int) -> DataFrame:
 
 
 def candidate_pairs(group: pa.Table) -> pa.Table:
-    """Pairs of lines with a common band: each with the first of its bucket and with its neighbour.
+    """All pairs of lines in the same small bucket; in a crowded one each with the first and a neighbour.
 
-    A bucket of n lines gives fewer than 2n pairs.  Its order depends on the key, so lines that share
-    several bands are paired with different lines in each.
+    Lines of crowded buckets are also paired with themselves, which marks them.
     """
     links = np.unique(np.frombuffer(b"".join(group["links"].to_pylist()), LINK))
-    mixed = links["line"].astype(np.uint64) * (links["key"].astype(np.uint64) * np.uint64(2) + np.uint64(1))
-    links = links[np.lexsort((mixed, links["key"]))]
-    line, same = links["line"], links["key"][1:] == links["key"][:-1]
-    heads = np.flatnonzero(np.concatenate([[True], ~same]))
-    first = np.repeat(line[heads], np.diff(heads, append=len(line)))
-    a = np.concatenate([line[1:][same], line[1:][same]])
-    b = np.concatenate([line[:-1][same], first[1:][same]])
-    pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0)
+    sizes = np.unique(links["key"], return_counts=True)[1]
+    crowded = np.repeat(sizes > CROWDED, sizes)
+    many, links = links[crowded], links[~crowded]
+    sizes = sizes[sizes > CROWDED]
+    first = np.repeat(many["line"][np.cumsum(sizes) - sizes], sizes)
+    # The order depends on the key, so lines that share several bands have different neighbours in each.
+    mixed = many["line"].astype(np.uint64) * (many["key"].astype(np.uint64) * np.uint64(2) + np.uint64(1))
+    mixed = many[np.lexsort((mixed, many["key"]))]
+    same = mixed["key"][1:] == mixed["key"][:-1]
+    a, b = mixed["line"][1:][same], mixed["line"][:-1][same]
+    pairs = [np.stack(x, axis=1) for x in ((many["line"], many["line"]), (many["line"], first), (np.maximum(a, b), np.minimum(a, b)))]
+    for k in range(1, CROWDED):
+        same = links["key"][k:] == links["key"][:-k]
+        pairs.append(np.stack([links["line"][k:][same], links["line"][:-k][same]], axis=1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def long_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = shingle_hashes(lines, np.uint64(0x9E3779B97F4A7C15))
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93), counts
+
+
+def shingle_counts(lines: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``lines`` (line, written), by the leading bits of their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                hashes = long_hashes(batch.column(0).to_pylist())[0] >> np.uint64(64 - COUNTED_BITS)
+                counts += np.bincount(hashes.astype(np.int64), minlength=len(counts))
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+    found = lines.select("written").mapInArrow(run, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(lines: DataFrame, counts: np.ndarray) -> DataFrame:
+    """(shingle, line, component, shorter): the rarest shingles of each line, enough to meet every alike line.
+
+    Two alike lines share one of these.  For the shorter line of a pair it is among the fewer ones
+    marked ``shorter``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            hashes, sizes = long_hashes(batch.column(1).to_pylist())
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((hashes, counts[(hashes >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)], owner))
+            hashes, owner = hashes[order], owner[order]
+            new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])
+            hashes, owner = hashes[new], owner[new]
+            sizes = np.bincount(owner, minlength=len(sizes))
+            place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+            # An alike line has at least this share of the line's shingles, and more if it is not shorter.
+            rare = place <= ((1 - SIMILARITY) * sizes + 1e-6)[owner]
+            shorter = place <= ((1 - SIMILARITY) / (1 + SIMILARITY) * sizes + 1e-6)[owner]
+            names, components = batch.column(0).to_numpy()[owner], batch.column(2).to_numpy()[owner]
+            columns = [pa.array(x[rare]) for x in (hashes.view(np.int64), names, components, shorter)]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "line", "component", "shorter"])
+
+    return lines.select("line", "written", "component").mapInArrow(run, "shingle bigint, line bigint, component bigint, shorter boolean")
+
+
+def with_sketches(lines: DataFrame) -> DataFrame:
+    """``lines`` (line, written, component) with the number of shingles and 1024 bits made of them.
+
+    Two lines differ in at least as many shingles as bits.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(long_hashes([x])[0]) for x in batch.column(1).to_pylist()]
+            bits = [np.packbits(np.bincount((x & np.uint64(1023)).astype(np.int64), minlength=1024) & 1).tobytes() for x in sets]
+            columns = [*batch.columns, pa.array([len(x) for x in sets], pa.int64()), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["line", "written", "component", "size", "bits"])
+
+    columns = "line bigint, written string, component bigint, size bigint, bits binary"
+    return lines.select("line", "written", "component").mapInArrow(run, columns)
+
+
+def links_in_block(block: list[tuple[int, int, bool, str, int, bytes]]) -> Iterator[tuple[int, int]]:
+    """Pairs that connect the alike lines of different components.
+
+    The block holds (line, component, shorter, written, size, bits) of each line.
+    """
+    block = sorted(block, key=lambda x: x[4])
+    names, texts = [x[0] for x in block], [x[3] for x in block]
+    shorter, sizes = np.array([x[2] for x in block]), np.array([x[4] for x in block])
+    bits = np.frombuffer(b"".join([x[5] for x in block]), np.uint64).reshape(len(block), -1)
+    group = np.array([x[1] for x in block])
+    for i in range(1, len(block)):
+        least = np.searchsorted(sizes, SIMILARITY * sizes[i] - 1e-6)
+        others = least + np.flatnonzero(shorter[least:i] & (group[least:i] != group[i]))
+        differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[others] + sizes[i]) + 1e-6
+        for k in others[differ <= most]:
+            if group[k] != group[i] and similar(shingles(texts[k]), shingles(texts[i])):
+                group[group == group[k]] = group[i]
+                yield names[k], names[i]
+
+
+def crowded_links(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect the alike lines of different components in ``lines``, which have sketches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        links = (x for _, block in groupby(rows, lambda row: row[:4]) for x in links_in_block([row[4:] for row in block]))
+        while some := list(islice(links, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some)], ["a", "b"])
+
+    rare = materialize(rarest_shingles(lines, shingle_counts(lines)), "rare_shingles")
+    shared = rare.groupBy("shingle").agg(
+        F.count("*").alias("n"),
+        F.bit_xor("line").alias("lines"),
+        (F.max("shorter") & (F.min("component") < F.max("component"))).alias("open"),
+    )
+    # Shingles that the same lines have, such as those around one difference, need one comparison.
+    met = rare.join(shared.where("open"), "shingle").groupBy("lines", "n", "line").agg(F.max("shorter").alias("shorter"))
+    # Every two blocks of a group meet once.
+    met = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("own", F.expr("pmod(line, blocks)"))
+    other = F.explode(F.expr("if(blocks = 1, array(0L), array_remove(sequence(0L, blocks - 1), own))"))
+    met = met.withColumn("other", other).join(lines, "line")
+    key = ["lines", "n", "one", "two"]
+    met = met.select("lines", "n", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "line", "component", "shorter", "written", "size", "bits")
+    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a bigint, b bigint")
+
+
 def line_places(docs: DataFrame) -> DataFrame:
     """(line, id, text_hash, number) of every line with a visible character."""
     lines = docs.select(*KEY, F.posexplode(F.split("text", "\n", -1)).alias("number", "written"))
@@ -119,16 +258,18 @@ def written_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     return written.select(F.xxhash64("written").alias("line"), "written")
 
 
+def similar(x: set[str], y: set[str]) -> bool:
+    common = len(x & y)
+    return common >= SIMILARITY * (len(x) + len(y) - common)
+
+
 def alike(pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = shingles(one), shingles(two)
-                common = len(x & y)
-                keep.append(common >= SIMILARITY * (len(x) + len(y) - common))
+            texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            keep = [similar(shingles(one), shingles(two)) for one, two in texts]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.select("a", "b", "one", "two").mapInArrow(run, "a bigint, b bigint")
@@ -144,10 +285,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first_place = F.min(F.struct(*KEY, "number"))
     at = places.join(needed, "line").groupBy("line").agg(first_place.alias("at")).select("at.*")
     written = materialize(written_lines(docs, at), "compared_lines")
-    texts = pairs.join(written.withColumnsRenamed({"line": "a", "written": "one"}), "a").join(
+    texts = pairs.where("a <> b").join(written.withColumnsRenamed({"line": "a", "written": "one"}), "a").join(
         written.withColumnsRenamed({"line": "b", "written": "two"}), "b"
     )
     groups = connected_components(alike(texts))
+    crowded = written.join(pairs.where("a = b").select(F.col("a").alias("line")), "line")
+    crowded = crowded.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+    more = crowded_links(materialize(with_sketches(crowded), "crowded_lines"))
+    groups = connected_components(groups.toDF("a", "b").unionByName(more))
     named = places.join(groups, F.col("node") == F.col("line"), "left").withColumn("component", F.coalesce("component", "line"))
     first = named.groupBy("component").agg(first_place.alias("first"), F.count("*").alias("n")).where("n > 1")
     here = F.struct(*KEY, "number")

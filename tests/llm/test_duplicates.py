@@ -1,5 +1,6 @@
 """Duplicate removal against brute-force versions on small made-up corpora."""
 
+import random
 from collections import defaultdict
 
 import xxhash
@@ -78,6 +79,22 @@ def test_repeated_lines(spark):
     assert [found[i] for i in range(len(texts))] == expected
 
 
+def test_alike_lines_of_one_template(spark, monkeypatch):
+    """Lines just too different from each other, some with a near copy, fall into the same crowded buckets."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 100)
+    pick = random.Random(3)
+    template = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=111))
+    lines = [f"{template[:50]}{''.join(map(chr, pick.choices(range(0x4E00, 0x9000), k=9)))}{template[50:]}" for _ in range(250)]
+    for line in lines[:100]:
+        k = pick.randrange(70, 100)
+        lines.append(f"{line[:k]}#{line[k + 1 : k + 4]}#{line[k + 5 :]}")
+    sets = [line_dedup.shingles(x) for x in lines]
+    component = groups_of(len(lines), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
+    assert len(set(component)) == 250
+    found = line_dedup.remove_repeated_lines(table(spark, lines)).where("n_lines_removed = 0").collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(set(component))
+
+
 def test_repeated_passages(spark):
     texts = copied_texts(seed=6)
     seen, found = {}, {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(table(spark, texts)).collect()}
