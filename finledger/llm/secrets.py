@@ -10,7 +10,6 @@ points of the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
@@ -39,6 +38,10 @@ CODE_ESCAPES = re.compile(
     r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: The same over several lines, as encoders wrap it.
+WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+={0,2}")
+BASE64_DIGIT = re.compile(r"[A-Za-z0-9+/_-]")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: A compressed layer that unpacks to more than this is left alone as a decompression bomb.
 MAX_UNPACKED = 64 << 20
 
@@ -126,32 +129,46 @@ def unpack(data: bytes) -> bytes | None:
     return out if len(out) <= MAX_UNPACKED else None
 
 
+def decoded_text(data: bytes) -> tuple[str, np.ndarray]:
+    """``data`` as UTF-16 or else UTF-8 text, and the number of bytes of each character.
+
+    Bytes that stand for no character become replacement characters, so the rest can be scanned.
+    """
+    half = len(data) // 2
+    little, big = data[1::2].count(0), data[::2].count(0)
+    if data[:2] in (b"\xff\xfe", b"\xfe\xff") or max(little, big) > 0.4 * half > 0 and min(little, big) < 0.1 * half:
+        order = "be" if data[:2] == b"\xfe\xff" or (data[:2] != b"\xff\xfe" and big > little) else "le"
+        text = data[: 2 * half].decode(f"utf-16-{order}", "surrogatepass")
+        sizes = [4 if c > "\uffff" else 2 for c in text]
+    else:
+        text = data.decode("utf-8", "surrogateescape")
+        sizes = [1 if "\ud800" <= c <= "\udfff" else len(c.encode()) for c in text]
+    return re.sub("[\ud800-\udfff]", "\ufffd", text), np.array(sizes, np.int64)
+
+
 def base64_layers(layer: Layer) -> Iterator[Layer]:
-    for m in BASE64.finditer(layer.text):
-        digits = m[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-        try:
-            data = base64.b64decode(digits + "=" * (-len(digits) % 4), validate=True)
-        except binascii.Error:
-            continue
-        packed = False
-        while (inner := unpack(data)) is not None and inner != data:
-            data, packed = inner, True
-        try:
-            text = data.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if not text or not text.translate({9: 32, 10: 32, 13: 32}).isprintable():
-            continue
-        if packed:  # its characters come from the stream as a whole
-            starts = np.full(len(text), layer.starts[m.start()])
-            ends = np.full(len(text), layer.ends[m.end() - 1])
-        else:
-            size = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
-            last = np.cumsum(size)
-            starts = layer.starts[m.start() + (last - size) * 4 // 3]
-            ends = layer.ends[np.minimum(m.start() + -(-last * 4 // 3), m.end()) - 1]
-        yield Layer(text, starts, ends, layer.depth + 1)
+    """What base64 stands for, also wrapped over lines or after other characters of its alphabet."""
+    for m in (*BASE64.finditer(layer.text), *WRAPPED_BASE64.finditer(layer.text)):
+        places = np.array([x.start() for x in BASE64_DIGIT.finditer(layer.text, m.start(), m.end())])
+        run = "".join(BASE64_DIGIT.findall(m[0])).translate({ord("-"): "+", ord("_"): "/"})
+        for skipped in range(4):
+            digits, at = run[skipped:], places[skipped:]
+            digits = digits[: len(digits) - (len(digits) % 4 == 1)]
+            data = base64.b64decode(digits + "=" * (-len(digits) % 4))
+            for stream in PACKED.finditer(data):
+                inner, packed = data[stream.start() :], None
+                while (inner := unpack(inner)) and inner != packed:
+                    packed = inner
+                if packed:  # its characters come from the stream as a whole
+                    text, _ = decoded_text(packed)
+                    starts = np.full(len(text), layer.starts[at[stream.start() * 4 // 3]])
+                    yield Layer(text, starts, np.full(len(text), layer.ends[m.end() - 1]), layer.depth + 1)
+            text, size = decoded_text(data)
+            if text:
+                last = np.cumsum(size)
+                starts = layer.starts[at[(last - size) * 4 // 3]]
+                ends = layer.ends[at[np.minimum(-(-last * 4 // 3), len(at)) - 1]]
+                yield Layer(text, starts, ends, layer.depth + 1)
 
 
 def decoded_layers(layer: Layer) -> Iterator[Layer]:

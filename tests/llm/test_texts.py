@@ -35,6 +35,34 @@ def test_secret_under_layers(hidden, layer):
     assert 9 <= found["start"] < found["end"] <= 9 + len(hidden)
 
 
+# Made-up credentials, encoded for these tests.
+SETTINGS = "".join(f"option{i} = {i * i * 7919 % 10007}\n" for i in range(40)) + "password = madeup4tests\n"
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        base64.encodebytes(gzip.compress(SETTINGS.encode(), mtime=0)).decode(),
+        "see example.com/reset/" + base64.b64encode(b"password = madeup4tests").decode(),
+        "see example.com/reset/" + base64.b64encode(gzip.compress(SETTINGS.encode(), mtime=0)).decode(),
+    ],
+)
+def test_secret_in_wrapped_or_prefixed_base64(text):
+    assert "assign" in {f["kind"] for f in secrets.scan_text(text)}
+
+
+def test_secret_across_a_line_break_of_base64():
+    text = base64.encodebytes(b"x" * 40 + b" password = madeup4tests and more").decode()
+    start, end = 41 * 4 // 3, -(-64 * 4 // 3) + 1
+    assert ("assign", start, end) in {(f["kind"], f["start"], f["end"]) for f in secrets.scan_text(text)}
+
+
+@pytest.mark.parametrize("odd", ["\ufeff", "\xa0", "\0", "\x1b[0m", "\u200b"])
+def test_secret_beside_unprintable_characters(odd):
+    for data in (f"{odd} password = madeup4tests".encode(), b"\xff password = madeup4tests", "password = madeup4tests".encode("utf-16")):
+        assert "assign" in {f["kind"] for f in secrets.scan_text(base64.b64encode(data).decode())}
+
+
 def test_plain_secrets_by_the_letter():
     text = 'Api_Key = "abc12" TOKEN:abcdef AKIA' + "Z" * 16 + " " + "0f" * 12 + " " + "0f" * 11  # made up for the test
     assert [(f["kind"], text[f["start"] : f["end"]]) for f in secrets.scan_text(text)] == [
