@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, language_id, line_dedup, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash
+from finledger.llm import byte_bpe, language_id, lexical_search, line_dedup, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +102,8 @@ def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the lines that earlier ones have, exactly or nearly."""
     cleaned = line_dedup.remove_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to look for leaked passages and sources."""
+    return lexical_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

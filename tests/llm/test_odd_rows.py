@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finledger.llm import (
-    byte_bpe, language_id, line_dedup, mixing, order_minhash, personal_data, quality_rules, repeated_passages, secrets, simhash,
+    byte_bpe, language_id, line_dedup, mixing, order_minhash, periodic_runs, personal_data, quality_rules, repeated_passages, secrets, simhash,
 )
 from tests.llm.corpora import SCHEMA
 
@@ -24,6 +24,7 @@ OPERATIONS = {
     "lines": line_dedup.remove_repeated_lines,
     "near duplicates": simhash.near_duplicates,
     "passages": repeated_passages.remove_repeated_passages,
+    "runs": periodic_runs.collapse_runs,
     "quality": quality_rules.quality_verdicts,
 }
 
