@@ -3,7 +3,8 @@
 A month cell is usable when its text, unchanged, is ``yyyy-MM``, ``yyyy-M`` or a valid calendar date
 ``yyyy-MM-dd`` with a month of 1-12; it stands for the first day of that month.  A null or empty
 cell is *blank* (the row carries no month and is dropped).  Any other text is *invalid*: the row is
-set aside and counts nowhere.
+set aside and counts nowhere.  Exports whose months are spelt otherwise name further date patterns,
+which are tried in the given order on every cell that the rule above does not accept.
 
 Everything here is a built-in column expression, so the rule runs inside whole-stage codegen.
 """
@@ -11,6 +12,7 @@ Everything here is a built-in column expression, so the rule runs inside whole-s
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 YEAR_MONTH_PATTERN = r"^(\d{4})-(0?[1-9]|1[0-2])\z"
 YEAR_MONTH_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
+# Months as spreadsheets show them: any day of the month written month first (6/15/2025), or the full
+# or short English name and the year, in any letter case.
+SPREADSHEET_FORMATS = ("M/d/yyyy", "MMMM yyyy", "MMM yyyy")
+
 BLANK = "blank"
 INVALID = "invalid"
 USABLE = "ok"
@@ -28,8 +34,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_start(text: str | Column) -> Column:
-    """First day of the month named by ``text``, or null when the text is blank or invalid."""
+def month_start(text: str | Column, formats: Sequence[str] = ()) -> Column:
+    """First day of the month named by ``text``, or null when the text is blank or invalid.
+
+    ``formats`` are Spark date patterns that are accepted too.
+    """
     t = _col(text)
     # Once the pattern has matched, the year is the first four characters and the month the rest.
     year_month = F.make_date(
@@ -38,11 +47,12 @@ def month_start(text: str | Column) -> Column:
         F.lit(1),
     )
     full_date = F.trunc(F.try_to_date(t, "yyyy-MM-dd"), "month")
-    return (
+    standard = (
         F.when(t.rlike(YEAR_MONTH_PATTERN), year_month)
         .when(t.rlike(YEAR_MONTH_DAY_PATTERN), full_date)
         .cast("date")
     )
+    return F.coalesce(standard, *[F.trunc(F.try_to_date(t, f), "month") for f in formats]) if formats else standard
 
 
 def is_blank(text: str | Column) -> Column:
@@ -51,12 +61,12 @@ def is_blank(text: str | Column) -> Column:
     return t.isNull() | (t == F.lit(""))
 
 
-def month_status(text: str | Column) -> Column:
+def month_status(text: str | Column, formats: Sequence[str] = ()) -> Column:
     """``'blank'``, ``'invalid'`` or ``'ok'`` for a raw month cell."""
     t = _col(text)
     return (
         F.when(is_blank(t), F.lit(BLANK))
-        .when(month_start(t).isNull(), F.lit(INVALID))
+        .when(month_start(t, formats).isNull(), F.lit(INVALID))
         .otherwise(F.lit(USABLE))
     )
 

@@ -11,16 +11,21 @@ standard management-report window of the ledger: July 2024 to December 2025 for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finledger.functions.months import SPREADSHEET_FORMATS
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
-from finledger.operators import cleaning, merge, quality, sketches
+from finledger.operators import cleaning, differences, matching, merge, quality, sketches
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
 from finledger.plans import kpi as kpip
-from finledger.plans import pnl, restatement
+from finledger.plans import pack, pnl, restatement, summaries
 from finledger.schema import RAW, clean_schema
 from finledger.sources.csv_export import read_ledger_exports
 from finledger.sources.jsonl import read_json_records, write_json_records
@@ -38,6 +43,8 @@ GROWTH_START = "2025-07"
 GROWTH_END = "2025-12"
 MARGIN_START = "2025-10"
 MARGIN_END = "2025-12"
+PACK_MONTH = "2025-03"
+PACK_START = "2024-10"
 
 ENTITY = ("entity",)
 
@@ -291,6 +298,16 @@ def opex_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl.opex_anomalies(_ledger(spark, data_dir))
 
 
+def pnl_subtotals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profit and loss with every subtotal by entity, account and period, published for dashboards."""
+    return publish(summaries.pnl_subtotals(_ledger(spark, data_dir)), "pnl_subtotals", out_dir=out_dir)
+
+
+def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and EBITDA of the last twelve months at every month-end, for the group and each entity."""
+    return summaries.trailing_twelve_months(_ledger(spark, data_dir))
+
+
 # ---- corrections and restatements -------------------------------------------------------------
 
 
@@ -311,6 +328,24 @@ def pnl_correction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.pnl_correction_bridge(_ledger(spark, data_dir))
 
 
+def fx_posting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far rates loaded or revised after posting changed the US-dollar value of what had been posted."""
+    ledger = _ledger(spark, data_dir)
+    latest = merge.latest_versions(ledger.table("actuals"))
+    return restatement.fx_posting_effect(latest, ledger.fx_lookup(), ledger.clean("fx"))
+
+
+def reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings paired with the postings that cancel them, to see which months both distort."""
+    latest = merge.latest_versions(_ledger(spark, data_dir).table("actuals"))
+    return matching.pair_reversals(cleaning.clean(latest))
+
+
+def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every ledger row that one of two exports holds more often than the other, with both counts."""
+    return differences.row_differences(old, new)
+
+
 def pnl_vintages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each month's P&L as it was known at every later month-end, published as a table."""
     return publish(restatement.pnl_vintages(_ledger(spark, data_dir)), "pnl_vintages", out_dir=out_dir)
@@ -496,21 +531,59 @@ def report_json_roundtrip(spark: SparkSession, data_dir: str, start=REPORT_START
 # ---- CSV exports ------------------------------------------------------------------------------
 
 
-def ingest_ledger_exports(spark: SparkSession, paths: dict) -> DataFrame:
-    """Read the four CSV exports, clean them and publish the cleaned tables.
+def _publish_clean_exports(
+    spark: SparkSession, paths: dict, month_formats: Sequence[str], multi_line: bool, out_dir: str
+) -> dict[str, DataFrame]:
+    """Write every exported table cleaned to ``<out_dir>/<table>`` and its invalid-month rows, with their
+    raw values, to ``<out_dir>/<table>_quarantine``; returns the cleaned tables read back."""
+    ledger = Ledger(**read_ledger_exports(spark, paths, multi_line), month_formats=month_formats)
+    for name in paths:
+        write_table(ledger.clean(name), f"{out_dir}/{name}")
+        write_table(ledger.quarantine(name), f"{out_dir}/{name}_quarantine")
+    return {name: spark.read.schema(clean_schema(RAW[name])).parquet(f"{out_dir}/{name}") for name in paths}
+
+
+def ingest_ledger_exports(
+    spark: SparkSession, paths: dict, multi_line: bool = False, out_dir: str | None = None
+) -> DataFrame:
+    """Read the four CSV exports, clean them under the month rule and publish the cleaned tables.
+
+    ``paths`` maps actuals, budget, fx and cash to their CSV file or folder; ``multi_line`` allows line
+    breaks inside fields.  Returns the cleaned actuals.
+    """
+    return _publish_clean_exports(spark, paths, (), multi_line, out_dir or new_run_dir(spark, "ingest_ledger_csv"))["actuals"]
+
+
+def ingest_spreadsheet_exports(
+    spark: SparkSession,
+    paths: dict,
+    month_formats: Sequence[str] = SPREADSHEET_FORMATS,
+    multi_line: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the cleaned tables of exports whose months are spreadsheet dates or month names.
+
+    ``month_formats`` are tried in order on months that are not in the ledger's own form.  Returns one
+    row per cleaned row of any table: its table, its id and the month it was read as, for checking.
+    """
+    out_dir = out_dir or new_run_dir(spark, "ingest_spreadsheet_ledger")
+    cleaned = _publish_clean_exports(spark, paths, month_formats, multi_line, out_dir)
+    months = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).alias("row_id"), "month") for name, df in cleaned.items()]
+    return reduce(DataFrame.unionByName, months)
+
+
+# ---- report packs -----------------------------------------------------------------------------
+
+
+def month_end_pack(
+    spark: SparkSession, data_dir: str, month=PACK_MONTH, start=PACK_START, end=PACK_MONTH, out_dir: str | None = None
+) -> DataFrame:
+    """The report pack of a month: one headed file per report in ``out_dir`` (a new folder), and all figures.
 
-    ``paths`` maps actuals, budget, fx and cash to their CSV file or folder.  Actuals, budget and
-    cash are published under the month rule (invalid-month rows written aside); fx is published as
-    read, since its cleaning happens when the rate lookup is built.  Returns the cleaned actuals.
+    Trends run from ``start`` to ``end``.  Returns a row per report line and figure.
     """
-    raw = read_ledger_exports(spark, paths)
-    ledger = Ledger(**raw)
-    run = new_run_dir(spark, "ingest_ledger_csv")
-    for name in ("actuals", "budget", "cash"):
-        write_table(ledger.clean(name), f"{run}/{name}")
-        write_table(ledger.quarantine(name), f"{run}/{name}_quarantine")
-    write_table(raw["fx"], f"{run}/fx")
-    return spark.read.schema(clean_schema(RAW["actuals"])).parquet(f"{run}/actuals")
+    reports = pack.month_end_reports(_ledger(spark, data_dir), month, start, end)
+    return pack.publish_pack(reports, out_dir or new_run_dir(spark, "month_end_pack"))
 
 
 # ---- keyed merges -----------------------------------------------------------------------------

@@ -8,6 +8,8 @@ only sees rows that matter.  The FX lookup is built and size-checked once per le
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finledger.functions import accounts as A
@@ -24,6 +26,7 @@ class Ledger:
         cash: DataFrame | None = None,
         questions: DataFrame | None = None,
         on_missing: str = "one",
+        month_formats: Sequence[str] = (),
     ):
         self.raw = {
             "actuals": actuals,
@@ -35,6 +38,7 @@ class Ledger:
         self._lookup = None
         self._source = None
         self.on_missing = on_missing
+        self.month_formats = month_formats
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, names=("actuals", "budget", "fx", "cash", "questions")):
@@ -65,10 +69,10 @@ class Ledger:
                 raw = raw.where(cond)
         if month is not None:
             start = end = month
-        return cleaning.clean(raw, start, end)
+        return cleaning.clean(raw, start, end, self.month_formats)
 
     def quarantine(self, name: str) -> DataFrame:
-        return cleaning.quarantine(self.table(name))
+        return cleaning.quarantine(self.table(name), self.month_formats)
 
     # ---- exchange rates -------------------------------------------------------------------
 

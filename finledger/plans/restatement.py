@@ -144,6 +144,60 @@ def pnl_correction_bridge(ledger: Ledger) -> DataFrame:
     return months.select("month", F.inline(F.array(*steps)))
 
 
+def rates_as_known(fx_clean: DataFrame) -> DataFrame:
+    """The rate known for each currency and month over time: currency, month, known_from, known_until, known_rate.
+
+    At any moment it is the newest month's rate, up to the month asked for, of those loaded by then; a
+    month's last load counts.  ``known_until`` is null for what is known now.  Months run to the newest
+    one with a rate, whose row also serves later months.
+    """
+    rates = fx_clean.where(F.col("rate_to_usd").isNotNull())
+    newest = rates.agg(F.max("month").alias("newest")).scalar()
+    served = rates.withColumn("for_month", F.explode(months_between(F.col("month"), newest)))
+    in_order = Window.partitionBy("currency", "for_month").orderBy("loaded_at")
+    loaded_by_then = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.max(F.struct("month", "loaded_at", "rate_id", "rate_to_usd")).over(loaded_by_then)
+    steps = served.select("currency", F.col("for_month").alias("month"), F.col("loaded_at").alias("known_from"), best["rate_to_usd"].alias("known_rate")).distinct()
+    return steps.withColumn("known_until", F.lead("known_from").over(Window.partitionBy("currency", "month").orderBy("known_from")))
+
+
+def with_posting_rate(lines: DataFrame, fx_clean: DataFrame) -> DataFrame:
+    """``lines`` with ``posting_rate``: the rate known for their month when they were posted (null: none).
+
+    Currency and month match exactly and the moment lies in one interval, so each line meets one row.
+    The intervals are broadcast if few enough: a common currency's lines then stay where they are.
+    """
+    known = rates_as_known(fx_clean).select(*[F.col(c).alias(f"_{c}") for c in ("currency", "month", "known_from", "known_until", "known_rate")])
+    newest = fx_clean.where(F.col("rate_to_usd").isNotNull()).agg(F.max("month").alias("newest")).scalar()
+    then = (F.col("posted_at") >= F.col("_known_from")) & (F.col("_known_until").isNull() | (F.col("posted_at") < F.col("_known_until")))
+    dated = lines.withColumn("_rate_month", F.least("month", newest))
+    joined = dated.join(checked_broadcast(known), (F.col("currency") == F.col("_currency")) & (F.col("_rate_month") == F.col("_month")) & then, "left")
+    rate = F.when(F.col("currency") == "USD", F.lit(1).cast(RATE)).otherwise(F.col("_known_rate"))
+    return joined.select(*lines.columns, rate.alias("posting_rate"))
+
+
+def fx_posting_effect(latest: DataFrame, lookup: DataFrame, fx_clean: DataFrame) -> DataFrame:
+    """What rates loaded or revised after posting changed, per month, currency and account class.
+
+    ``latest`` holds the last version of every journal line.  Lines without a value in US dollars are
+    left out; those posted before any rate was known are counted but in neither sum.
+    """
+    lines = correct_lines(cleaning.clean(latest), lookup).where(F.col(EXACT_USD).isNotNull())
+    priced = F.col("posting_rate").isNotNull()
+    sums = with_posting_rate(lines, fx_clean).groupBy("month", "currency", "account_class").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(~priced).alias("unpriced_lines"),
+        exact_sum(F.col("amount") * F.col("posting_rate"), priced).alias("posted"),
+        exact_sum(EXACT_USD, priced).alias("final"),
+    )
+    return sums.select(
+        "month", "currency", "account_class", "line_count", "unpriced_lines",
+        F.col("posted").cast("double").alias("posted_usd"),
+        F.col("final").cast("double").alias("final_usd"),
+        (F.col("final") - F.col("posted")).cast("double").alias("effect_usd"),
+    )
+
+
 def pnl_vintages(ledger: Ledger) -> DataFrame:
     """Each accounting month's profit and loss as known at its own and every later month-end.
 

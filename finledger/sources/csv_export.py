@@ -37,6 +37,6 @@ def read_ledger_csv(spark: SparkSession, path: str, table: str, multi_line: bool
     return df.dropna(how="all")
 
 
-def read_ledger_exports(spark: SparkSession, paths: dict) -> dict:
+def read_ledger_exports(spark: SparkSession, paths: dict, multi_line: bool = False) -> dict:
     """``{table: raw DataFrame}`` for the given ``{table: path}``."""
-    return {t: read_ledger_csv(spark, p, t) for t, p in paths.items()}
+    return {t: read_ledger_csv(spark, p, t, multi_line) for t, p in paths.items()}
