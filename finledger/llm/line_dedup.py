@@ -35,6 +35,8 @@ SPARK_HASH_SEED = 42
 CROWDED = 8
 #: Lines with a rare shingle in common are compared in blocks of about this many.
 BLOCK = 1000
+#: Lines of a block that are compared with the others in one go.
+COMPARED_ROWS = 64
 #: Shingles are counted by this many leading bits of their hash; the counts only order them.
 COUNTED_BITS = 20
 
@@ -43,10 +45,6 @@ FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, np.uint32)
 KEY = ["id", "text_hash"]
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
-
-
 def shingle_hashes(lines: list[str], factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray]:
     """Polynomial hashes of the shingles of all lines, one line after the other, and their number in each."""
     points = np.frombuffer("\n".join([x.ljust(SHINGLE, "\0") for x in lines]).encode("utf-32-le", "replace"), np.uint32)
@@ -108,7 +106,9 @@ def candidate_pairs(group: pa.Table) -> pa.Table:
 
     Lines of crowded buckets are also paired with themselves, which marks them.
     """
-    links = np.unique(np.frombuffer(b"".join(group["links"].to_pylist()), LINK))
+    links = np.frombuffer(b"".join(group["links"].to_pylist()), LINK)
+    links = links[np.argsort(links["key"].astype(np.uint64) << np.uint64(32) | links["line"].view(np.uint64) >> np.uint64(32))]
+    links = links[np.concatenate([[True], links[1:] != links[:-1]])]
     sizes = np.unique(links["key"], return_counts=True)[1]
     crowded = np.repeat(sizes > CROWDED, sizes)
     many, links = links[crowded], links[~crowded]
@@ -133,6 +133,16 @@ def long_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes * np.uint64(0xD6E8FEB86659FD93), counts
 
 
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each line as sorted hashes of 48 bits, for up to 65536 lines at a time."""
+    hashes, counts = long_hashes(lines)
+    bits = np.uint64(48)
+    packed = np.sort(np.repeat(np.arange(len(lines), dtype=np.uint64), counts) << bits | hashes >> (np.uint64(64) - bits))
+    packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])]
+    cuts = np.searchsorted(packed, np.arange(1, len(lines), dtype=np.uint64) << bits)
+    return np.split(packed & ((np.uint64(1) << bits) - np.uint64(1)), cuts)
+
+
 def shingle_counts(lines: DataFrame) -> np.ndarray:
     """How often shingles occur in ``lines`` (line, written), by the leading bits of their hash."""
 
@@ -188,7 +198,7 @@ def with_sketches(lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(long_hashes([x])[0]) for x in batch.column(1).to_pylist()]
+            sets = shingle_sets(batch.column(1).to_pylist()) if batch.num_rows else []
             bits = [np.packbits(np.bincount((x & np.uint64(1023)).astype(np.int64), minlength=1024) & 1).tobytes() for x in sets]
             columns = [*batch.columns, pa.array([len(x) for x in sets], pa.int64()), pa.array(bits, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["line", "written", "component", "size", "bits"])
@@ -203,19 +213,25 @@ def links_in_block(block: list[tuple[int, int, bool, str, int, bytes]]) -> Itera
     The block holds (line, component, shorter, written, size, bits) of each line.
     """
     block = sorted(block, key=lambda x: x[4])
-    names, texts = [x[0] for x in block], [x[3] for x in block]
+    names, place = [x[0] for x in block], np.arange(len(block))
     shorter, sizes = np.array([x[2] for x in block]), np.array([x[4] for x in block])
     bits = np.frombuffer(b"".join([x[5] for x in block]), np.uint64).reshape(len(block), -1)
     group = np.array([x[1] for x in block])
-    for i in range(1, len(block)):
-        least = np.searchsorted(sizes, SIMILARITY * sizes[i] - 1e-6)
-        others = least + np.flatnonzero(shorter[least:i] & (group[least:i] != group[i]))
-        differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[others] + sizes[i]) + 1e-6
-        for k in others[differ <= most]:
-            if group[k] != group[i] and similar(shingles(texts[k]), shingles(texts[i])):
-                group[group == group[k]] = group[i]
-                yield names[k], names[i]
+    for start in range(0, len(block), COMPARED_ROWS):
+        rows, end = slice(start, start + COMPARED_ROWS), start + COMPARED_ROWS
+        near = shorter[:end] & (group[:end] != group[rows, None]) & (place[:end] < place[rows, None])
+        i, k = np.nonzero(near & (sizes[:end] >= SIMILARITY * sizes[rows, None] - 1e-6))
+        i += start
+        differ = np.bitwise_count(bits[i] ^ bits[k]).sum(axis=1, dtype=np.int64)
+        near = differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[i] + sizes[k]) + 1e-6
+        if not near.any():
+            continue
+        compared = np.unique([i[near], k[near]]).tolist()
+        sets = dict(zip(compared, shingle_sets([block[x][3] for x in compared])))
+        for one, other in zip(i[near].tolist(), k[near].tolist()):
+            if group[one] != group[other] and similar(sets[one], sets[other]):
+                group[group == group[other]] = group[one]
+                yield names[other], names[one]
 
 
 def crowded_links(lines: DataFrame) -> DataFrame:
@@ -258,9 +274,13 @@ def written_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     return written.select(F.xxhash64("written").alias("line"), "written")
 
 
-def similar(x: set[str], y: set[str]) -> bool:
-    common = len(x & y)
-    return common >= SIMILARITY * (len(x) + len(y) - common)
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets of shingles, given as sorted hashes, reach the similarity."""
+    if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]))
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common >= SIMILARITY * (len(both) - common)
 
 
 def alike(pairs: DataFrame) -> DataFrame:
@@ -268,9 +288,13 @@ def alike(pairs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            keep = [similar(shingles(one), shingles(two)) for one, two in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                one, two = part.column(2).to_pylist(), part.column(3).to_pylist()
+                texts = list(dict.fromkeys(one + two))
+                sets = dict(zip(texts, shingle_sets(texts)))
+                keep = [similar(sets[x], sets[y]) for x, y in zip(one, two)]
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.select("a", "b", "one", "two").mapInArrow(run, "a bigint, b bigint")
 

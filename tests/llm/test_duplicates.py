@@ -10,6 +10,10 @@ from finledger.llm.components import connected_components
 from tests.llm.corpora import SPACE, copied_texts, table
 
 
+def shingles(line):
+    return {line[i : i + 7] for i in range(max(1, len(line) - 6))}
+
+
 def groups_of(n, linked):
     """Smallest member of each node's component, comparing all pairs."""
     root = list(range(n))
@@ -69,7 +73,7 @@ def test_repeated_lines(spark):
     texts = copied_texts()
     places = [(i, k, x) for i, t in enumerate(texts) for k, x in enumerate(t.split("\n")) if x.strip(SPACE)]
     lines = sorted({x for *_, x in places})
-    sets = [line_dedup.shingles(x) for x in lines]
+    sets = [shingles(x) for x in lines]
     component = groups_of(len(lines), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
     first = {}
     for i, k, x in places:
@@ -88,7 +92,7 @@ def test_alike_lines_of_one_template(spark, monkeypatch):
     for line in lines[:100]:
         k = pick.randrange(70, 100)
         lines.append(f"{line[:k]}#{line[k + 1 : k + 4]}#{line[k + 5 :]}")
-    sets = [line_dedup.shingles(x) for x in lines]
+    sets = [shingles(x) for x in lines]
     component = groups_of(len(lines), lambda i, j: len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
     assert len(set(component)) == 250
     found = line_dedup.remove_repeated_lines(table(spark, lines)).where("n_lines_removed = 0").collect()
