@@ -9,6 +9,7 @@ verdict.
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,15 @@ BOILERPLATE = re.compile(
 )
 #: Separators of menus and breadcrumbs, standing between short labels.
 MENU = re.compile(r"[|>»•·›]")
-PUNCTUATION = re.compile(r"[^\w\s]")
-ENDS = tuple(".!?…:;,\"'”’»)]。！？।؟")
+#: Punctuation and symbols, but also the vowel signs of many scripts; Unicode categories tell them apart.
+NO_LETTER = re.compile(r"[^\w\s]")
+#: Marks that end a sentence in any script: Latin, Chinese, Indic, Arabic and Urdu, Armenian, Ethiopic,
+#: Burmese, Khmer and Tibetan.
+STOPS = ".!?。！？।॥؟۔։።။។།"
+SENTENCE_END = re.compile(f"[{STOPS}]")
+ENDS = tuple(STOPS + "…:;,\"'”’»)]")
+#: Thai and Lao are written without such marks.
+WITHOUT_STOPS = re.compile("[\u0e00-\u0eff]")
 
 CLEANED = (
     "cleaned_text string, n_lines bigint, n_lines_removed bigint, lost_share double, "
@@ -45,8 +53,9 @@ def line_fails(line: str) -> bool:
 
     * navigation: at least two menu separators and at most three words between them on average;
     * boilerplate: a short line (up to 30 words) with a phrase of site furniture;
-    * punctuation: a line of ten words or more without any sentence mark, at its end or inside, or
-      a line in which over a quarter of the visible characters are punctuation or symbols.
+    * punctuation: a line of ten words or more without any sentence mark, at its end or inside, in a
+      script that has them, or a line in which over a quarter of the visible characters are
+      punctuation or symbols.
     """
     words = line.split()
     marks = len(MENU.findall(line))
@@ -54,10 +63,11 @@ def line_fails(line: str) -> bool:
         return True
     if len(words) <= 30 and BOILERPLATE.search(line.lower()):
         return True
-    if len(words) >= 10 and not line.rstrip().endswith(ENDS) and not re.search(r"[.!?。！？।؟]", line):
+    if len(words) >= 10 and not line.rstrip().endswith(ENDS) and not SENTENCE_END.search(line) and not WITHOUT_STOPS.search(line):
         return True
     visible = sum(map(len, words))
-    return 4 * len(PUNCTUATION.findall(line)) > visible
+    signs = NO_LETTER.findall(line)
+    return 4 * len(signs) > visible and 4 * sum(unicodedata.category(c)[0] in "PS" for c in signs) > visible
 
 
 def repeated_words(words: list[bytes]) -> int:
