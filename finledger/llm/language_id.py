@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.llm.text_map import add_text_columns
@@ -103,20 +103,24 @@ class LanguageModel:
         return best, sure * support[best] / (len(languages) - 1)
 
 
-def train(labelled: DataFrame, sample_texts: int = 3000, max_languages: int = 200) -> LanguageModel:
-    """A model of the languages in ``labelled`` (text, lang).
+def train(labelled: DataFrame, sample_texts: int = 3000, least_texts: int = 10) -> LanguageModel:
+    """A model of all languages in ``labelled`` (text, lang).
 
-    About ``sample_texts`` texts at most are used, as many of each of the ``max_languages`` most
-    frequent languages, chosen by a hash of the text; their features (16 KB each) are gathered and
-    the machines fitted where the job is started.  Rows without a letter or language are not used.
-    Without any labelled text the model knows no language.
+    ``sample_texts`` different texts at most are used, as many of each language, but up to
+    ``least_texts`` of each however many languages there are.  They are chosen by a hash of the text;
+    their features (16 KB each) are gathered and the machines fitted where the job is started.  Rows
+    without a letter or language are not used.  Without any labelled text the model knows no language.
     """
-    usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("place")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    found = usable.groupBy("lang").agg(F.approx_count_distinct("place").alias("texts")).collect()  # a row for each language
     if not found:
         return LanguageModel()
-    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], sample_texts / len(found) / r["count"])])
-    sample = usable.where(F.abs(F.xxhash64("text") % 1_000_000) / 1e6 < F.element_at(share, F.col("lang")))
+    most = max(least_texts, sample_texts // len(found))
+    # A hash lets about four times as many texts through; the exact number is then taken of different ones.
+    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], 4 * most / max(r["texts"], 1))])
+    drawn = usable.where(F.abs(F.col("place") % 1_000_000) / 1e6 < F.element_at(share, F.col("lang")))
+    in_turn = Window.partitionBy("lang").orderBy("place")
+    sample = drawn.dropDuplicates(["lang", "place"]).withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= most)
     packed = add_text_columns(sample, "text", "x binary", lambda: lambda text: (features(text).astype("<f4").tobytes(),))
     rows = sorted(packed.select("lang", "x").collect())
     names = np.array([r["lang"] for r in rows])
