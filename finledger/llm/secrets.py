@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +36,16 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 CODE_ESCAPES = re.compile(
-    r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
+    r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});|\\([nr])"
 )
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The same over several lines, as encoders wrap it.
 WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)+={0,2}")
 BASE64_DIGIT = re.compile(r"[A-Za-z0-9+/_-]")
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
-#: A compressed layer that unpacks to more than this is left alone as a decompression bomb.
-MAX_UNPACKED = 64 << 20
+#: Compressed layers are unpacked and scanned in blocks of so many bytes, each with the end of the one
+#: before it, so archives of any size take little memory.
+BLOCK, OVERLAP = 4 << 20, 4096
 
 FINDINGS = "findings array<struct<kind:string,start:int,end:int,layer:int>>"
 
@@ -88,6 +90,8 @@ def url_characters(run: str) -> list[tuple[str, int, int]]:
 
 
 def escaped_character(m: re.Match) -> list[tuple[str, int, int]]:
+    if m[7]:  # a line break, as JSON writes it
+        return [("\n" if m[7] == "n" else "\r", 0, 2)]
     code = int(m[6]) if m[6] else int(next(g for g in m.groups() if g), 16)
     known = code < 0x110000 and not 0xD800 <= code < 0xE000
     return [(chr(code) if known else "�", 0, len(m[0]))]
@@ -112,38 +116,72 @@ def unescape(layer: Layer, pattern: re.Pattern, characters) -> Iterator[Layer]:
         )
 
 
-def unpack(data: bytes) -> bytes | None:
-    """What a gzip, zlib, bzip2 or xz stream holds; None if the data is no such stream."""
+def decompressor(data: bytes):
+    """The decompressor for data that begins like a gzip, zlib, bzip2 or xz stream, else None."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0):
-        stream = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        stream = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        stream = lzma.LZMADecompressor()
-    else:
-        return None
+        return zlib.decompressobj(wbits=47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def unpacked(stream, blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """What a stream holds, in blocks of at most ``BLOCK`` bytes, as far as it can be read."""
     try:
-        out = stream.decompress(data, MAX_UNPACKED + 1)
+        for data in blocks:
+            while not stream.eof:
+                out = stream.decompress(data, BLOCK)
+                if out:
+                    yield out
+                data = getattr(stream, "unconsumed_tail", b"")  # the others keep their input
+                if not data and (len(out) < BLOCK or getattr(stream, "needs_input", False)):
+                    break
+            if stream.eof:
+                return
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    return out if len(out) <= MAX_UNPACKED else None
+        return
 
 
-def decoded_text(data: bytes) -> tuple[str, np.ndarray]:
-    """``data`` as UTF-16 or else UTF-8 text, and the number of bytes of each character.
+def innermost(data: bytes) -> Iterator[bytes]:
+    """The contents of compressed data in blocks, however often it was compressed.
 
-    Bytes that stand for no character become replacement characters, so the rest can be scanned.
+    Archives that come back to what they were unpacked from hold nothing.
+    """
+    blocks, seen = iter([data]), set()
+    while first := next(blocks, b""):
+        if (digest := hashlib.sha256(first).digest()) in seen:
+            return
+        seen.add(digest)
+        stream = decompressor(first)
+        if stream is None:
+            yield first
+            yield from blocks
+            return
+        blocks = unpacked(stream, chain([first], blocks))
+
+
+def decoded_text(data: bytes) -> tuple[str, bool]:
+    """``data`` as UTF-16 or else UTF-8 text, and whether it is UTF-16.
+
+    Bytes that stand for no character become surrogates, so the rest can be scanned.
     """
     half = len(data) // 2
     little, big = data[1::2].count(0), data[::2].count(0)
     if data[:2] in (b"\xff\xfe", b"\xfe\xff") or max(little, big) > 0.4 * half > 0 and min(little, big) < 0.1 * half:
         order = "be" if data[:2] == b"\xfe\xff" or (data[:2] != b"\xff\xfe" and big > little) else "le"
-        text = data[: 2 * half].decode(f"utf-16-{order}", "surrogatepass")
-        sizes = [4 if c > "\uffff" else 2 for c in text]
-    else:
-        text = data.decode("utf-8", "surrogateescape")
-        sizes = [1 if "\ud800" <= c <= "\udfff" else len(c.encode()) for c in text]
-    return re.sub("[\ud800-\udfff]", "\ufffd", text), np.array(sizes, np.int64)
+        return data[: 2 * half].decode(f"utf-16-{order}", "surrogatepass"), True
+    return data.decode("utf-8", "surrogateescape"), False
+
+
+def byte_sizes(text: str, utf16: bool) -> np.ndarray:
+    """How many bytes of the data each character of the decoded text stands for."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    if utf16:
+        return np.where(points > 0xFFFF, 4, 2)
+    sizes = 1 + (points > 0x7F) + (points > 0x7FF).astype(np.int64) + (points > 0xFFFF)
+    return np.where((points >= 0xD800) & (points < 0xE000), 1, sizes)
 
 
 def base64_layers(layer: Layer) -> Iterator[Layer]:
@@ -156,15 +194,14 @@ def base64_layers(layer: Layer) -> Iterator[Layer]:
             digits = digits[: len(digits) - (len(digits) % 4 == 1)]
             data = base64.b64decode(digits + "=" * (-len(digits) % 4))
             for stream in PACKED.finditer(data):
-                inner, packed = data[stream.start() :], None
-                while (inner := unpack(inner)) and inner != packed:
-                    packed = inner
-                if packed:  # its characters come from the stream as a whole
-                    text, _ = decoded_text(packed)
-                    starts = np.full(len(text), layer.starts[at[stream.start() * 4 // 3]])
-                    yield Layer(text, starts, np.full(len(text), layer.ends[m.end() - 1]), layer.depth + 1)
-            text, size = decoded_text(data)
+                start, end, before = layer.starts[at[stream.start() * 4 // 3]], layer.ends[m.end() - 1], b""
+                for block in innermost(data[stream.start() :]):  # its characters come from the stream as a whole
+                    text, _ = decoded_text(before + block)
+                    yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), layer.depth + 1)
+                    before = block[-OVERLAP:]
+            text, utf16 = decoded_text(data)
             if text:
+                size = byte_sizes(text, utf16)
                 last = np.cumsum(size)
                 starts = layer.starts[at[(last - size) * 4 // 3]]
                 ends = layer.ends[at[np.minimum(-(-last * 4 // 3), len(at)) - 1]]
@@ -183,18 +220,22 @@ def scan_text(text: str | None) -> list[dict]:
     """All findings of a text in order of start, then kind; layer 0 is the text as it stands."""
     text = text or ""
     found = {x: 0 for x in find_secrets(text)}
-    seen: set[tuple[str, int, int]] = set()
+    seen: dict[tuple[bytes, int, int], int] = {}  # the least depth of each layer
     places = np.arange(len(text))
-    work = deque([Layer(text, places, places + 1, 0)])
+    work = [decoded_layers(Layer(text, places, places + 1, 0))]
     while work:
-        for layer in decoded_layers(work.popleft()):
-            key = (layer.text, int(layer.starts[0]), int(layer.ends[-1]))
-            if key in seen:
-                continue
-            seen.add(key)
-            work.append(layer)
-            for kind, start, end in find_secrets(layer.text):
-                found.setdefault((kind, int(layer.starts[start]), int(layer.ends[end - 1])), layer.depth)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.starts[0]), int(layer.ends[-1]))
+        if seen.get(key, layer.depth + 1) <= layer.depth:
+            continue
+        seen[key] = layer.depth
+        work.append(decoded_layers(layer))
+        for kind, start, end in find_secrets(layer.text):
+            place = (kind, int(layer.starts[start]), int(layer.ends[end - 1]))
+            found[place] = min(layer.depth, found.get(place, layer.depth))
     return [
         {"kind": kind, "start": start, "end": end, "layer": layer}
         for (kind, start, end), layer in sorted(found.items(), key=lambda x: (x[0][1], KINDS.index(x[0][0]), x[0][2]))

@@ -1,8 +1,10 @@
 """Scans, rules, tokens, languages, mixing and fingerprints on small made-up texts."""
 
 import base64
+import bz2
 import gzip
 import hashlib
+import json
 import os
 import random
 import urllib.parse
@@ -63,6 +65,38 @@ def test_secret_beside_unprintable_characters(odd):
         assert "assign" in {f["kind"] for f in secrets.scan_text(base64.b64encode(data).decode())}
 
 
+@pytest.mark.parametrize("compress", [gzip.compress, lambda data: bz2.compress(data, 1)])
+def test_secret_at_the_end_of_a_huge_layer(compress):
+    data = compress(compress(b"nothing to see here\n" * 5_000_000 + b"password = madeup4tests"))
+    assert [f["kind"] for f in secrets.scan_text(f"archive: {encoded(data)}")] == ["assign"]
+
+
+def test_secret_across_two_blocks(monkeypatch):
+    monkeypatch.setattr(secrets, "BLOCK", 100)
+    for before in range(60, 100):
+        packed = gzip.compress(b"-" * before + b" password = madeup4tests " + b"-" * 200)
+        assert "assign" in {f["kind"] for f in secrets.scan_text(encoded(packed))}
+
+
+def test_archives_that_hold_each_other_end(monkeypatch):
+    """Two made-up archives, each of which unpacks to the other."""
+
+    class Swap:
+        eof = False
+
+        def decompress(self, data, most):
+            self.eof = True
+            return b"BZh2" if data == b"BZh1" else b"BZh1"
+
+    monkeypatch.setattr(secrets, "decompressor", lambda data: Swap())
+    assert list(secrets.innermost(b"BZh1")) == []
+
+
+def test_secret_in_base64_inside_json():
+    wrapped = json.dumps({"key": base64.encodebytes(b"x" * 50 + b" password = madeup4tests and more").decode()})
+    assert "\\n" in wrapped and "assign" in {f["kind"] for f in secrets.scan_text(wrapped)}
+
+
 def test_plain_secrets_by_the_letter():
     text = 'Api_Key = "abc12" TOKEN:abcdef AKIA' + "Z" * 16 + " " + "0f" * 12 + " " + "0f" * 11  # made up for the test
     assert [(f["kind"], text[f["start"] : f["end"]]) for f in secrets.scan_text(text)] == [
@@ -107,6 +141,15 @@ def test_held_out_languages(spark):
     assert model.predict("42!") == ("und", 0.0)
 
 
+def test_every_labelled_language_is_learnt(spark):
+    """Made-up languages, more than there is room for in the sample; one text is repeated very often."""
+    letters = [chr(0x4E00 + 7 * i) for i in range(40)]
+    rows = [(f"{c}{c} {c}{d} {d}{c}", f"x{i:03}") for i, c in enumerate(letters) for d in letters[:3]]
+    docs = spark.createDataFrame(rows + rows[:1] * 500, "text string, lang string")
+    model = language_id.train(docs, sample_texts=50, least_texts=2)
+    assert sorted(x for family in model.languages.values() for x in family) == sorted({lang for _, lang in rows})
+
+
 def test_mix_meets_its_targets(spark):
     docs = table(spark, copied_texts(n=120))
     rows = mixing.mix_sources(docs).collect()
@@ -160,3 +203,22 @@ def test_quality_statistics_and_line_rules():
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     assert repeated == len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)})
     assert quality_rules.clean_text(None)[1:] == (0, 0, 0.0, 0, 0, 0, 0, 0)
+
+
+@pytest.mark.parametrize(
+    "prose",
+    [  # ordinary sentences in Hindi, Bengali, Tamil, Thai, Urdu and Burmese
+        "हमारे गाँव के पास एक पुरानी नदी बहती है जहाँ बच्चे हर शाम खेलने जाते हैं।",
+        "আমাদের গ্রামের পাশে একটি পুরানো নদী আছে যেখানে শিশুরা প্রতিদিন বিকেলে খেলতে যায়।",
+        "எங்கள் கிராமத்தின் அருகில் ஒரு பழைய ஆறு ஓடுகிறது அங்கு குழந்தைகள் தினமும் மாலையில் விளையாடுகிறார்கள்.",
+        "เมื่อวานนี้ ฉันไปตลาด กับแม่ เราซื้อผัก ผลไม้ และปลา แล้วกลับบ้าน ทำอาหารเย็น กินด้วยกัน ทั้งครอบครัว อย่างมีความสุข",
+        "ہمارے گاؤں کے پاس ایک پرانا دریا بہتا ہے جہاں بچے ہر شام کھیلنے جاتے ہیں۔",
+        "ကျွန်တော် တို့ ရွာ အနီး တွင် မြစ် တစ်စင်း ရှိ ပြီး ကလေး များ ညနေတိုင်း ကစား ကြသည်။",
+    ],
+)
+def test_prose_in_other_scripts_stays(prose):
+    assert not quality_rules.line_fails(prose)
+
+
+def test_lines_of_signs_fail():
+    assert quality_rules.line_fails("== -- ** ++ word == -- **") and quality_rules.line_fails("कखग ।। ॥॥ ।। ॥॥")
