@@ -71,9 +71,8 @@ def with_nearest_rate(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def correct_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Lines of usable months with tidy entity and currency, account class and category, nearest rate
-    and the exact US-dollar amount at it."""
+def spelt_alike(lines: DataFrame) -> DataFrame:
+    """``lines`` with tidy entity and currency, and the account class and category whatever its spelling."""
     account = F.lower(F.regexp_replace("account_category", SPACE_AT_ENDS, ""))
     prefix = A.OPEX_PREFIX.lower()
     account_class = (
@@ -82,7 +81,7 @@ def correct_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         .when(account.startswith(prefix), A.OPEX)
         .otherwise(A.OTHER)
     )
-    tidy = lines.withColumns(
+    return lines.withColumns(
         {
             "entity": F.upper(F.regexp_replace("entity", SPACE_AT_ENDS, "")),
             "currency": F.upper(F.regexp_replace("currency", SPACE_AT_ENDS, "")),
@@ -90,7 +89,11 @@ def correct_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
             "category": F.when(account.startswith(prefix), F.replace(account, F.lit(prefix), F.lit(""))),
         }
     )
-    return with_nearest_rate(tidy, lookup).withColumn(EXACT_USD, F.col("amount") * F.col("rate_to_usd"))
+
+
+def correct_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``spelt_alike`` lines of usable months with the nearest rate and the exact US-dollar amount at it."""
+    return with_nearest_rate(spelt_alike(lines), lookup).withColumn(EXACT_USD, F.col("amount") * F.col("rate_to_usd"))
 
 
 def corrected_actuals(latest: DataFrame, lookup: DataFrame) -> DataFrame:

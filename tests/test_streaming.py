@@ -7,6 +7,7 @@ uses the same output folder and must pick up only the new file.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from finledger import jobs
@@ -105,3 +106,34 @@ def test_table_folder_receiving_part_files(spark, sf001):
     resumed = S.stream_usd_actuals(spark, land, out_dir=out)
     assert 0 < first < resumed.count()
     assert not diff_rows(_rows(resumed), _rows(jobs.usd_actuals(spark, sf001)))
+
+
+def test_backlog_in_steps_resumes_where_it_stopped(spark, sf001):
+    """With a limit of one file, the second of three files fails; the first batch stays and is not repeated."""
+    folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-out-")
+    actuals = read_table(spark, sf001, "actuals")
+    for k in range(3):
+        actuals.where(F.col("entry_id") % 3 == k).coalesce(1).write.parquet(f"{folder}/{k}")
+    (second,) = [f"{folder}/1/{f}" for f in os.listdir(f"{folder}/1") if f.endswith(".parquet")]
+    for k in range(3):  # files are taken in the order of their age
+        for f in os.listdir(f"{folder}/{k}"):
+            os.utime(f"{folder}/{k}/{f}", (1_000_000 + k, 1_000_000 + k))
+    with open(second, "rb") as f:
+        whole = f.read()
+    os.remove(second.replace("part-", ".part-") + ".crc")
+    with open(second, "wb") as f:
+        f.write(b"corrupted for the test")
+    os.utime(second, (1_000_001, 1_000_001))
+    fx_path = f"{sf001}/fx.parquet"
+    with pytest.raises(Exception):
+        S.usd_actuals_stream(spark, f"{folder}/*", fx_path, out, max_files=1)
+    first = spark.read.parquet(f"{out}/usd_actuals")
+    assert {r[0] for r in first.select(F.col("entry_id") % 3).distinct().collect()} == {0}
+    with open(second, "wb") as f:
+        f.write(whole)
+    os.utime(second, (1_000_001, 1_000_001))
+    resumed = S.usd_actuals_stream(spark, f"{folder}/*", fx_path, out, max_files=1)
+    assert not diff_rows(_rows(resumed), _rows(jobs.usd_actuals(spark, sf001)))
+    aside = spark.read.parquet(f"{out}/usd_actuals").where("not usable")
+    invalid = Ledger(actuals=actuals).quarantine("actuals")
+    assert sorted(aside.select("entry_id", "month_text").collect()) == sorted(invalid.select("entry_id", "month").collect())
