@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from finledger.functions.months import SPREADSHEET_FORMATS
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
-from finledger.operators import cleaning, differences, matching, merge, quality, sketches
+from finledger.operators import cleaning, differences, matching, merge, neighbours, quality, sketches
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
@@ -335,6 +335,15 @@ def fx_posting_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.fx_posting_effect(latest, ledger.fx_lookup(), ledger.clean("fx"))
 
 
+def cost_profile_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five entities that spend their operating expenses most like each one, to compare costs with."""
+    ledger = _ledger(spark, data_dir)
+    lines = restatement.corrected_actuals(merge.latest_versions(ledger.table("actuals")), ledger.fx_lookup())
+    spent = lines.where(F.col("account_class") == "opex").groupBy("entity", "category").agg(F.sum(F.col("amount") * F.col("rate_to_usd")).alias("usd"))
+    profiles = materialize(neighbours.unit_vectors(spent.where("usd IS NOT NULL"), "entity", "category", "usd"), "cost_profiles")
+    return neighbours.most_similar(profiles).withColumnsRenamed({"name": "entity", "peer": "peer_entity"})
+
+
 def reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings paired with the postings that cancel them, to see which months both distort."""
     latest = merge.latest_versions(_ledger(spark, data_dir).table("actuals"))
