@@ -116,10 +116,10 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """(doc_id, text_hash, fingerprint, component_id): one row for each row of ``docs``.
+    """(doc_id, text_hash, fingerprint, component, component_id): one row for each row of ``docs``.
 
-    ``component_id`` is the smallest doc_id that can be reached over links, the document's own
-    included.  Texts without words have fingerprint 0 and are linked like any other; null doc_ids
+    ``component`` names the group by one of its fingerprints, ``component_id`` by a document: it is
+    the smallest doc_id that can be reached over links, the document's own included.  Texts without words have fingerprint 0 and are linked like any other; null doc_ids
     are linked but never name a component that has another; repeated rows share a component; an
     empty table stays empty.  ``text_hash`` tells apart rows that share a doc_id.
     """
@@ -129,15 +129,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     groups = connected_components(link_fingerprints(marked, radius))
     labelled = firsts.join(groups, F.col("node") == F.col("fingerprint"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return marked.join(labelled.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id"
+    return marked.join(labelled.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates: that of smallest doc_id."""
+    """``docs`` with one document left of each group of near duplicates: that of smallest doc_id.
+
+    A document without an id goes before others of its group, and documents that all lack one are told
+    apart by their texts.  Null texts are alike, as are empty ones; an empty table stays empty.
+    """
     found = near_duplicates(docs, shingle_words, radius)
-    kept = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
+    kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
         F.col("kept.doc_id").alias("kept_doc"), F.col("kept.text_hash").alias("kept_hash")
     )
     same = F.col("doc_id").eqNullSafe(F.col("kept_doc")) & (F.xxhash64("text") == F.col("kept_hash"))

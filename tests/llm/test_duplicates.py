@@ -50,6 +50,13 @@ def test_near_duplicates(spark):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(expected))
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    texts = [(None, "An apple fell from the old tree by the river."), (None, "Nobody heard the train leave that evening."), (4, "Rain again, all week long, says the baker.")]
+    rows = [*texts, texts[0], (9, texts[2][1]), (None, None), (None, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(r) for r in kept} - {(None, None), (None, "")} == set(texts) and len(kept) == 4
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CROWDED", 2)
     prints = [0, 1, 3, 7, 15 << 3, 1 << 63, 1 << 62 | 1 << 40 | 1 << 20, (1 << 50) - 1, (1 << 50) - 4]
