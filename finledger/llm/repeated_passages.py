@@ -147,12 +147,17 @@ def all_pieces(keyed: DataFrame, parts: int) -> DataFrame:
                 every, part = every[order], part[order]
                 heads = group_heads(part) if len(every) else np.empty(0, np.int64)
                 ends = np.append(heads[1:], len(every))
-                documents = np.stack([ids, batch.column(1).to_numpy()]).astype("<i8").tobytes()
+                # Each part gets the keys of the documents that its pieces come from, and no others.
+                keys, documents, packed = np.stack([ids, batch.column(1).to_numpy()]).astype("<i8"), [], []
+                for a, b in zip(heads, ends):
+                    rows, every["row"][a:b] = np.unique(every["row"][a:b], return_inverse=True)
+                    documents.append(keys[:, rows].tobytes())
+                    packed.append(every[a:b].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(part[heads], pa.int32()),
-                        pa.array([documents] * len(heads), pa.binary()),
-                        pa.array([every[a:b].tobytes() for a, b in zip(heads, ends)], pa.binary()),
+                        pa.array(documents, pa.binary()),
+                        pa.array(packed, pa.binary()),
                     ],
                     ["part", "documents", "pieces"],
                 )
