@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 #: What words are made of: everything but the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Buckets that the documents of a source are spread over by their keys.
-BUCKETS = 2048
+#: A source's documents are spread by their keys over as many buckets as hold about this many each if
+#: all documents were its own.
+BUCKET_ROWS = 5000
 
 
 def text_quality(size: Column) -> Column:
@@ -75,11 +76,12 @@ def mix_sources(
     docs = docs.drop("size", "source_size", "target", "taken", *[c for c in docs.columns if c.lower().startswith("mix_")])
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = docs.withColumn("size", size)
+    buckets = docs.count() // BUCKET_ROWS + 1
     uniform = (F.abs(F.xxhash64("doc_id", "text") % (1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
     weight = quality if quality is not None else text_quality(F.col("size"))
     keyed = (
         sized.withColumn("mix_key", -F.log(uniform) / weight)
-        .withColumn("mix_bucket", F.floor((1 - F.exp(-F.col("mix_key"))) * BUCKETS).cast("int"))
+        .withColumn("mix_bucket", F.floor((1 - F.exp(-F.col("mix_key"))) * buckets).cast("bigint"))
         .withColumn("mix_source", F.col("source"))
         .withColumn("mix_group", F.concat_ws("=", F.lit("source"), F.col("source")))  # joins null with null
     )
