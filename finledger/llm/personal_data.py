@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,6 +38,8 @@ NUMBER_LIKE = re.compile(r"[0-9\s().+/-]+")
 JOINED = re.compile(r"[.@+_-]\w")
 #: Longest segment that the dynamic program considers, in tokens.
 MAX_TOKENS = 24
+#: No card or phone number has more digits.
+MAX_DIGITS = 19
 CONTEXT = {
     "phone": re.compile(r"\b(?:phone|tel|call|fax|mobile|cell)\b"),
     "card": re.compile(r"\b(?:card|visa|credit|account|iban)\b"),
@@ -133,6 +137,8 @@ class Lattice:
                 if "\n" in piece or len(piece) > 64:
                     break
                 digits += (b - c) if "0" <= piece[0] <= "9" else 0
+                if digits > MAX_DIGITS and not at_sign:
+                    break
                 at_sign |= piece == "@" or (piece.lower() == "at" and text[c - 1 : c] in ("(", "["))
                 if not piece[-1].isalnum() or (b < len(text) and text[b].isalnum()):
                     continue
@@ -238,10 +244,12 @@ def fit(texts: list[str], rounds: int = 40, rate: float = 0.5, decay: float = 0.
 def train(docs: DataFrame, sample_texts: int = 400, sample_passages: int = 400) -> np.ndarray:
     """Weights fitted to passages of at most ``sample_texts`` texts with digits or at signs.
 
-    The texts are those with the smallest hashes; at most ``sample_passages`` passages of up to a few
-    hundred characters reach the driver.
+    The texts are those with the smallest hashes, which are found without moving any text; at most
+    ``sample_passages`` passages of up to a few hundred characters reach the driver.
     """
-    texts = docs.select("text").where(F.col("text").rlike("[0-9]{2}|@")).orderBy(F.xxhash64("text"), "text").limit(sample_texts)
+    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
+    smallest = hashed.where(F.col("text").rlike("[0-9]{2}|@")).select("hash").distinct().orderBy("hash").limit(sample_texts).collect()
+    texts = hashed.where(F.col("hash").isin([r["hash"] for r in smallest])).select("text")
 
     def cut() -> Callable[[str], tuple[list[str]]]:
         return lambda text: ([text[a : min(b, a + 400)] for a, b in passages(text)],)
@@ -256,9 +264,10 @@ def find_entities(text: str | None, weights: np.ndarray) -> list[dict]:
     text = text or ""
     found = {x: True for x in find_by_rule(text)}
     settled = sorted((a, b) for _, a, b in found)
+    starts, reach = [a for a, _ in settled], [0, *accumulate((b for _, b in settled), max)]
     for start, end in passages(text):
         for kind, a, b in Lattice(text, start, end).best(weights):
-            if not any(x < b and a < y for x, y in settled if x < end and y > start):
+            if reach[bisect_left(starts, b)] <= a:  # no pattern finding that begins before b goes beyond a
                 found[kind, a, b] = False
     order = sorted(found.items(), key=lambda x: (x[0][1], KINDS.index(x[0][0]), x[0][2]))
     return [{"kind": k, "start": a, "end": b, "by_rule": rule} for (k, a, b), rule in order]
