@@ -24,12 +24,14 @@ from finledger.operators import cleaning, differences, matching, merge, neighbou
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
+from finledger.plans import cash_risk
 from finledger.plans import kpi as kpip
 from finledger.plans import pack, pnl, restatement, summaries
+from finledger.plans import working_capital as capital
 from finledger.schema import RAW, clean_schema
 from finledger.sources.csv_export import read_ledger_exports
 from finledger.sources.jsonl import read_json_records, write_json_records
-from finledger.sources.tables import write_table
+from finledger.sources.tables import read_table, write_table
 from finledger.workspace import materialize, new_run_dir
 
 REPORT_START = "2024-07"
@@ -423,6 +425,21 @@ def cash_conversion_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashp.cash_conversion_by_entity(_ledger(spark, data_dir))
 
 
+def cash_shortfall_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the group and each entity are to run out of cash within 6 and 12 months."""
+    return cash_risk.cash_shortfall_risk(_ledger(spark, data_dir))
+
+
+def working_capital(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each entity's receivables, inventory and payables per month, and the days its cash is tied up in them.
+
+    Balances with an invalid month are written to ``<out_dir>/quarantine`` as they came.
+    """
+    balances = read_table(spark, data_dir, "balances")
+    write_table(cleaning.quarantine(balances), f"{out_dir or new_run_dir(spark, 'working_capital')}/quarantine")
+    return capital.working_capital(balances, _ledger(spark, data_dir))
+
+
 def kpi_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures with their display texts."""
     return kpip.kpi_tiles(_ledger(spark, data_dir))

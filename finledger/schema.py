@@ -59,12 +59,24 @@ RAW_QUESTIONS = T.StructType(
     ]
 )
 
+RAW_BALANCES = T.StructType(
+    [
+        T.StructField("balance_id", T.LongType()),
+        T.StructField("month", T.StringType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("amount", MONEY),
+        T.StructField("currency", T.StringType()),
+    ]
+)
+
 RAW = {
     "actuals": RAW_ACTUALS,
     "budget": RAW_BUDGET,
     "fx": RAW_FX,
     "cash": RAW_CASH,
     "questions": RAW_QUESTIONS,
+    "balances": RAW_BALANCES,
 }
 
 
