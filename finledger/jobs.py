@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from finledger.functions.months import SPREADSHEET_FORMATS
 from finledger.ledger import Ledger
 from finledger.operators import fx as fxops
-from finledger.operators import cleaning, differences, matching, merge, neighbours, quality, sketches
+from finledger.operators import cleaning, differences, matching, merge, neighbours, quality, sketches, suggestions
 from finledger.operators import questions as Q
 from finledger.plans import answers
 from finledger.plans import cash as cashp
@@ -526,6 +526,11 @@ def question_intent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.intent_mix(_questions(spark, data_dir))
 
 
+def suggest_question_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report each question most likely wants, also where no keyword rule recognises it."""
+    return suggestions.suggest_reports(_questions(spark, data_dir))
+
+
 def unanswered_question_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and word pairs typical of questions that no report rule recognises."""
     return Q.unanswered_terms(_questions(spark, data_dir))
