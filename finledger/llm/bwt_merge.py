@@ -26,11 +26,12 @@ def ranks_of(keys: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shard_transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(suffix positions in order, byte before each, place in the order of the suffix one byte longer).
 
     Every string is followed by ``END``, which also stands before each.  Suffixes are ranked by their
-    first 8 bytes, then 16, 32 and so on; equal suffixes stand in the order of their strings.
+    first 8 bytes, then 16, 32 and so on up to ``depth`` at least; suffixes that are equal so far stand
+    in the order of their strings.
     """
     text = np.frombuffer(bytes([END]).join([*strings, b""]), np.uint8)
     ends = np.flatnonzero(text == END)
@@ -40,7 +41,7 @@ def shard_transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     for k in range(8):
         word = word << np.uint64(8) | np.where(left > k, padded[k : k + len(text)], 0).astype(np.uint64)
     ranks, known = ranks_of(word), 8
-    while known < left.max():
+    while known < min(left.max(), depth):
         rest = np.zeros(len(text), np.uint64)
         rest[:-known] = np.where(left[:-known] > known, ranks[known:], 0)
         ranks = ranks_of(ranks << np.uint64(32) | rest)
@@ -57,13 +58,17 @@ def merge_transforms(before: np.ndarray, longer: np.ndarray, depth: int) -> tupl
     ``before`` and ``longer`` hold the shards' transforms one after the other; suffixes are numbered
     by their place there.  Classes are numbered in the order of the prefixes.
     """
-    merged = np.arange(len(before))
+    # Both facts about a suffix in one word, so that each round looks them up once.
+    word = np.uint32 if len(before) < 1 << 24 else np.uint64
+    steps = longer.astype(word) << word(8) | before.astype(word)
+    merged = np.arange(len(before), dtype=word)
     classes = np.zeros(len(before), np.int32)
     for _ in range(depth):
-        symbols = before[merged]
+        step = steps[merged]
+        symbols = step.astype(np.uint8)  # the low byte
         stay = np.flatnonzero(symbols != END)
         deal = stay[np.argsort(symbols[stay], kind="stable")]
-        symbols, earlier, merged = symbols[deal], classes[deal], longer[merged[deal]]
+        symbols, earlier, merged = symbols[deal], classes[deal], step[deal] >> word(8)
         begins = np.ones(len(deal) + 1, bool)
         begins[1:-1] = (symbols[1:] != symbols[:-1]) | (earlier[1:] != earlier[:-1])
         shared = ~(begins[1:] & begins[:-1])
@@ -82,7 +87,7 @@ def shared_prefixes(strings: list[bytes], depth: int, shard_bytes: int = 1 << 19
         shards[-1].append(s)
         held += len(s) + 1
     positions, before, longer, offset = [], [], [], 0
-    for order, symbols, places in map(shard_transform, filter(None, shards)):
+    for order, symbols, places in (shard_transform(shard, depth) for shard in shards if shard):
         positions.append(order + offset)
         before.append(symbols)
         longer.append(places + offset)
