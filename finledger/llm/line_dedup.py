@@ -14,7 +14,7 @@ always do.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +37,17 @@ CROWDED = 8
 BLOCK = 1000
 #: Lines of a block that are compared with the others in one go.
 COMPARED_ROWS = 64
+#: Shingles hashed in one go for signatures: few enough to stay in a core's cache.
+HASHED_SHINGLES = 1 << 15
+#: Bits of a line's sketch.
+SKETCH_BITS = 1024
 #: Shingles are counted by this many leading bits of their hash; the counts only order them.
 COUNTED_BITS = 20
 
 LINK = np.dtype([("key", "<u4"), ("line", "<i8")])
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 KEY = ["id", "text_hash"]
+BLOCK_KEY = ["lines", "n", "one", "two"]
 
 
 def shingle_hashes(lines: list[str], factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray]:
@@ -64,14 +69,23 @@ def band_keys(lines: list[str]) -> np.ndarray:
     hashes, counts = shingle_hashes(lines, np.uint32(0x01000193))
     hashes ^= hashes >> np.uint32(15)
     hashes *= np.uint32(0x85EBCA6B)
-    starts = np.cumsum(counts) - counts
+    ends = np.cumsum(counts)
+    least = np.empty((BANDS * ROWS, len(lines)), np.uint32)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], HASHED_SHINGLES), "right")).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(lines)]):
+        begin = ends[a] - counts[a]
+        some, starts = hashes[begin : ends[b - 1]], ends[a:b] - counts[a:b] - begin
+        mixed, high = np.empty_like(some), np.empty_like(some)
+        for row, factor in enumerate(FACTORS):
+            np.multiply(some, factor, out=mixed)
+            np.right_shift(mixed, np.uint32(16), out=high)
+            np.bitwise_xor(mixed, high, out=mixed)
+            least[row, a:b] = np.minimum.reduceat(mixed, starts)
     keys = np.empty((len(lines), BANDS), np.uint64)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, np.uint64)
-        for factor in FACTORS[band * ROWS : (band + 1) * ROWS]:
-            mixed = hashes * factor
-            mixed ^= mixed >> np.uint32(16)
-            key = (key ^ np.minimum.reduceat(mixed, starts)) * np.uint64(0x9E3779B97F4A7C15)
+        for row in least[band * ROWS : (band + 1) * ROWS]:
+            key = (key ^ row) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
         keys[:, band] = key
     return keys
@@ -191,7 +205,7 @@ def rarest_shingles(lines: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def with_sketches(lines: DataFrame) -> DataFrame:
-    """``lines`` (line, written, component) with the number of shingles and 1024 bits made of them.
+    """``lines`` (line, written, component) with the number of shingles and a sketch: bits made of them.
 
     Two lines differ in at least as many shingles as bits.
     """
@@ -199,7 +213,7 @@ def with_sketches(lines: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1).to_pylist()) if batch.num_rows else []
-            bits = [np.packbits(np.bincount((x & np.uint64(1023)).astype(np.int64), minlength=1024) & 1).tobytes() for x in sets]
+            bits = [np.packbits(np.bincount((x & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes() for x in sets]
             columns = [*batch.columns, pa.array([len(x) for x in sets], pa.int64()), pa.array(bits, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["line", "written", "component", "size", "bits"])
 
@@ -207,6 +221,55 @@ def with_sketches(lines: DataFrame) -> DataFrame:
     return lines.select("line", "written", "component").mapInArrow(run, columns)
 
 
+def near_in_blocks(blocks: pa.Table) -> np.ndarray:
+    """Which lines may, by their sketches, be alike to one of another component in the same block.
+
+    The rows of a block (lines, n, one, two) follow each other.
+    """
+    keys = np.stack([blocks[c].to_numpy() for c in BLOCK_KEY])
+    group, shorter, sizes = (blocks[c].to_numpy() for c in ("component", "shorter", "size"))
+    bits = np.frombuffer(b"".join(blocks["bits"].to_pylist()), np.uint64).reshape(len(sizes), -1)
+    block = np.cumsum(np.concatenate([[False], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
+    near, i, step = np.zeros(len(sizes), bool), np.arange(len(sizes)), 1
+    while len(i := i[: np.searchsorted(i, len(sizes) - step)]):
+        i = i[block[i] == block[i + step]]
+        k = i + step
+        flagged = shorter[i] & (sizes[i] <= sizes[k]) | shorter[k] & (sizes[k] <= sizes[i])
+        close = np.minimum(sizes[i], sizes[k]) >= SIMILARITY * np.maximum(sizes[i], sizes[k]) - 1e-6
+        a = i[flagged & close & (group[i] != group[k])]
+        differ = np.bitwise_count(bits[a] ^ bits[a + step]).sum(axis=1, dtype=np.int64)
+        a = a[differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[a] + sizes[a + step]) + 1e-6]
+        near[a] = near[a + step] = True
+        step += 1
+    return near
+
+
+def near_lines(met: DataFrame) -> DataFrame:
+    """The rows of ``met``, sorted by block, that ``near_in_blocks`` finds, without their sketches."""
+    columns = [*BLOCK_KEY, "line", "shorter"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                last = [batch.column(c)[-1] for c in BLOCK_KEY] if batch.num_rows else None
+                if last is None or last == [held[0].column(c)[0] for c in BLOCK_KEY]:
+                    continue  # one block so far
+            if not held:
+                break
+            table, whole = pa.Table.from_batches(held), None
+            if batch is not None:  # the last block may go on in the next batch
+                same = np.logical_and.reduce([table[c].to_numpy() == x.as_py() for c, x in zip(BLOCK_KEY, last)])
+                whole = int(np.argmax(same))
+                held = table.slice(whole).to_batches()
+            table = table.slice(0, whole)
+            if table.num_rows:
+                yield from table.select(columns).filter(pa.array(near_in_blocks(table))).to_batches()
+
+    return met.mapInArrow(run, "lines bigint, n bigint, one bigint, two bigint, line bigint, shorter boolean")
+
+
 def links_in_block(block: list[tuple[int, int, bool, str, int, bytes]]) -> Iterator[tuple[int, int]]:
     """Pairs that connect the alike lines of different components.
 
@@ -254,10 +317,12 @@ def crowded_links(lines: DataFrame) -> DataFrame:
     # Every two blocks of a group meet once.
     met = met.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("own", F.expr("pmod(line, blocks)"))
     other = F.explode(F.expr("if(blocks = 1, array(0L), array_remove(sequence(0L, blocks - 1), own))"))
-    met = met.withColumn("other", other).join(lines, "line")
-    key = ["lines", "n", "one", "two"]
-    met = met.select("lines", "n", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "line", "component", "shorter", "written", "size", "bits")
-    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "a bigint, b bigint")
+    met = met.withColumn("other", other).join(lines.select("line", "component", "size", "bits"), "line")
+    met = met.select("lines", "n", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "line", "component", "shorter", "size", "bits")
+    # Sketches rule out nearly all lines, so few texts travel.
+    near = materialize(near_lines(met.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY)), "near_lines")
+    near = near.join(lines, "line").select(*BLOCK_KEY, "line", "component", "shorter", "written", "size", "bits")
+    return near.repartition(*BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY).mapInArrow(run, "a bigint, b bigint")
 
 
 def line_places(docs: DataFrame) -> DataFrame:

@@ -106,6 +106,24 @@ def test_alike_lines_of_one_template(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in found) == sorted(set(component))
 
 
+def test_blocks_that_span_batches_keep_their_near_lines(spark):
+    pick = random.Random(5)
+    lines, met = ["".join(pick.choices("abcdefgh ", k=60)) for _ in range(30)], []
+    lines += [x[:59] + "#" for x in lines[:10]]
+    rows = [(i, x, i) for i, x in enumerate(lines)]
+    for r in line_dedup.with_sketches(spark.createDataFrame(rows, "line long, written string, component long")).collect():
+        met += [(7, 40, 0, 0, r.line, r.component, True, r.size, r.bits), (8, 30, 0, 0, r.line, r.component, True, r.size, r.bits)]
+    columns = "lines long, n long, one long, two long, line long, component long, shorter boolean, size long, bits binary"
+    blocks = spark.createDataFrame(met, columns).coalesce(1).sortWithinPartitions("lines", "line")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = sorted((r.lines, r.line) for r in line_dedup.near_lines(blocks).collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == [(b, i) for b in (7, 8) for i in (*range(10), *range(30, 40))]
+
+
 def test_repeated_passages(spark):
     texts = copied_texts(seed=6)
     seen, found = {}, {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(table(spark, texts)).collect()}
