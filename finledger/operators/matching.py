@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finledger.functions.months import utc_date
+from finledger.workspace import materialize
 
 SAME = ("entity", "account_category", "currency", "size")
 
@@ -28,6 +29,16 @@ def numbered(df: DataFrame, keys: Sequence[str], part: str, order: Sequence[str]
     return rows.select(*df.columns, (F.col("_place") + F.col("_before")).alias(name))
 
 
+def with_counterpart(lines: DataFrame) -> DataFrame:
+    """The lines in whose group there are positive and negative ones (and a few more, should hashes collide).
+
+    Groups are told apart by one hash, and two flags for each are combined before the shuffle.
+    """
+    lines = lines.withColumn("_group", F.xxhash64(*SAME))
+    signs = lines.groupBy("_group").agg(F.max("positive").alias("some"), F.min("positive").alias("all"))
+    return lines.join(signs.where(F.col("some") & ~F.col("all")), "_group", "left_semi").drop("_group")
+
+
 def pair_reversals(lines: DataFrame) -> DataFrame:
     """Pairs of a positive and a negative line that cancel each other, each line in one pair at most.
 
@@ -41,7 +52,9 @@ def pair_reversals(lines: DataFrame) -> DataFrame:
         "entity", "account_category", "currency", F.abs(amount).alias("size"), (amount > 0).alias("positive"),
         utc_date("posted_at").alias("day"), "posted_at", "entry_id", "month",
     )
-    in_turn = numbered(taking_part, [*SAME, "positive"], "day", ["posted_at", "entry_id"], "turn")
+    # Few lines can cancel another; only these are numbered, and found once.
+    matchable = materialize(with_counterpart(taking_part), "matchable_lines")
+    in_turn = numbered(matchable, [*SAME, "positive"], "day", ["posted_at", "entry_id"], "turn")
     line = F.struct("entry_id", "month")
     pairs = in_turn.groupBy(*SAME, "turn").agg(
         F.max(F.when(F.col("positive"), line)).alias("p"), F.max(F.when(~F.col("positive"), line)).alias("n")

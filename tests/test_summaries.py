@@ -103,6 +103,12 @@ def test_reversals_pair_one_to_one(spark):
     assert {tuple(r) for r in pairs} == {(2, 4, 50, JAN, MAR, 2), (1, 5, 50, JAN, JAN, 0), (6, 7, 7, JAN, JAN, 0), (12, 14, 3, JAN, JAN, 0)}
 
 
+def test_only_lines_with_a_counterpart_are_numbered(spark):
+    lines = [(1, "Inn", None, "EUR", 5, True), (2, "Inn", None, "EUR", 5, False), (3, "Inn", None, "EUR", 6, True), (4, "Bar", None, "EUR", 6, False)]
+    columns = "entry_id int, entity string, account_category string, currency string, size int, positive boolean"
+    assert sorted(r.entry_id for r in matching.with_counterpart(spark.createDataFrame(lines, columns)).collect()) == [1, 2]
+
+
 def test_row_differences_reconcile(spark):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d")], "n int, t string")
     new = spark.createDataFrame([("a", 1), (None, 2), ("C", 3), ("d", 4)], "t string, n int")
