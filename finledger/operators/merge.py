@@ -2,7 +2,7 @@
 
 A delivery is a folder of rows.  Deliveries are applied oldest first; applying one replaces a stored
 row when the delivered row has a later ``posted_at`` for the same key, and an equal ``posted_at``
-keeps one copy.  The merge is a ``max_by`` aggregation keyed on ``entry_id``: it pre-aggregates on
+keeps one copy.  The merge is a ``max`` aggregation keyed on ``entry_id``: it pre-aggregates on
 every partition before the shuffle, so a key with many copies never lands whole in one task.
 
 Progress is a commit log next to the table.  Each applied delivery writes a new version folder of
@@ -12,9 +12,9 @@ version; a version written by an attempt that stopped before its log record is i
 ever deleted or overwritten.
 
 The merge rule is associative and keeps the latest version whatever the grouping, so consecutive
-deliveries may be applied together as one step (``per_step``), like a micro-batch: the table after
-the step is the one that applying them one by one would give, and each step rewrites the table once
-instead of once per delivery.
+deliveries may be applied together as one step, like a micro-batch: the table after the step is the
+one that applying them one by one would give.  Every step rewrites the table, so by default one step
+takes all deliveries that wait; ``per_step`` bounds it where a stop should cost less work.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ LOG_SCHEMA = T.StructType(
 
 def latest_versions(df: DataFrame, key: str = "entry_id", order: str = "posted_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (all columns kept)."""
-    cols = df.columns
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols]
+    # The key and the order are in each aggregated row once only, which keeps the shuffle small.
+    newest = F.max(F.struct(order, *[c for c in df.columns if c not in (key, order)]))
+    dated = F.col(f"_row.{order}").isNotNull()
+    return df.groupBy(key).agg(newest.alias("_row")).select(
+        *[F.when(dated, F.col(key if c == key else f"_row.{c}")).alias(c) for c in df.columns]
     )
 
 
@@ -69,15 +71,15 @@ def merge_deliveries(
     key: str = "entry_id",
     order: str = "posted_at",
     partition_prefix: str = "delivery=",
-    per_step: int = 12,
+    per_step: int | None = None,
 ) -> DataFrame:
     """Apply every delivery under ``deliveries_dir`` not yet in the log, oldest first.
 
     Deliveries are the folders ``<partition_prefix><name>``; their names sort in delivery order.
-    Up to ``per_step`` consecutive deliveries are merged in one step.  Returns the merged table
+    Up to ``per_step`` consecutive deliveries (None: all) are merged in one step.  Returns the merged table
     after the last delivery.
     """
-    if per_step < 1:
+    if per_step is not None and per_step < 1:
         raise ValueError("per_step must be at least 1")
     log = read_log(spark, table_dir)
     applied = {r.delivery for r in log}
@@ -89,6 +91,7 @@ def merge_deliveries(
         if n.startswith(partition_prefix)
     ]
     pending = [n for n in names if n not in applied]
+    per_step = per_step or max(1, len(pending))
     for i in range(0, len(pending), per_step):
         step = pending[i : i + per_step]
         paths = [f"{deliveries_dir}/{partition_prefix}{n}" for n in step]

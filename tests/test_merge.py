@@ -45,6 +45,16 @@ def test_latest_versions_matches_brute_force(spark):
     assert got == _brute_force()
 
 
+def test_waiting_deliveries_rewrite_the_table_once(spark):
+    root, table = tempfile.mkdtemp(), tempfile.mkdtemp()
+    for k in range(14):
+        spark.createDataFrame([_row(k % 3, k + 1, k)], RAW_ACTUALS).write.parquet(f"{root}/delivery={k:02}")
+    merged = merge_deliveries(spark, root, table, RAW_ACTUALS)
+    assert sorted((r.entry_id, r.amount) for r in merged.collect()) == [(0, 12), (1, 13), (2, 11)]
+    assert [r.seq for r in read_log(spark, table)] == list(range(1, 15))
+    assert len({r.version for r in read_log(spark, table)}) == 1
+
+
 def test_merge_is_independent_of_step_size_and_resumes(spark):
     names = sorted(DELIVERIES)
     one_by_one = merge_deliveries(spark, _stage(spark, names), tempfile.mkdtemp(), RAW_ACTUALS, per_step=1)
