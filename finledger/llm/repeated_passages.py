@@ -6,7 +6,9 @@ doc_id.  Equal strings are brought together without sorting the suffixes of the
 1. Every string of ``LENGTH`` bytes is named by its anchor, the 16-byte sequence of smallest hash in
    it.  Consecutive strings with one anchor form a piece.  Hashes of anchors and pieces, packed into
    small arrays, show which pieces repeat as a whole and which only share their anchor with another.
-2. The latter, mostly the edges of repeated passages, are compared byte by byte: their
+   A string reaches at least ``CONTEXT`` bytes beyond its anchor on one side, so pieces that differ on
+   both sides of it have no string in common.  Most short phrases recur only by chance and end here.
+2. The others, mostly the edges of repeated passages, are compared byte by byte: their
    Burrows-Wheeler transforms are merged, and intervals of equal prefixes show the repeats.
 
 Pieces of one kind found twice within a batch are settled there, so a passage that very many
@@ -28,6 +30,8 @@ from finledger.workspace import materialize
 
 LENGTH = 50
 ANCHOR = 16
+#: Bytes on one side of the anchor that two equal strings have in common at least.
+CONTEXT = (LENGTH - ANCHOR) // 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D
 LOWEST = -(1 << 63)
@@ -35,7 +39,10 @@ LOWEST = -(1 << 63)
 #: takes many times the memory of its texts.
 GROUPS_IN_PARTITION = 8
 
-PIECE = np.dtype([("anchor", "<u4"), ("piece", "<u8"), ("row", "<u2"), ("start", "<u4"), ("count", "<u1"), ("settled", "<u1")])
+#: ``before`` and ``after`` are hashes of the anchor with its context on that side, 0 if the piece ends sooner.
+PIECE = np.dtype(
+    [("anchor", "<u4"), ("piece", "<u8"), ("before", "<u2"), ("after", "<u2"), ("row", "<u2"), ("start", "<u4"), ("count", "<u1"), ("settled", "<u1")]
+)
 SPAN = np.dtype([("start", "<u4"), ("count", "<u1")])
 #: A piece on its way back to its document.
 FOUND = np.dtype([("id", "<i8"), ("text_hash", "<i8"), ("start", "<u4"), ("count", "<u1"), ("anchor", "<u4")])
@@ -71,14 +78,22 @@ def find_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Hash of a piece's bytes from running sums; lengths and the anchor's place are mixed in.
     scale = powers(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * scale[: len(data)])])
-    content = (sums[starts + counts + LENGTH - 1] - sums[starts]) * scale[len(data) - starts]
+    unscale = inverse_scale(len(data))
+
+    def content_hash(begins: np.ndarray, ends: np.ndarray, shape: np.ndarray | int = 0) -> np.ndarray:
+        content = (sums[ends] - sums[begins]) * scale[len(data) - begins] * unscale + np.uint64(shape)
+        content ^= content >> np.uint64(32)
+        return content * MIX
+
+    ends = starts + counts + LENGTH - 1
     at = (least[starts] & low).astype(np.int64)
     out = np.zeros(len(starts), PIECE)
     anchors = hashes[at] ^ hashes[at] >> np.uint64(32)
     out["anchor"] = anchors & low
-    content = content * inverse_scale(len(data)) + ((at - starts) * 64 + counts).astype(np.uint64)
-    content ^= content >> np.uint64(32)
-    out["piece"] = content * MIX
+    out["piece"] = content_hash(starts, ends, ((at - starts) * 64 + counts).astype(np.uint64))
+    for side, begin, end in (("before", at - CONTEXT, at + ANCHOR), ("after", at, at + ANCHOR + CONTEXT)):
+        inside = np.flatnonzero((begin >= starts) & (end <= ends))
+        out[side][inside] = np.maximum(content_hash(begin[inside], end[inside]) >> np.uint64(48), np.uint64(1))
     out["start"], out["count"] = starts, counts
     return out, (anchors >> np.uint64(33)).astype(np.int64)
 
@@ -95,6 +110,15 @@ def group_heads(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def in_several_documents(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted ``values`` comes with more than one id."""
+    if not len(values):
+        return np.empty(0, bool)
+    heads = group_heads(values)
+    differ = np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)
+    return np.repeat(differ, np.diff(heads, append=len(values)))
+
+
 def packed_rows(heads: np.ndarray, values: np.ndarray) -> pa.Array:
     """``values`` as bytes, cut at ``heads``."""
     offsets = np.append(heads, len(values)) * values.dtype.itemsize
@@ -178,13 +202,16 @@ def settle_pieces(group: pa.Table, homes: int) -> pa.Table:
     if len(open_):
         heads = group_heads(every["anchor"][open_], every["piece"][open_])
         covered[open_] = ids[open_] > np.repeat(ids[open_[heads]], np.diff(heads, append=len(open_)))
-        # Several pieces from several documents may share an anchor: their strings must be looked at.
+        # Pieces of several documents may share an anchor and what is on one side of it: their strings
+        # must be looked at.
         left = open_[~covered[open_]]
-        heads = group_heads(every["anchor"][left])
-        size = np.diff(heads, append=len(left))
-        pieces_differ = np.minimum.reduceat(every["piece"][left], heads) != np.maximum.reduceat(every["piece"][left], heads)
-        ids_differ = np.minimum.reduceat(ids[left], heads) != np.maximum.reduceat(ids[left], heads)
-        compare[left[np.repeat(pieces_differ & ids_differ, size)]] = True
+        left = left[in_several_documents(every["anchor"][left], ids[left])]
+        for side in ("before", "after"):
+            reaching = left[every[side][left] > 0]
+            context = every["anchor"][reaching].astype(np.uint64) << np.uint64(16) | every[side][reaching]
+            order = np.argsort(context)
+            reaching = reaching[order]
+            compare[reaching[in_several_documents(context[order], ids[reaching])]] = True
     columns = []
     for chosen in map(np.flatnonzero, (covered, compare)):
         found = np.empty(len(chosen), FOUND)

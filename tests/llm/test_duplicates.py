@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from finledger.llm import bwt_merge, line_dedup, repeated_passages, simhash
@@ -137,6 +139,27 @@ def test_repeated_passages(spark):
         assert (found[i]["n_removed"], found[i]["n_spans"]) == (len(gone), sum(b - 1 not in gone for b in gone))
 
 
+def test_only_pieces_alike_around_their_anchor_are_compared():
+    rng = random.Random(8)
+
+    def noise(n):  # made up for the test
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    def noticed(texts):
+        """Documents with pieces that are repeated as a whole or left to be compared."""
+        found = [repeated_passages.find_pieces(np.frombuffer(t.encode(), np.uint8))[0] for t in texts]
+        keys = [np.array([[i], [0]], "<i8").tobytes() for i in range(len(texts))]
+        group = pa.table({"documents": keys, "pieces": [p.tobytes() for p in found]})
+        rows = repeated_passages.settle_pieces(group, 1)["found"].to_pylist()
+        return {int(i) for b in rows for i in np.frombuffer(b, repeated_passages.FOUND)["id"]}
+
+    phrase = noise(30)
+    assert noticed([noise(200) + phrase + noise(200) for _ in range(50)]) == set()
+    for _ in range(50):  # one string in common, wherever its anchor lies
+        string = noise(50)
+        assert 1 in noticed([noise(90) + string + noise(90) for _ in range(2)])
+
+
 def test_merged_transforms_tell_equal_prefixes():
     strings = [b"banana", b"bandana", b"an", b"", b"ananas", b"banana"]
     for depth in (1, 3, 6):
