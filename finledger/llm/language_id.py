@@ -7,6 +7,7 @@ hashed counts of byte sequences (one to three bytes) over the whole text.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -52,6 +53,19 @@ def features(text: str) -> np.ndarray:
     return roots / max(np.linalg.norm(roots), 1e-9)
 
 
+def packed_features(text: str) -> tuple[bytes]:
+    """The features of a text in about an eighth of their size: most are zero and the others seldom differ."""
+    return (zlib.compress(features(text).astype("<f4").tobytes(), 1),)
+
+
+def training_matrix(packed: list[bytes]) -> np.ndarray:
+    """One row for each text, with the bias last."""
+    x = np.ones((len(packed), FEATURES + 1), np.float32)
+    for row, data in zip(x, packed):
+        row[:-1] = np.frombuffer(zlib.decompress(data), "<f4")
+    return x
+
+
 def confidence(margin: float) -> float:
     """0 to 1 over the width of a machine's margin."""
     return min(1.0, max(0.0, (1 + margin) / 2))
@@ -108,7 +122,7 @@ def train(labelled: DataFrame, sample_texts: int = 3000, least_texts: int = 10)
 
     ``sample_texts`` different texts at most are used, as many of each language, but up to
     ``least_texts`` of each however many languages there are.  They are chosen by a hash of the text;
-    their features (16 KB each) are gathered and the machines fitted where the job is started.  Rows
+    their features are gathered, packed, and the machines fitted where the job is started.  Rows
     without a letter or language are not used.  Without any labelled text the model knows no language.
     """
     usable = labelled.select("text", "lang", F.xxhash64("text").alias("place")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -121,10 +135,10 @@ def train(labelled: DataFrame, sample_texts: int = 3000, least_texts: int = 10)
     drawn = usable.where(F.abs(F.col("place") % 1_000_000) / 1e6 < F.element_at(share, F.col("lang")))
     in_turn = Window.partitionBy("lang").orderBy("place")
     sample = drawn.dropDuplicates(["lang", "place"]).withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= most)
-    packed = add_text_columns(sample, "text", "x binary", lambda: lambda text: (features(text).astype("<f4").tobytes(),))
-    rows = sorted(packed.select("lang", "x").collect())
+    packed = add_text_columns(sample, "text", "x binary", lambda: packed_features)
+    rows = sorted(packed.select("lang", "x").collect(), key=lambda r: (r["lang"], zlib.decompress(r["x"])))
     names = np.array([r["lang"] for r in rows])
-    x = np.stack([np.append(np.frombuffer(r["x"], "<f4"), np.float32(1)) for r in rows])
+    x = training_matrix([r["x"] for r in rows])
 
     members: dict[str, list[str]] = {}
     for code in sorted(set(names.tolist())):

@@ -141,6 +141,14 @@ def test_held_out_languages(spark):
     assert model.predict("42!") == ("und", 0.0)
 
 
+def test_features_travel_packed_and_whole():
+    texts = ["Une phrase inventée pour le test. " * 20, "A sentence made up for the test.", "x"]
+    packed = [data for text in texts for data in language_id.packed_features(text)]
+    assert max(map(len, packed)) < language_id.FEATURES  # a quarter of the plain numbers
+    expected = [np.append(language_id.features(t).astype("<f4"), np.float32(1)) for t in texts]
+    assert np.array_equal(language_id.training_matrix(packed), np.stack(expected))
+
+
 def test_every_labelled_language_is_learnt(spark):
     """Made-up languages, more than there is room for in the sample; one text is repeated very often."""
     letters = [chr(0x4E00 + 7 * i) for i in range(40)]
