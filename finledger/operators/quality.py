@@ -24,6 +24,9 @@ FX_MISSING = "fx_missing"
 VALUE_COLUMN = {"actuals": "amount", "budget": "amount", "fx": "rate_to_usd", "cash": "cash_usd"}
 ID_COLUMN = {"actuals": "entry_id", "budget": "budget_line_id", "fx": "rate_id", "cash": "snapshot_id"}
 
+# Rows of the ledger that one task groups by entry.
+ROWS_PER_TASK = 250_000
+
 
 def table_reasons(raw: DataFrame, table: str, lookup: DataFrame | None = None) -> DataFrame:
     """``table_name, reason, row_count`` for one raw table, in one grouped pass.
@@ -84,11 +87,14 @@ def quality_report(raw_tables: dict, lookup: DataFrame) -> DataFrame:
 def duplicate_entries(actuals: DataFrame) -> DataFrame:
     """Journal lines delivered more than once: copies, distinct posting times, distinct amounts.
 
-    Rows equal in (entry_id, posted_at) are copies of one version, so a first grouping on that
-    pair collapses copies (partially, on each partition) to one row per version; the second
-    grouping counts versions and their distinct non-null amounts per entry.
+    The rows are dealt out by entry once, to as many tasks as they need, so the memory of a task does not
+    grow with the ledger.  Rows equal in (entry_id, posted_at) are copies of one version, so a first
+    grouping on that pair leaves one row per version; the second grouping counts versions and their
+    distinct non-null amounts per entry.
     """
-    versions = actuals.groupBy("entry_id", "posted_at").agg(
+    tasks = actuals.count() // ROWS_PER_TASK + 1
+    rows = actuals.select("entry_id", "posted_at", "amount").repartition(tasks, "entry_id")
+    versions = rows.groupBy("entry_id", "posted_at").agg(
         F.count(F.lit(1)).alias("_n"), F.max("amount").alias("amount")
     )
     per_entry = versions.groupBy("entry_id").agg(
