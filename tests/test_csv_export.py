@@ -26,6 +26,20 @@ def test_reads_export_and_drops_padding(spark):
     assert rows[2].month is None
 
 
+def test_one_large_file_is_read_by_several_tasks(spark):
+    # Made-up cash rows, followed by as many padding lines.
+    path = _write([HEADER, *(f"{i},2024-05,DE-{i:06},{i}.5000" for i in range(1000)), *[",,,"] * 1000])
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4k")
+    try:
+        df = read_ledger_csv(spark, path, "cash")
+        assert df.rdd.getNumPartitions() > 5
+        assert sorted((r.snapshot_id, r.entity) for r in df.collect()) == [(i, f"DE-{i:06}") for i in range(1000)]
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_rejects_header_without_expected_column(spark):
     path = _write(["\ufeffsnapshot_id,month,entity", "1,2024-05,DE-000001"])
     with pytest.raises(Exception):
